@@ -1,0 +1,49 @@
+"""Reference SQL of the mart stages, for checking the DataFrame plans against DuckDB.
+
+The stage chain lives in ``mart_stages.sql`` as one CTE per stage; it is rendered either for a
+single window or for a multi-day batch keyed by run date. The constants below are complete
+queries over the raw inputs (registered as views under their table names).
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_TEMPLATE = (Path(__file__).with_name("mart_stages.sql")).read_text()
+_TEMPLATE = "\n".join(line for line in _TEMPLATE.splitlines() if not line.startswith("--"))
+
+DEFAULT_WINDOW = ("2026-09-07 00:00:00", "2026-09-07 23:59:59.999999")
+ALL_LINES_WINDOW = ("2000-01-01 00:00:00", "2099-12-31 23:59:59")
+MONTH_WINDOW = ("2026-09-01 00:00:00", "2026-09-30 23:59:59.999999")
+
+
+def stage_chain(lo: str, hi: str, by_day: bool = False) -> str:
+    """The WITH clause defining all stage CTEs for one window, or per creation day."""
+    if by_day:
+        parts = dict(
+            base_run="CAST(bol.created AS DATE) AS run_date,",
+            base_part="CAST(bol.created AS DATE),",
+            td_run="td.run_date,",
+            run="run_date,",
+            a_run="a.run_date,",
+            run_eq_p2_2="AND td.run_date = p2_2.run_date",
+            run_eq_c="AND c.run_date = a.run_date",
+            run_eq_def="AND td.run_date = def.run_date",
+        )
+    else:
+        parts = dict(base_run="", base_part="", td_run="", run="", a_run="",
+                     run_eq_p2_2="", run_eq_c="", run_eq_def="")
+    return "WITH " + _TEMPLATE.format(lo=lo, hi=hi, **parts)
+
+
+def stage_query(stage: str, window: tuple[str, str] = DEFAULT_WINDOW, by_day: bool = False) -> str:
+    return f"{stage_chain(*window, by_day=by_day)}\nSELECT * FROM {stage}"
+
+
+BASE_LINES_SQL = stage_query("base_lines")
+UNIT_CANDIDATES_SQL = stage_query("unit_candidates")
+LATEST_UNIT_SQL = stage_query("latest_unit")
+ENRICHED_LINES_SQL = stage_query("enriched_lines")
+ACCOUNT_LINES_SQL = stage_query("account_lines")
+FINAL_LINES_SQL = stage_query("final_lines")
+MONTH_FINAL_LINES_SQL = stage_query("final_lines", MONTH_WINDOW, by_day=True)
