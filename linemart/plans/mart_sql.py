@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from linemart.schemas import FINAL_LINES_COLUMNS
+
 _TEMPLATE = (Path(__file__).with_name("mart_stages.sql")).read_text()
 _TEMPLATE = "\n".join(line for line in _TEMPLATE.splitlines() if not line.startswith("--"))
 
@@ -46,4 +48,8 @@ LATEST_UNIT_SQL = stage_query("latest_unit")
 ENRICHED_LINES_SQL = stage_query("enriched_lines")
 ACCOUNT_LINES_SQL = stage_query("account_lines")
 FINAL_LINES_SQL = stage_query("final_lines")
-MONTH_FINAL_LINES_SQL = stage_query("final_lines", MONTH_WINDOW, by_day=True)
+MONTH_FINAL_LINES_SQL = (
+    f"{stage_chain(*MONTH_WINDOW, by_day=True)}\n"
+    f"SELECT {', '.join(FINAL_LINES_COLUMNS)}, run_date FROM final_lines"
+)
+EMPTY_WINDOW_FINAL_LINES_SQL = stage_query("final_lines", ("2030-01-01 00:00:00", "2030-01-01 23:59:59"))

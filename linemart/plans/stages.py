@@ -89,11 +89,15 @@ def base_lines(src: Inputs, lower: Column, upper: Column, cfg: MartConfig,
     # Both rankings partition by the order id (plus their own keys), so one hash shuffle on the
     # order id satisfies both windows.
     rows = rows.repartition(F.col("orderid"))
+    # Re-delivered copies of a line tie on every sort key; numbering the copies once and using
+    # that number last in both windows pairs the two rankings the same way on every run.
+    copies = Window.partitionBy(*runs, "orderid", "id", "product_sk").orderBy(F.col("id"))
+    rows = rows.withColumn("_copy", F.row_number().over(copies))
     w1 = Window.partitionBy(*runs, "orderid", "product_type", "description").orderBy(
-        F.col("priority").asc_nulls_first(), F.col("id").asc(), F.col("product_sk").asc()
+        F.col("priority").asc_nulls_first(), F.col("id").asc(), F.col("product_sk").asc(), F.col("_copy")
     )
     w2 = Window.partitionBy(*runs, "orderid", "action_type").orderBy(
-        F.col("created").asc(), F.col("id").asc(), F.col("product_sk").asc()
+        F.col("created").asc(), F.col("id").asc(), F.col("product_sk").asc(), F.col("_copy")
     )
     rows = rows.withColumn("rownum", F.row_number().over(w1)).withColumn(
         "rownum2", F.row_number().over(w2)
@@ -163,12 +167,13 @@ def latest_unit(candidates: DataFrame, run_col: str | None = None) -> DataFrame:
 
 
 def enriched_lines(base: DataFrame, latest: DataFrame, src: Inputs, cfg: MartConfig,
-                   run_col: str | None = None) -> DataFrame:
+                   run_col: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stage 4: subscription, retailer and telephony attributes, the subscription-added flag and
     the product key taken from the latest unit for the override classes.
 
     All joins are left joins with the right side filtered first, so a deleted or missing match
-    gives NULLs and keeps the line; repeated right keys multiply lines.
+    gives NULLs and keeps the line; repeated right keys multiply lines. ``carry`` names extra
+    columns of ``base`` to pass through after the stage columns.
     """
     runs = _runs(run_col)
     spark = base.sparkSession
@@ -214,7 +219,9 @@ def enriched_lines(base: DataFrame, latest: DataFrame, src: Inputs, cfg: MartCon
         "bol_add_sub_flag": add_flag,
         "bundle_id": F.col("ol_bundle_id"),
     }
-    return df.select(*[named.get(c, F.col(c)).alias(c) for c in ENRICHED_LINES_COLUMNS], *runs)
+    return df.select(
+        *[named.get(c, F.col(c)).alias(c) for c in ENRICHED_LINES_COLUMNS], *runs, *carry
+    )
 
 
 def account_lines(enriched: DataFrame, src: Inputs, cfg: MartConfig,
@@ -299,3 +306,18 @@ def final_lines(accounts: DataFrame, enriched: DataFrame, src: Inputs, cfg: Mart
     df = accounts.join(pairs, cond, "left")
     named = {"account_number": F.coalesce("_p_number", "account_number")}
     return df.select(*[named.get(c, F.col(c)).alias(c) for c in FINAL_LINES_COLUMNS], *runs)
+
+
+def window_stages(src: Inputs, lower: Column, upper: Column, cfg: MartConfig,
+                  run_col: str | None = None) -> dict[str, DataFrame]:
+    """All six stages for one window as lazy plans, without writing them."""
+    base = base_lines(src, lower, upper, cfg, run_col)
+    cands = unit_candidates(base, src, cfg, run_col)
+    latest = latest_unit(cands, run_col)
+    enriched = enriched_lines(base, latest, src, cfg, run_col)
+    accounts = account_lines(enriched, src, cfg, run_col)
+    final = final_lines(accounts, enriched, src, cfg, run_col)
+    return {
+        "base_lines": base, "unit_candidates": cands, "latest_unit": latest,
+        "enriched_lines": enriched, "account_lines": accounts, "final_lines": final,
+    }

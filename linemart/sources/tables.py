@@ -94,3 +94,29 @@ def input_load_check(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+_DUCKDB_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP", "int": "INTEGER", "bigint": "BIGINT"}
+
+
+def _load_check_sql() -> str:
+    parts = []
+    for name in INPUT_TABLES:
+        declared = INPUT_SCHEMAS[name]
+        key = declared.fields[0].name
+        wanted = ", ".join(
+            f"'{f.name}:{_DUCKDB_TYPES[f.dataType.simpleString()]}'" for f in declared.fields
+        )
+        parts.append(
+            f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows, "
+            f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{name}' "
+            f"AND column_name || ':' || data_type IN ({wanted})) = {len(declared.fields)} AS schema_ok, "
+            f"(SELECT count(*) FROM {name} WHERE {key} IS NULL) AS null_keys, "
+            f"(SELECT count(*) FROM (SELECT {key} FROM {name} WHERE {key} IS NOT NULL "
+            f"GROUP BY {key} HAVING count(*) > 1) t) AS repeated_keys"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL of the load check (DuckDB, inputs registered as views under their names).
+RAW_INPUT_LOAD_CHECK_SQL = _load_check_sql()
