@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemart.config import DEFAULT_CONFIG, MartConfig
 from linemart.functions.columns import parse_bounds
+from linemart import streaming
 from linemart.plans import accounts, estimates, lines, mart, month_reports, services, stage_reports, stages
 from linemart.sources.sinks import overwrite_table, read_stage
 from linemart.sources.tables import input_load_check, load_inputs
@@ -382,3 +383,45 @@ def approx_top_agents(spark, root, cfg=DEFAULT_CONFIG):
 
 def sampled_line_audit(spark, root, cfg=DEFAULT_CONFIG):
     return estimates.sampled_line_audit(load_inputs(spark, root, ["order_line"]), cfg)
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+
+def stream_valid_lines(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
+    """Stream the extract and keep the lines passing the line rules."""
+    return streaming.valid_lines(spark, root, out_dir or fresh_dir(spark, "stream_valid"), cfg)
+
+
+def stream_redelivery_dedup(spark, root, out_dir=None):
+    """Stream the extract, emitting each line id once."""
+    return streaming.redelivery_dedup(spark, root, out_dir or fresh_dir(spark, "stream_dedup"))
+
+
+def stream_daily_line_counts(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
+    """Stream the extract, maintaining distinct valid lines per creation day."""
+    return streaming.daily_line_counts(spark, root, out_dir or fresh_dir(spark, "stream_daily"), cfg)
+
+
+def stream_agent_hourly_counts(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
+    """Stream the extract, maintaining distinct valid lines per agent and creation hour."""
+    return streaming.agent_hourly_counts(spark, root, out_dir or fresh_dir(spark, "stream_agents"), cfg)
+
+
+def stream_unit_asof_match(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
+    """Stream the extract, matching each line to its latest priceable unit."""
+    src = load_inputs(spark, root)
+    return streaming.unit_asof_match(spark, root, src, out_dir or fresh_dir(spark, "stream_units"), cfg)
+
+
+def stream_account_conflict_alerts(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
+    """Stream the extract, alerting on orders that resolve to several account numbers."""
+    src = load_inputs(spark, root)
+    return streaming.account_conflict_alerts(
+        spark, root, src, out_dir or fresh_dir(spark, "stream_conflicts"), cfg
+    )
+
+
+def stream_late_line_capture(spark, root, delay_hours=24, out_dir=None):
+    """Stream the extract, diverting lines behind the creation-time watermark to a late table."""
+    return streaming.late_line_capture(spark, root, out_dir or fresh_dir(spark, "stream_late"), delay_hours)
