@@ -238,7 +238,12 @@ def account_lines(enriched: DataFrame, src: Inputs, cfg: MartConfig,
           ("id", "accountnumber", "created", "customertypecode", "customersubtypecode",
            "serviceinstanceid", "currencycode")]
     )
-    bap = portfolio_latest_account(src["billing_account"]).select(
+    # Rank only the accounts of portfolios this batch touches: portfolio is the ranking's
+    # partition key, so the semi-join cannot change any chosen account, and the shuffle and sort
+    # cover the batch's portfolios instead of the whole account history.
+    batch_portfolios = enriched.select(F.col("portfolio_id").alias("portfolioid")).distinct()
+    accounts_in_batch = src["billing_account"].join(batch_portfolios, "portfolioid", "left_semi")
+    bap = portfolio_latest_account(accounts_in_batch).select(
         *[F.col(c).alias(f"_bap_{c}") for c in
           ("id", "accountnumber", "created", "customertypecode", "customersubtypecode",
            "portfolioid", "currencycode")]
@@ -276,12 +281,15 @@ def replacement_numbers(accounts: DataFrame, enriched: DataFrame, src: Inputs, c
     number of each portfolio on the order's enriched lines."""
     runs = _runs(run_col)
     conflicted = conflicted_orders(accounts, run_col).select(*runs, "order_id")
-    repair = portfolio_repair_account(src["billing_account"], src["account_register"], cfg).select(
+    lines = enriched.select(*runs, "order_id", "portfolio_id").join(conflicted, [*runs, "order_id"], "left_semi")
+    # Only portfolios of conflicted orders need a repair account (portfolio is the ranking key).
+    wanted = lines.select(F.col("portfolio_id").alias("portfolioid")).distinct()
+    candidates = src["billing_account"].join(wanted, "portfolioid", "left_semi")
+    repair = portfolio_repair_account(candidates, src["account_register"], cfg).select(
         F.col("portfolioid").alias("_rep_portfolio"), F.col("accountnumber").alias("account_number")
     )
     return (
-        enriched.select(*runs, "order_id", "portfolio_id")
-        .join(conflicted, [*runs, "order_id"], "left_semi")
+        lines
         .join(repair, F.col("portfolio_id") == F.col("_rep_portfolio"), "inner")
         .select(*runs, "order_id", "account_number")
         .distinct()
