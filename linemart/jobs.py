@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linemart.config import DEFAULT_CONFIG, MartConfig
 from linemart.functions.columns import parse_bounds
 from linemart import streaming
-from linemart.plans import accounts, estimates, lines, mart, month_reports, services, stage_reports, stages
+from linemart.plans import accounts, estimates, lines, mart, month_reports, propensity, services, stage_reports, stages
 from linemart.sources.sinks import overwrite_table, read_stage
 from linemart.sources.tables import input_load_check, load_inputs
 
@@ -385,6 +385,12 @@ def sampled_line_audit(spark, root, cfg=DEFAULT_CONFIG):
     return estimates.sampled_line_audit(load_inputs(spark, root, ["order_line"]), cfg)
 
 
+def cancellation_propensity(spark, root, trained_before=dt.datetime(2026, 9, 21), cfg=DEFAULT_CONFIG):
+    """Learn cancellation from lines created before ``trained_before``; score every valid line."""
+    src = load_inputs(spark, root, ["order_line", "portfolio_product", "product_dim"])
+    return propensity.cancellation_propensity(src, cfg, trained_before)
+
+
 # --- streaming ---------------------------------------------------------------------------------
 
 
