@@ -49,12 +49,19 @@ def build_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper,
         out[name] = read_stage(spark, paths[name])
         return out[name]
 
+    # Stage tables read back carry no filter, so Spark would not build runtime Bloom filters
+    # from them. Re-stating bounds every row already meets (the window on the raw creation
+    # time; corrected times never exceed the upper bound) lets it prune the full-history scans
+    # of bridges, units, subscriptions, services and accounts before they are shuffled.
     base = write("base_lines", stages.base_lines(src, lower, upper, cfg, run_col))
-    cands = write("unit_candidates", stages.unit_candidates(base, src, cfg, run_col))
+    base_in = base.where(F.col("ol_created").between(lower, upper))
+    cands = write("unit_candidates", stages.unit_candidates(base_in, src, cfg, run_col))
     latest = write("latest_unit", stages.latest_unit(cands, run_col))
-    enriched = write("enriched_lines", stages.enriched_lines(base, latest, src, cfg, run_col))
-    accounts = write("account_lines", stages.account_lines(enriched, src, cfg, run_col))
-    write("final_lines", stages.final_lines(accounts, enriched, src, cfg, run_col))
+    enriched = write("enriched_lines", stages.enriched_lines(base_in, latest, src, cfg, run_col))
+    enriched_in = enriched.where(F.col("olp_created_dt") <= upper)
+    accounts = write("account_lines", stages.account_lines(enriched_in, src, cfg, run_col))
+    accounts_in = accounts.where(F.col("olp_created_dt") <= upper)
+    write("final_lines", stages.final_lines(accounts_in, enriched_in, src, cfg, run_col))
     return out
 
 

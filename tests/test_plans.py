@@ -48,3 +48,27 @@ def test_unit_scan_reads_only_needed_columns(window):
     plan = _plan(window["unit_candidates"])
     assert "ReadSchema: struct<id:string,created:timestamp_ntz,priceableunitreferenceid:string>" in plan
     assert "ReadSchema: struct<portfolioproductid:string,priceableunitid:string>" in plan
+
+
+def test_history_scans_pruned_by_runtime_bloom_filter(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from linemart.sources import overwrite_table, read_stage
+
+    src = load_inputs(spark, str(data_dir / "sf0.01"))
+    lo, hi = parse_bounds(spark, "07-Sep-2026 00:00:00", "07-Sep-2026 23:59:59.999999")
+    overwrite_table(stages.base_lines(src, lo, hi, DEFAULT_CONFIG), f"{scratch}/base")
+    base = read_stage(spark, f"{scratch}/base").where(F.col("ol_created").between(lo, hi))
+    keys = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    old = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        plan = _plan(stages.unit_candidates(base, src, DEFAULT_CONFIG))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert "might_contain" in plan and "bloom_filter_agg" in plan
