@@ -43,6 +43,9 @@ from linemart.schemas import (
 
 Inputs = Mapping[str, DataFrame]
 
+# Largest number of copies of one row regenerated by a single output row of the explode.
+COPY_CHUNK = 10_000
+
 
 def _runs(run_col: str | None) -> list[str]:
     return [run_col] if run_col else []
@@ -86,21 +89,40 @@ def base_lines(src: Inputs, lower: Column, upper: Column, cfg: MartConfig,
     lines = ol.where(line_rules(cfg))
     rows = classified_lines(lines, src, cfg)
     runs = _runs(run_col)
+    # Identical rows (re-delivered copies of a line) are collapsed to one row with a copy count
+    # before any shuffle: the count is combined map-side, so even a group of copies holding a
+    # large share of the batch reaches the rankings as a single row.
+    kept = [*runs, "orderid", "id", "portfolioid", "createdby", "created", "effectivedate",
+            "salespeed", "interestsourceid", "subscriptionid", "description", "product_sk",
+            "product_type", "action_type", "action_sale_type", "priority", "serviceinstanceid",
+            "retailproofofpurchaseid", "fulfilmentitemid", "action", "bundleid", "pp_id"]
+    distinct = rows.groupBy(*kept).agg(F.count(F.lit(1)).alias("_copies"))
     # Both rankings partition by the order id (plus their own keys), so one hash shuffle on the
     # order id satisfies both windows.
-    rows = rows.repartition(F.col("orderid"))
-    # Re-delivered copies of a line tie on every sort key; numbering the copies once and using
-    # that number last in both windows pairs the two rankings the same way on every run.
-    copies = Window.partitionBy(*runs, "orderid", "id", "product_sk").orderBy(F.col("id"))
-    rows = rows.withColumn("_copy", F.row_number().over(copies))
+    distinct = distinct.repartition(F.col("orderid"))
     w1 = Window.partitionBy(*runs, "orderid", "product_type", "description").orderBy(
-        F.col("priority").asc_nulls_first(), F.col("id").asc(), F.col("product_sk").asc(), F.col("_copy")
+        F.col("priority").asc_nulls_first(), F.col("id").asc(), F.col("product_sk").asc()
     )
     w2 = Window.partitionBy(*runs, "orderid", "action_type").orderBy(
-        F.col("created").asc(), F.col("id").asc(), F.col("product_sk").asc(), F.col("_copy")
+        F.col("created").asc(), F.col("id").asc(), F.col("product_sk").asc()
     )
-    rows = rows.withColumn("rownum", F.row_number().over(w1)).withColumn(
-        "rownum2", F.row_number().over(w2)
+
+    def copies_before(w: Window) -> Column:
+        earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
+
+    ranked = distinct.withColumn("_before1", copies_before(w1)).withColumn("_before2", copies_before(w2))
+    # Copies are regenerated in chunks of at most COPY_CHUNK, spread over tasks by chunk, so no
+    # task or row holds more than one chunk of a large group. Copy k of a row takes rank
+    # before + k in both rankings, so the two rankings pair their copies the same way.
+    last_chunk = ((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("long")
+    chunks = ranked.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+    chunks = chunks.repartition(F.col("orderid"), F.col("id"), F.col("_chunk"))
+    first = F.col("_chunk") * F.lit(COPY_CHUNK) + F.lit(1)
+    last = F.least(F.col("_copies"), (F.col("_chunk") + F.lit(1)) * F.lit(COPY_CHUNK))
+    rows = chunks.withColumn("_copy", F.explode(F.sequence(first, last)))
+    rows = rows.withColumn("rownum", (F.col("_before1") + F.col("_copy")).cast("int")).withColumn(
+        "rownum2", (F.col("_before2") + F.col("_copy")).cast("int")
     )
     return rows.select(
         F.col("orderid").alias("order_id"),

@@ -382,3 +382,19 @@ def test_reject_reasons_cover_window(spark):
     assert got == {"del": "deleted", "typ": "line_type", "void": "void", "act": "action",
                    "nopp": "no_portfolio_product", "nocls": "no_sale_type", "ign": "ignored"}
     assert base_ids(spark, lines, action_sale_type=das) == ["ok"]
+
+
+def test_large_group_of_copies_ranks_every_copy(spark):
+    # Made-up extract where one line was delivered 25,003 times (more than two regeneration
+    # chunks) next to a single other line of the same order.
+    n = 25_003
+    src = standard_inputs(spark, [line("1", created=T0 + S), line("2", created=T0)])
+    one = src["order_line"].where(F.col("id") == "2")
+    copies = one.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(n)))).drop("_k")
+    src["order_line"] = src["order_line"].where(F.col("id") == "1").unionByName(copies)
+    base = stages.base_lines(src, *_day(), CFG)
+    rows = base.select("order_line_id", "rownum", "rownum2").collect()
+    assert len(rows) == n + 1
+    twos = sorted((r.rownum, r.rownum2) for r in rows if r.order_line_id == "2")
+    assert twos == [(k + 1, k) for k in range(1, n + 1)]
+    assert [(r.rownum, r.rownum2) for r in rows if r.order_line_id == "1"] == [(1, n + 1)]
