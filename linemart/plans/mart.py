@@ -236,13 +236,14 @@ def upsert_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def latest_batch_wins(batches: DataFrame, key: str, batch_col: str) -> DataFrame:
     """The table left by merging batches in ``batch_col`` order with ``upsert_by_key``.
 
-    Each key keeps the rows of the last batch that held it; computed in one pass with a
-    window over the key instead of one rewrite per batch.
+    Each key keeps the rows of the last batch that held it, computed in one pass instead of one
+    rewrite per batch. The last batch per key is a partial-then-final max, joined back on the
+    key, so a key with very many rows is never gathered into one window partition.
     """
-    from pyspark.sql import Window
-
-    last = F.max(batch_col).over(Window.partitionBy(key))
-    return batches.withColumn("_last", last).where(F.col(batch_col) == F.col("_last")).drop("_last")
+    last = batches.groupBy(F.col(key).alias("_last_key")).agg(F.max(batch_col).alias("_last"))
+    return (
+        batches.join(last, F.col(key).eqNullSafe(F.col("_last_key")) & (F.col(batch_col) == F.col("_last")), "left_semi")
+    )
 
 
 def current_state(extract: DataFrame, key: str, version: str) -> DataFrame:
