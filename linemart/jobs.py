@@ -302,6 +302,20 @@ def orphan_line_references(spark, root):
     return lines.orphan_line_references(load_inputs(spark, root))
 
 
+def multi_portfolio_orders(spark, root, cfg=DEFAULT_CONFIG):
+    return lines.multi_portfolio_orders(load_inputs(spark, root, ["order_line", "portfolio_product"]), cfg)
+
+
+def unit_reference_anomalies(spark, root, cfg=DEFAULT_CONFIG):
+    return lines.unit_reference_anomalies(load_inputs(spark, root, ["priceable_unit", "product_dim"]), cfg)
+
+
+def subscription_offset_histogram(spark, root, cfg=DEFAULT_CONFIG):
+    return lines.subscription_offset_histogram(
+        load_inputs(spark, root, ["order_line", "portfolio_product", "subscription"]), cfg
+    )
+
+
 def late_window_restatement(spark, root):
     return lines.late_window_restatement(load_inputs(spark, root, ["order_line"]))
 
