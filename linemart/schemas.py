@@ -1,6 +1,6 @@
 """Declared schemas of the twelve raw inputs and of the mart's stage tables.
 
-Inputs are checked against these contracts when loaded; stage tables take their column order
+Inputs are checked against these schemas when loaded; stage tables take their column order
 from the lists below, which every stage selects in exactly this order.
 """
 

@@ -5,17 +5,13 @@ from __future__ import annotations
 import collections
 import math
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from pyspark.sql import SparkSession  # noqa: E402
-
-from linemart.schemas import INPUT_TABLES  # noqa: E402
+from linemart.schemas import INPUT_TABLES
 
 
 @pytest.fixture(scope="session")
