@@ -274,8 +274,11 @@ def order_line_redelivery_dedup(spark, root):
     return lines.redelivery_dedup(load_inputs(spark, root, ["order_line"]))
 
 
-def order_line_current_state_merge(spark, root):
-    return lines.current_state_merge(load_inputs(spark, root, ["order_line"]))
+def order_line_current_state_merge(spark, root, out_dir=None):
+    """Write the current-state table keyed by line id (latest ``lastupdate`` wins) and return it."""
+    path = f"{out_dir or fresh_dir(spark, 'current_state')}/order_line_current"
+    overwrite_table(lines.current_state_merge(load_inputs(spark, root, ["order_line"])), path)
+    return read_stage(spark, path)
 
 
 def late_arriving_lines(spark, root):
