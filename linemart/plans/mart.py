@@ -39,8 +39,13 @@ def stage_paths(out_dir: str) -> dict[str, str]:
 
 
 def build_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper,
-                 cfg: MartConfig, run_col: str | None = None) -> dict[str, DataFrame]:
-    """Build and overwrite the six stage tables for parsed bounds; return them read back."""
+                 cfg: MartConfig, run_col: str | None = None,
+                 write_final=None) -> dict[str, DataFrame]:
+    """Build and overwrite the six stage tables for parsed bounds; return them read back.
+
+    ``write_final(final_plan, accounts_table)``, when given, writes the final stage somewhere
+    else (a partitioned mart) and returns what to expose as ``final_lines``.
+    """
     paths = stage_paths(out_dir)
     out: dict[str, DataFrame] = {}
 
@@ -61,7 +66,11 @@ def build_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper,
     enriched_in = enriched.where(F.col("olp_created_dt") <= upper)
     accounts = write("account_lines", stages.account_lines(enriched_in, src, cfg, run_col))
     accounts_in = accounts.where(F.col("olp_created_dt") <= upper)
-    write("final_lines", stages.final_lines(accounts_in, enriched_in, src, cfg, run_col))
+    final = stages.final_lines(accounts_in, enriched_in, src, cfg, run_col)
+    if write_final is None:
+        write("final_lines", final)
+    else:
+        out["final_lines"] = write_final(final, accounts)
     return out
 
 
@@ -114,12 +123,12 @@ def month_days(year: int, month: int) -> list[dt.date]:
 
 
 def build_days(spark: SparkSession, src: Inputs, work_dir: str, days: Sequence[dt.date],
-               cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
+               cfg: MartConfig = DEFAULT_CONFIG, write_final=None) -> DataFrame:
     """Final lines of many daily windows at once, each row tagged with its ``run_date``.
 
     Equal to the union of ``run_daily`` over ``days``: a line belongs to the day of its
     creation time, and every rank, conflict and repair is keyed by that day. Stage tables for
-    the batch are written under ``work_dir``.
+    the batch are written under ``work_dir``; ``write_final`` is passed to ``build_stages``.
     """
     days = sorted(set(days))
     lo_text = day_bounds(days[0])[0]
@@ -129,7 +138,7 @@ def build_days(spark: SparkSession, src: Inputs, work_dir: str, days: Sequence[d
     if len(days) != (days[-1] - days[0]).days + 1:
         src = dict(src)
         src["order_line"] = src["order_line"].where(F.col("created").cast("date").isin(wanted))
-    tables = build_stages(spark, src, work_dir, lo, hi, cfg, run_col=RUN_COL)
+    tables = build_stages(spark, src, work_dir, lo, hi, cfg, run_col=RUN_COL, write_final=write_final)
     return tables["final_lines"]
 
 
@@ -142,15 +151,17 @@ def completed_days(spark: SparkSession, mart_dir: str) -> set[dt.date]:
 
 
 def write_days(spark: SparkSession, final: DataFrame, mart_dir: str,
-               days: Sequence[dt.date]) -> None:
+               days: Sequence[dt.date], produced: DataFrame | None = None) -> None:
     """Replace the ``run_date`` partitions of ``days`` in ``<mart_dir>/final_lines``.
 
     Days with rows are replaced in one dynamic-overwrite job. A day that produced no rows is
     written as an empty partition, so it too replaces whatever an earlier attempt left.
+    ``produced`` is a cheaper table holding the same run dates as ``final`` (default ``final``).
     """
     target = f"{mart_dir.rstrip('/')}/final_lines"
     overwrite_partitions(final, target, [RUN_COL])
-    present = {r[RUN_COL] for r in final.select(RUN_COL).distinct().collect()}
+    source = final if produced is None else produced
+    present = {r[RUN_COL] for r in source.select(RUN_COL).distinct().collect()}
     for day in sorted(set(days) - present):
         empty = final.where(F.lit(False)).drop(RUN_COL)
         overwrite_table(empty, f"{target}/{RUN_COL}={day.isoformat()}")
@@ -175,8 +186,10 @@ def backfill(spark: SparkSession, src: Inputs, mart_dir: str, days: Sequence[dt.
         chunks = chunks[:max_jobs]
     for chunk in chunks:
         work = f"{mart_dir}/_work/{chunk[0].isoformat()}_{chunk[-1].isoformat()}"
-        final = build_days(spark, src, work, chunk, cfg)
-        write_days(spark, final, mart_dir, chunk)
+        # The final stage goes straight into the chunk's day partitions; its run dates are
+        # those of the written account stage, since every account row yields a final row.
+        build_days(spark, src, work, chunk, cfg,
+                   write_final=lambda final, accounts, c=chunk: write_days(spark, final, mart_dir, c, accounts))
         log = spark.createDataFrame([(d,) for d in chunk], f"{RUN_COL} date")
         append_rows(log.withColumn("completed_at", F.current_timestamp()), f"{mart_dir}/_completed_days")
     return read_mart(spark, mart_dir, days)
@@ -215,8 +228,8 @@ def restate(spark: SparkSession, src: Inputs, mart_dir: str, days: Sequence[dt.d
     days = sorted(set(days))
     if days:
         stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-        final = build_days(spark, src, f"{mart_dir}/_work/restate_{stamp}", days, cfg)
-        write_days(spark, final, mart_dir, days)
+        build_days(spark, src, f"{mart_dir}/_work/restate_{stamp}", days, cfg,
+                   write_final=lambda final, accounts: write_days(spark, final, mart_dir, days, accounts))
     return read_mart(spark, mart_dir)
 
 
