@@ -34,11 +34,9 @@ from linemart.operators.windows import latest_by_max
 from linemart.plans.accounts import portfolio_latest_account, portfolio_repair_account
 from linemart.schemas import (
     ACCOUNT_LINES_COLUMNS,
-    BASE_LINES_COLUMNS,
     ENRICHED_LINES_COLUMNS,
     FINAL_LINES_COLUMNS,
     LATEST_UNIT_COLUMNS,
-    UNIT_CANDIDATES_COLUMNS,
 )
 
 Inputs = Mapping[str, DataFrame]
