@@ -115,10 +115,13 @@ def final_lines_window_upsert(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
     """Cumulative mart after merging each day's final lines by line id, in day order."""
     src = load_inputs(spark, root)
     out = out_dir or fresh_dir(spark, "upsert")
-    batches = mart.build_days(spark, src, f"{out}/_work", month_days(), cfg)
-    merged = mart.latest_batch_wins(batches, "order_line_id", mart.RUN_COL)
-    overwrite_table(merged, f"{out}/cumulative_final_lines")
-    return read_stage(spark, f"{out}/cumulative_final_lines")
+    target = f"{out}/cumulative_final_lines"
+
+    def merge(batches, _accounts):
+        overwrite_table(mart.latest_batch_wins(batches, "order_line_id", mart.RUN_COL), target)
+
+    mart.build_days(spark, src, f"{out}/_work", month_days(), cfg, write_final=merge)
+    return read_stage(spark, target)
 
 
 def _month_mart(spark, root, cfg) -> DataFrame:
