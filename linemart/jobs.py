@@ -38,6 +38,7 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
 
 
 def _stage_job(spark, root, stage, lower, upper, cfg, out_dir) -> DataFrame:
+    """Build the window's six stage tables and return one of them."""
     src = load_inputs(spark, root)
     lo, hi = parse_bounds(spark, lower, upper, cfg.bound_format)
     tables = mart.build_stages(spark, src, out_dir or fresh_dir(spark, stage), lo, hi, cfg)
@@ -125,42 +126,52 @@ def final_lines_window_upsert(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
 
 
 def _month_mart(spark, root, cfg) -> DataFrame:
+    """The month's final lines, backfilled into a fresh mart folder."""
     return order_mart_backfill_month(spark, root, cfg)
 
 
 def daily_sales_by_product_type(spark, root, cfg=DEFAULT_CONFIG):
+    """Distinct mart lines per day and catalogue product type over the backfilled month."""
     return month_reports.daily_sales_by_product_type(_month_mart(spark, root, cfg))
 
 
 def agent_daily_sales(spark, root, cfg=DEFAULT_CONFIG):
+    """Distinct mart lines per day and selling agent over the backfilled month."""
     return month_reports.agent_daily_sales(_month_mart(spark, root, cfg))
 
 
 def retailer_daily_sales(spark, root, cfg=DEFAULT_CONFIG):
+    """Distinct retail mart lines per day and retailer over the backfilled month."""
     return month_reports.retailer_daily_sales(_month_mart(spark, root, cfg))
 
 
 def technology_mix_by_day(spark, root, cfg=DEFAULT_CONFIG):
+    """Distinct mart lines per day and subscription technology over the backfilled month."""
     return month_reports.technology_mix_by_day(_month_mart(spark, root, cfg))
 
 
 def systemfix_rate_by_day(spark, root, cfg=DEFAULT_CONFIG):
+    """Per day of the backfilled month, lines, backdated lines and their share."""
     return month_reports.systemfix_rate_by_day(_month_mart(spark, root, cfg))
 
 
 def subscription_add_reconciliation(spark, root, cfg=DEFAULT_CONFIG):
+    """Per day of the backfilled month, lines and lines that added a subscription."""
     return month_reports.subscription_add_reconciliation(_month_mart(spark, root, cfg))
 
 
 def action_sale_type_daily(spark, root, cfg=DEFAULT_CONFIG):
+    """Distinct mart lines per day and business action-sale type over the backfilled month."""
     return month_reports.action_sale_type_daily(_month_mart(spark, root, cfg))
 
 
 def bundle_line_counts(spark, root, cfg=DEFAULT_CONFIG):
+    """Distinct mart lines per bundle over the backfilled month."""
     return month_reports.bundle_line_counts(_month_mart(spark, root, cfg))
 
 
 def account_currency_mix(spark, root, cfg=DEFAULT_CONFIG):
+    """Distinct mart lines per day and resolved account currency over the backfilled month."""
     return month_reports.account_currency_mix(_month_mart(spark, root, cfg))
 
 
@@ -168,57 +179,68 @@ def account_currency_mix(spark, root, cfg=DEFAULT_CONFIG):
 
 
 def _window(spark, root, lower, upper, cfg):
+    """The inputs and the six stage plans of one window, unwritten."""
     src = load_inputs(spark, root)
     lo, hi = parse_bounds(spark, lower, upper, cfg.bound_format)
     return src, stages.window_stages(src, lo, hi, cfg)
 
 
 def line_priority_rank(spark, root, cfg=DEFAULT_CONFIG):
+    """Priority rank of every base line (all dates) within order, product type and description."""
     _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
     return stage_reports.line_priority_rank(t["base_lines"])
 
 
 def line_sequence_rank(spark, root, cfg=DEFAULT_CONFIG):
+    """Creation-time number of every base line (all dates) within order and action type."""
     _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
     return stage_reports.line_sequence_rank(t["base_lines"])
 
 
 def line_unit_asof_all(spark, root, cfg=DEFAULT_CONFIG):
+    """Latest priceable unit within the tolerance for every base line, all dates."""
     _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
     return t["latest_unit"]
 
 
 def product_key_corrections(spark, root, cfg=DEFAULT_CONFIG):
+    """Lines (all dates) whose product key the latest-unit override changes, old and new key."""
     src, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
     return stage_reports.product_key_corrections(t["base_lines"], t["latest_unit"], src, cfg)
 
 
 def unit_time_tie_report(spark, root, cfg=DEFAULT_CONFIG):
+    """Lines (all dates) whose newest candidate units tie on creation time."""
     _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
     return stage_reports.unit_time_tie_report(t["unit_candidates"])
 
 
 def order_account_conflicts(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
+    """Orders of the window whose lines hold more than one account number."""
     _, t = _window(spark, root, lower, upper, cfg)
     return stage_reports.order_account_conflicts(t["account_lines"])
 
 
 def order_replacement_numbers(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
+    """Replacement account numbers chosen for the window's conflicted orders."""
     src, t = _window(spark, root, lower, upper, cfg)
     return stages.replacement_numbers(t["account_lines"], t["enriched_lines"], src, cfg)
 
 
 def final_line_fanout(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
+    """Lines present more than once in the window's final lines, with their copy count."""
     _, t = _window(spark, root, lower, upper, cfg)
     return stage_reports.final_line_fanout(t["final_lines"])
 
 
 def primary_line_per_order_product(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
+    """The window's final lines ranked first in their order, product type and description."""
     _, t = _window(spark, root, lower, upper, cfg)
     return stage_reports.primary_line_per_order_product(t["final_lines"])
 
 
 def two_hop_resolution_misses(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
+    """Window base lines whose two-hop service climb stops short of the tree's root."""
     src = load_inputs(spark, root)
     lo, hi = parse_bounds(spark, lower, upper, cfg.bound_format)
     return services.two_hop_resolution_misses(src, lo, hi, cfg)
@@ -228,52 +250,64 @@ def two_hop_resolution_misses(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg
 
 
 def raw_input_load_check(spark, root):
+    """Row count, schema conformance and first-column key health of the twelve inputs."""
     return input_load_check(spark, root)
 
 
 def window_extract(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
+    """Order lines created within the inclusive window."""
     src = load_inputs(spark, root, ["order_line"])
     lo, hi = parse_bounds(spark, lower, upper, cfg.bound_format)
     return lines.window_extract(src, lo, hi)
 
 
 def valid_order_lines(spark, root, cfg=DEFAULT_CONFIG):
+    """Order lines passing the mart's line rules, whole extract."""
     return lines.valid_order_lines(load_inputs(spark, root, ["order_line"]), cfg)
 
 
 def classified_lines(spark, root, cfg=DEFAULT_CONFIG):
+    """Valid lines with their business class; the ignored class dropped."""
     return lines.classified_lines(load_inputs(spark, root, ["order_line", "action_sale_type"]), cfg)
 
 
 def corrected_line_times(spark, root):
+    """Corrected creation time and backdating flag of every order line."""
     return lines.corrected_line_times(load_inputs(spark, root, ["order_line"]))
 
 
 def unit_catalogue_ids(spark, root, cfg=DEFAULT_CONFIG):
+    """Catalogue id leading each priceable unit's reference."""
     return lines.unit_catalogue_ids(load_inputs(spark, root, ["priceable_unit"]), cfg)
 
 
 def subscription_add_flag(spark, root, cfg=DEFAULT_CONFIG):
+    """Subscription-added flag of every line with a live portfolio product."""
     return lines.subscription_add_flag(load_inputs(spark, root), cfg)
 
 
 def retailer_enrichment(spark, root):
+    """Retailer of each live proof of purchase named by a line."""
     return lines.retailer_enrichment(load_inputs(spark, root, ["order_line", "purchase_proof"]))
 
 
 def telephony_order_types(spark, root):
+    """Order type of each live telephony requirement named by a line."""
     return lines.telephony_order_types(load_inputs(spark, root, ["order_line", "telephony_requirement"]))
 
 
 def product_type_classes(spark, root, cfg=DEFAULT_CONFIG):
+    """Product class of every product, by upper-case type."""
     return lines.product_type_classes(load_inputs(spark, root, ["product_dim"]), cfg)
 
 
 def excluded_product_filter(spark, root, cfg=DEFAULT_CONFIG):
+    """Products whose type is not excluded."""
     return lines.excluded_product_filter(load_inputs(spark, root, ["product_dim"]), cfg)
 
 
 def order_line_redelivery_dedup(spark, root):
+    """One row per order-line id."""
     return lines.redelivery_dedup(load_inputs(spark, root, ["order_line"]))
 
 
@@ -285,44 +319,54 @@ def order_line_current_state_merge(spark, root, out_dir=None):
 
 
 def late_arriving_lines(spark, root):
+    """Lines that arrived more than a day after creation, with the lag in hours."""
     return lines.late_arriving_lines(load_inputs(spark, root, ["order_line"]))
 
 
 def redelivered_line_report(spark, root):
+    """Line ids delivered more than once, with their copy count."""
     return lines.redelivered_line_report(load_inputs(spark, root, ["order_line"]))
 
 
 def void_line_report(spark, root, cfg=DEFAULT_CONFIG):
+    """Per creation day, lines cancelled at or before creation."""
     return lines.void_line_report(load_inputs(spark, root, ["order_line"]), cfg)
 
 
 def backdated_line_report(spark, root, cfg=DEFAULT_CONFIG):
+    """Per creation day, valid lines and those backdated by the mart."""
     return lines.backdated_line_report(load_inputs(spark, root, ["order_line"]), cfg)
 
 
 def unmatched_action_sale_types(spark, root, cfg=DEFAULT_CONFIG):
+    """Action and sale type pairs of valid lines missing from the classification."""
     return lines.unmatched_action_sale_types(load_inputs(spark, root, ["order_line", "action_sale_type"]), cfg)
 
 
 def orphan_line_references(spark, root):
+    """Lines whose references name no row of the referenced table."""
     return lines.orphan_line_references(load_inputs(spark, root))
 
 
 def multi_portfolio_orders(spark, root, cfg=DEFAULT_CONFIG):
+    """Orders whose valid lines touch live products of several portfolios."""
     return lines.multi_portfolio_orders(load_inputs(spark, root, ["order_line", "portfolio_product"]), cfg)
 
 
 def unit_reference_anomalies(spark, root, cfg=DEFAULT_CONFIG):
+    """Priceable units whose reference cannot give a known catalogue id."""
     return lines.unit_reference_anomalies(load_inputs(spark, root, ["priceable_unit", "product_dim"]), cfg)
 
 
 def subscription_offset_histogram(spark, root, cfg=DEFAULT_CONFIG):
+    """Lines per whole-second offset between line and live subscription."""
     return lines.subscription_offset_histogram(
         load_inputs(spark, root, ["order_line", "portfolio_product", "subscription"]), cfg
     )
 
 
 def late_window_restatement(spark, root):
+    """Per arrival day, earlier creation days that received lines."""
     return lines.late_window_restatement(load_inputs(spark, root, ["order_line"]))
 
 
@@ -339,50 +383,62 @@ def order_line_reject_reasons(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg
 
 
 def service_account_key(spark, root):
+    """Per service instance, the two-hop key that finds its billing account."""
     return accounts.service_account_key(load_inputs(spark, root, ["service_instance"]))
 
 
 def service_billing_account(spark, root, cfg=DEFAULT_CONFIG):
+    """Per service instance, the live accounts on its resolved key."""
     return accounts.service_billing_account(load_inputs(spark, root, ["service_instance", "billing_account"]), cfg)
 
 
 def portfolio_latest_account(spark, root):
+    """Per portfolio, the live account with the latest update time."""
     return accounts.latest_account_report(load_inputs(spark, root, ["billing_account"]))
 
 
 def account_currency_decode(spark, root, cfg=DEFAULT_CONFIG):
+    """Display text of each billing account's currency code."""
     return accounts.account_currency_decode(load_inputs(spark, root, ["billing_account"]), cfg)
 
 
 def residential_accounts(spark, root, cfg=DEFAULT_CONFIG):
+    """Live accounts registered under the residential category."""
     return accounts.residential_account_report(load_inputs(spark, root, ["billing_account", "account_register"]), cfg)
 
 
 def portfolio_repair_account(spark, root, cfg=DEFAULT_CONFIG):
+    """Per portfolio, the earliest-updated residential live account."""
     return accounts.repair_account_report(load_inputs(spark, root, ["billing_account", "account_register"]), cfg)
 
 
 def account_lastupdate_ties(spark, root):
+    """Portfolios whose latest live accounts tie on update time."""
     return accounts.account_lastupdate_ties(load_inputs(spark, root, ["billing_account"]))
 
 
 def account_number_gaps(spark, root):
+    """Live accounts with no number or an unregistered number."""
     return accounts.account_number_gaps(load_inputs(spark, root, ["billing_account", "account_register"]))
 
 
 def service_hierarchy_anomalies(spark, root, cfg=DEFAULT_CONFIG):
+    """Service instances with a text-NULL, dangling or deleted parent."""
     return accounts.service_hierarchy_anomalies(load_inputs(spark, root, ["service_instance"]), cfg)
 
 
 def service_root_full_depth(spark, root, cfg=DEFAULT_CONFIG):
+    """Per service instance, the root of its parent chain at any depth."""
     return services.service_root_full_depth(load_inputs(spark, root, ["service_instance"]), cfg)
 
 
 def service_tree_sizes(spark, root, cfg=DEFAULT_CONFIG):
+    """Per service-tree root, its node count and greatest depth."""
     return services.service_tree_sizes(service_root_full_depth(spark, root, cfg))
 
 
 def linked_portfolio_groups(spark, root):
+    """Portfolios grouped by orders that touch several of them, transitively."""
     return services.linked_portfolio_groups(load_inputs(spark, root, ["order_line", "portfolio_product"]))
 
 
@@ -390,18 +446,22 @@ def linked_portfolio_groups(spark, root):
 
 
 def approx_distinct_agents_daily(spark, root, cfg=DEFAULT_CONFIG):
+    """Estimated distinct agents per creation day among valid lines."""
     return estimates.approx_distinct_agents_daily(load_inputs(spark, root, ["order_line"]), cfg)
 
 
 def approx_arrival_lag_quantiles(spark, root):
+    """Approximate 50th, 90th and 99th percentile arrival lag per creation day."""
     return estimates.approx_arrival_lag_quantiles(load_inputs(spark, root, ["order_line"]))
 
 
 def approx_top_agents(spark, root, cfg=DEFAULT_CONFIG):
+    """The ten agents with the most distinct valid lines."""
     return estimates.approx_top_agents(load_inputs(spark, root, ["order_line"]), cfg)
 
 
 def sampled_line_audit(spark, root, cfg=DEFAULT_CONFIG):
+    """A one-percent Bernoulli sample of distinct valid lines."""
     return estimates.sampled_line_audit(load_inputs(spark, root, ["order_line"]), cfg)
 
 
