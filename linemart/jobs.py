@@ -239,6 +239,12 @@ def primary_line_per_order_product(spark, root, lower=DAY_LOWER, upper=DAY_UPPER
     return stage_reports.primary_line_per_order_product(t["final_lines"])
 
 
+def unresolved_account_lines(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
+    """Final lines of the window that no billing account could be found for."""
+    _, t = _window(spark, root, lower, upper, cfg)
+    return stage_reports.unresolved_account_lines(t["final_lines"])
+
+
 def two_hop_resolution_misses(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
     """Window base lines whose two-hop service climb stops short of the tree's root."""
     src = load_inputs(spark, root)

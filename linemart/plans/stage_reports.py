@@ -139,3 +139,17 @@ def primary_line_per_order_product(final: DataFrame) -> DataFrame:
 
 
 PRIMARY_LINE_PER_ORDER_PRODUCT_SQL = f"{_CHAIN}\nSELECT * FROM final_lines WHERE rownum = 1"
+
+
+def unresolved_account_lines(final: DataFrame) -> DataFrame:
+    """Final lines with no billing account at all: neither the service's account nor a live
+    account of the portfolio was found, so the line cannot be billed to anyone."""
+    return final.where(F.col("billing_account_id").isNull()).select(
+        "order_id", "order_line_id", "portfolio_id", "agent_id", "olp_created_dt"
+    )
+
+
+UNRESOLVED_ACCOUNT_LINES_SQL = f"""{_CHAIN}
+SELECT order_id, order_line_id, portfolio_id, agent_id, olp_created_dt
+  FROM final_lines WHERE billing_account_id IS NULL
+"""
