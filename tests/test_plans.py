@@ -75,3 +75,30 @@ def test_history_scans_pruned_by_runtime_bloom_filter(spark, data_dir, scratch):
         for k, v in old.items():
             spark.conf.set(k, v)
     assert "might_contain" in plan and "bloom_filter_agg" in plan
+
+
+PLAN_JOBS = [
+    "window_extract", "valid_order_lines", "classified_lines", "corrected_line_times",
+    "unit_catalogue_ids", "subscription_add_flag", "retailer_enrichment", "telephony_order_types",
+    "product_type_classes", "excluded_product_filter", "order_line_redelivery_dedup",
+    "late_arriving_lines", "redelivered_line_report", "void_line_report", "backdated_line_report",
+    "unmatched_action_sale_types", "orphan_line_references", "late_window_restatement",
+    "multi_portfolio_orders", "unit_reference_anomalies", "subscription_offset_histogram",
+    "service_account_key", "service_billing_account", "portfolio_latest_account",
+    "account_currency_decode", "residential_accounts", "portfolio_repair_account",
+    "account_lastupdate_ties", "account_number_gaps", "service_hierarchy_anomalies",
+    "line_priority_rank", "line_sequence_rank", "line_unit_asof_all", "product_key_corrections",
+    "unit_time_tie_report", "order_account_conflicts", "order_replacement_numbers",
+    "final_line_fanout", "primary_line_per_order_product", "unresolved_account_lines",
+    "approx_distinct_agents_daily", "approx_arrival_lag_quantiles", "approx_top_agents",
+    "sampled_line_audit",
+]
+
+
+@pytest.mark.parametrize("name", PLAN_JOBS)
+def test_report_plans_have_no_pairs_or_python(spark, data_dir, name):
+    from linemart import jobs
+
+    plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
+    for op in FORBIDDEN:
+        assert op not in plan
