@@ -125,54 +125,55 @@ def final_lines_window_upsert(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
     return read_stage(spark, target)
 
 
-def _month_mart(spark, root, cfg) -> DataFrame:
-    """The month's final lines, backfilled into a fresh mart folder."""
-    return order_mart_backfill_month(spark, root, cfg)
+def _month_mart(spark, root, cfg, mart_dir=None) -> DataFrame:
+    """The month's final lines from ``mart_dir`` (completed days are read, missing days are
+    built), or from a fresh mart folder when none is given."""
+    return order_mart_backfill_month(spark, root, cfg, mart_dir=mart_dir)
 
 
-def daily_sales_by_product_type(spark, root, cfg=DEFAULT_CONFIG):
+def daily_sales_by_product_type(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct mart lines per day and catalogue product type over the backfilled month."""
-    return month_reports.daily_sales_by_product_type(_month_mart(spark, root, cfg))
+    return month_reports.daily_sales_by_product_type(_month_mart(spark, root, cfg, mart_dir))
 
 
-def agent_daily_sales(spark, root, cfg=DEFAULT_CONFIG):
+def agent_daily_sales(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct mart lines per day and selling agent over the backfilled month."""
-    return month_reports.agent_daily_sales(_month_mart(spark, root, cfg))
+    return month_reports.agent_daily_sales(_month_mart(spark, root, cfg, mart_dir))
 
 
-def retailer_daily_sales(spark, root, cfg=DEFAULT_CONFIG):
+def retailer_daily_sales(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct retail mart lines per day and retailer over the backfilled month."""
-    return month_reports.retailer_daily_sales(_month_mart(spark, root, cfg))
+    return month_reports.retailer_daily_sales(_month_mart(spark, root, cfg, mart_dir))
 
 
-def technology_mix_by_day(spark, root, cfg=DEFAULT_CONFIG):
+def technology_mix_by_day(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct mart lines per day and subscription technology over the backfilled month."""
-    return month_reports.technology_mix_by_day(_month_mart(spark, root, cfg))
+    return month_reports.technology_mix_by_day(_month_mart(spark, root, cfg, mart_dir))
 
 
-def systemfix_rate_by_day(spark, root, cfg=DEFAULT_CONFIG):
+def systemfix_rate_by_day(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Per day of the backfilled month, lines, backdated lines and their share."""
-    return month_reports.systemfix_rate_by_day(_month_mart(spark, root, cfg))
+    return month_reports.systemfix_rate_by_day(_month_mart(spark, root, cfg, mart_dir))
 
 
-def subscription_add_reconciliation(spark, root, cfg=DEFAULT_CONFIG):
+def subscription_add_reconciliation(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Per day of the backfilled month, lines and lines that added a subscription."""
-    return month_reports.subscription_add_reconciliation(_month_mart(spark, root, cfg))
+    return month_reports.subscription_add_reconciliation(_month_mart(spark, root, cfg, mart_dir))
 
 
-def action_sale_type_daily(spark, root, cfg=DEFAULT_CONFIG):
+def action_sale_type_daily(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct mart lines per day and business action-sale type over the backfilled month."""
-    return month_reports.action_sale_type_daily(_month_mart(spark, root, cfg))
+    return month_reports.action_sale_type_daily(_month_mart(spark, root, cfg, mart_dir))
 
 
-def bundle_line_counts(spark, root, cfg=DEFAULT_CONFIG):
+def bundle_line_counts(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct mart lines per bundle over the backfilled month."""
-    return month_reports.bundle_line_counts(_month_mart(spark, root, cfg))
+    return month_reports.bundle_line_counts(_month_mart(spark, root, cfg, mart_dir))
 
 
-def account_currency_mix(spark, root, cfg=DEFAULT_CONFIG):
+def account_currency_mix(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct mart lines per day and resolved account currency over the backfilled month."""
-    return month_reports.account_currency_mix(_month_mart(spark, root, cfg))
+    return month_reports.account_currency_mix(_month_mart(spark, root, cfg, mart_dir))
 
 
 # --- reports on window stages ------------------------------------------------------------------
