@@ -1,8 +1,9 @@
 """Reference SQL of the mart stages, for checking the DataFrame plans against DuckDB.
 
-The stage chain lives in ``mart_stages.sql`` as one CTE per stage; it is rendered either for a
-single window or for a multi-day batch keyed by run date. The constants below are complete
-queries over the raw inputs (registered as views under their table names).
+The stage chain lives in ``mart_stages.sql`` as one CTE per stage; every stage carries a
+``run_date`` key, which is the creation day for a multi-day batch and a constant for a single
+window. The constants below are complete queries over the raw inputs (registered as views
+under their table names).
 """
 
 from __future__ import annotations
@@ -21,25 +22,15 @@ MONTH_WINDOW = ("2026-09-01 00:00:00", "2026-09-30 23:59:59.999999")
 
 def stage_chain(lo: str, hi: str, by_day: bool = False) -> str:
     """The WITH clause defining all stage CTEs for one window, or per creation day."""
-    if by_day:
-        parts = dict(
-            base_run="CAST(bol.created AS DATE) AS run_date,",
-            base_part="CAST(bol.created AS DATE),",
-            td_run="td.run_date,",
-            run="run_date,",
-            a_run="a.run_date,",
-            run_eq_p2_2="AND td.run_date = p2_2.run_date",
-            run_eq_c="AND c.run_date = a.run_date",
-            run_eq_def="AND td.run_date = def.run_date",
-        )
-    else:
-        parts = dict(base_run="", base_part="", td_run="", run="", a_run="",
-                     run_eq_p2_2="", run_eq_c="", run_eq_def="")
-    return "WITH " + _TEMPLATE.format(lo=lo, hi=hi, **parts)
-
-
-def stage_query(stage: str, window: tuple[str, str] = DEFAULT_WINDOW, by_day: bool = False) -> str:
-    return f"{stage_chain(*window, by_day=by_day)}\nSELECT * FROM {stage}"
+    run_key = "CAST(created AS DATE)" if by_day else "DATE '1970-01-01'"
+    return "WITH " + _TEMPLATE.format(lo=lo, hi=hi, run_key=run_key)
+
+
+def stage_query(stage: str, window: tuple[str, str] = DEFAULT_WINDOW) -> str:
+    """All rows of one stage for a single window, without the batch key (and, for enriched
+    lines, without the base product key they carry for the correction report)."""
+    hidden = "run_date, base_product_sk" if stage == "enriched_lines" else "run_date"
+    return f"{stage_chain(*window)}\nSELECT * EXCLUDE ({hidden}) FROM {stage}"
 
 
 BASE_LINES_SQL = stage_query("base_lines")

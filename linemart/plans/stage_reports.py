@@ -54,19 +54,9 @@ def product_key_corrections(base: DataFrame, latest: DataFrame, src: Inputs,
 
 
 PRODUCT_KEY_CORRECTIONS_SQL = f"""{_ALL}
-SELECT td.order_line_id, td.product_sk AS old_product_sk, pd.product_sk AS new_product_sk
-  FROM base_lines td
-  LEFT JOIN subscription s ON s.id = td.subscription_id AND s.logically_deleted = 0
-  LEFT JOIN latest_unit p2_2 ON td.order_line_id = p2_2.order_line_id
-  LEFT JOIN product_dim pd
-    ON p2_2.cat_prod_id = pd.fo_src_system_catalogue_id
-   AND upper(pd.product_type) NOT IN ('BONUS CREDIT', 'CALL USAGE')
-  LEFT JOIN product_classes rpd ON upper(td.cat_prod_type_desc) = upper(rpd.column_value)
-  LEFT JOIN purchase_proof rpop ON rpop.id = td.retailproofofpurchaseid AND rpop.logically_deleted = 0
-  LEFT JOIN telephony_requirement tel
-    ON td.fulfilmentitemid = tel.telephonyfulfilmentid AND tel.logically_deleted = 0
- WHERE rpd.column_name IN ('type_73', 'type_74') AND pd.product_sk IS NOT NULL
-   AND pd.product_sk IS DISTINCT FROM td.product_sk
+SELECT order_line_id, base_product_sk AS old_product_sk, product_sk AS new_product_sk
+  FROM enriched_lines
+ WHERE product_sk IS DISTINCT FROM base_product_sk
 """
 
 
@@ -138,7 +128,7 @@ def primary_line_per_order_product(final: DataFrame) -> DataFrame:
     return final.where(F.col("rownum") == 1)
 
 
-PRIMARY_LINE_PER_ORDER_PRODUCT_SQL = f"{_CHAIN}\nSELECT * FROM final_lines WHERE rownum = 1"
+PRIMARY_LINE_PER_ORDER_PRODUCT_SQL = f"{_CHAIN}\nSELECT * EXCLUDE (run_date) FROM final_lines WHERE rownum = 1"
 
 
 def unresolved_account_lines(final: DataFrame) -> DataFrame:
