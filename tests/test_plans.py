@@ -102,3 +102,18 @@ def test_report_plans_have_no_pairs_or_python(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, str(data_dir / "sf0.01")))
     for op in FORBIDDEN:
         assert op not in plan
+
+
+def test_stage_columns_in_declared_order(window):
+    from linemart import schemas
+
+    declared = {
+        "base_lines": schemas.BASE_LINES_COLUMNS,
+        "unit_candidates": schemas.UNIT_CANDIDATES_COLUMNS,
+        "latest_unit": schemas.LATEST_UNIT_COLUMNS,
+        "enriched_lines": schemas.ENRICHED_LINES_COLUMNS,
+        "account_lines": schemas.ACCOUNT_LINES_COLUMNS,
+        "final_lines": schemas.FINAL_LINES_COLUMNS,
+    }
+    for stage, columns in declared.items():
+        assert window[stage].columns == columns, stage
