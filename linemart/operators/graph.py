@@ -83,40 +83,44 @@ def climb_to_root(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
     )
 
 
+def _hook_to_least(edges: DataFrame) -> DataFrame:
+    """One contraction of edges ``a > b``: neighbours beyond a node, then its nearer ones, move
+    to the least node it knows."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m"))
+    far = both.where(F.col("b") > F.col("a")).join(least, "a").select(
+        F.col("b").alias("a"), F.least("a", "m").alias("b")
+    ).distinct()
+    nearest = far.groupBy("a").agg(F.min("b").alias("m"))
+    moved = far.join(nearest, "a").where(F.col("b") != F.col("m")).select(
+        F.col("b").alias("a"), F.col("m").alias("b")
+    )
+    return moved.unionByName(nearest.withColumnRenamed("m", "b")).distinct()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, src: str = "src",
                          dst: str = "dst", node_col: str = "node") -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
-    Min-label propagation with shortcutting: each round every node takes the least label among
-    itself and its neighbours, then jumps to its label's label. Labels only decrease and are
-    always members of the component, so at the fixpoint each component carries its minimum.
-    Edges are undirected; nodes without edges are their own component.
+    Alternating large-star and small-star steps: every step points edges at the least node seen
+    nearby, until each component is a star around its minimum. The number of rounds grows with
+    the logarithm of the component size, whatever its shape or the order of its ids. Edges are
+    undirected; nodes without edges are their own component.
 
     Returns ``node, label``.
     """
-    spark = nodes.sparkSession
-    require_checkpoint_dir(spark)
-    und = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    und = und.unionByName(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(
+    require_checkpoint_dir(nodes.sparkSession)
+    state = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b")).where(
         F.col("a") != F.col("b")
-    ).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col(node_col).alias("node")).distinct().withColumn(
-        "label", F.col("node")
-    ).checkpoint(eager=True)
+    ).distinct()
+    seen = None
     while True:
-        offered = und.join(labels, F.col("a") == F.col("node"), "inner").select(
-            F.col("b").alias("node"), F.col("label")
-        )
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("node").alias("_h_node"), F.col("label").alias("_h_label"))
-        jumped = best.join(hop, F.col("label") == F.col("_h_node"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce("_h_label", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
+        state = state.checkpoint(eager=True)
+        now = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == seen or not now[0]:
+            break
+        seen, state = now, _hook_to_least(state)
+    own = nodes.select(F.col(node_col).alias("node")).distinct()
+    return own.join(state, F.col("node") == F.col("a"), "left").select(
+        "node", F.coalesce("b", "node").alias("label")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from linemart.operators import graph
 from linemart.operators.graph import climb_to_root, connected_components
 
 
@@ -69,3 +70,16 @@ def test_components_match_union_find(spark):
     v = spark.createDataFrame([(n,) for n in nodes], "node string")
     got = {r.node: r.label for r in connected_components(e, v).collect()}
     assert got == want
+
+
+def test_long_path_needs_few_rounds(spark, monkeypatch):
+    # A path whose ids jump between both ends, so that no label travels far in one step.
+    n = 1024
+    ids = [k // 2 if k % 2 == 0 else n - 1 - k // 2 for k in range(n)]
+    rounds = []
+    step = graph._hook_to_least
+    monkeypatch.setattr(graph, "_hook_to_least", lambda e: rounds.append(1) or step(e))
+    e = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    v = spark.createDataFrame([(i,) for i in ids], "node long")
+    assert {r.label for r in connected_components(e, v).collect()} == {0}
+    assert len(rounds) <= 25
