@@ -61,11 +61,13 @@ class PieceCodec(dict):
             elif piece.type == kinds["unknown"]:
                 self.unknown, surface = number, proto.trainer_spec.unk_surface.encode()
             self.surfaces.append(surface)
+        self.packed = {text: np.int32(number).tobytes() for text, number in self.ids.items()}
         self.longest = max(map(len, self.ids))
         crossing = any(" " in text.lstrip(" ") for text in self.ids)
         self.words = re.compile(r".+" if crossing else r" *[^ ]+| +", re.S)
         self.halves: dict[str, tuple[str, str] | None] = {}
-        self.stable: dict[tuple[str, str], bool] = {}
+        self.followers: dict[str, dict[str, bool]] = {}
+        self.known_pairs = 0
 
     def _split(self, piece: str) -> tuple[str, str] | None:
         """The two halves that merging joins last to make ``piece``; None if it makes other pieces."""
@@ -106,25 +108,29 @@ class PieceCodec(dict):
                 until, inclusive = scores[right], True
                 right = self._halves(right)[0]
 
-    def _follows(self, before: str, piece: str) -> bool:
+    def _learn(self, before: str, piece: str) -> bool:
         """Whether ``piece`` may come after the piece ``before`` (empty at a boundary)."""
-        known = self.stable.get((before, piece))
-        if known is None:
-            if len(self.stable) >= REMEMBERED:
-                self.stable.clear()
-            whole = self._halves(piece) is not None
-            known = self.stable[before, piece] = whole and (not before or self._stays_apart(before, piece))
-        return known
+        if self.known_pairs >= REMEMBERED:
+            self.followers.clear()
+            self.known_pairs = 0
+        self.known_pairs += 1
+        fits = self._halves(piece) is not None and (not before or self._stays_apart(before, piece))
+        self.followers.setdefault(before, {})[piece] = fits
+        return fits
 
     def search(self, text: str) -> Iterator[list[str]]:
         """The pieces of ``text``, in runs that are final as soon as they are handed out."""
         start, last = 0, [""]  # last[k] ends at start + k; the first entry is the committed boundary
+        known, followers, longest, unseen = self.ids, self.followers, self.longest, {}
         for end in range(1, len(text) + 1):
-            for length in range(min(self.longest, end - start), 0, -1):
-                piece, before = text[end - length : end], last[end - length - start]
-                if (length == 1 or piece in self.ids) and self._follows(before, piece):
-                    last.append(piece)
-                    break
+            for begin in range(max(end - longest, start), end):
+                piece = text[begin:end]
+                if piece in known or begin == end - 1:
+                    before = last[begin - start]
+                    fits = followers.get(before, unseen).get(piece)
+                    if fits or (fits is None and self._learn(before, piece)):
+                        last.append(piece)
+                        break
             if len(last) > COMMIT_EVERY + self.longest and end % COMMIT_EVERY == 0:
                 open_ends = set(range(len(last) - self.longest, len(last)))
                 while len(open_ends) > 1:
@@ -145,14 +151,15 @@ class PieceCodec(dict):
             end -= len(last[end])
         return out[::-1]
 
-    def _numbers(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+    def _packed(self, piece: str) -> bytes:
+        """A piece's id as bytes; a character without a piece has those of its UTF-8 bytes."""
+        if piece in self.packed:
+            return self.packed[piece]
+        ids = [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
+        return np.array(ids, np.int32).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        found = chain.from_iterable(map(self._numbers, chain.from_iterable(self.search(word))))
-        packed = np.fromiter(found, np.int32).tobytes()
+        packed = b"".join(map(self._packed, chain.from_iterable(self.search(word))))
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
