@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -51,8 +52,21 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def _block_words(block: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start offsets and hashes of the words in one block that begins and ends between words."""
+class Words(NamedTuple):
+    """All words of some texts: text i has the entries from bounds[i] up to bounds[i + 1]."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    #: Offset of each word in ``buffer``, where text i begins at offsets[i].
+    starts: np.ndarray
+    #: For each asked length, the hash of so many leading bytes; 0 if the word is not longer.
+    stems: np.ndarray
+    buffer: np.ndarray
+    offsets: np.ndarray
+
+
+def _block_words(block: np.ndarray, separators: bytes, stems: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Start offsets and hashes (first row: whole words) in a block that begins and ends between words."""
     inside, codes = _byte_codes(separators)
     word = np.zeros(len(block) + 2, dtype=np.int8)
     word[1:-1] = inside[block]
@@ -61,30 +75,42 @@ def _block_words(block: np.ndarray, separators: bytes) -> tuple[np.ndarray, np.n
     up, down = _powers(1 << max(len(block) - 1, BLOCK_BYTES - 1).bit_length())
     sums = np.zeros(len(block) + 1, dtype=np.uint64)
     np.cumsum(codes[block] * up[: len(block)], out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = np.zeros((1 + len(stems), len(starts)), dtype=np.uint64)
+    hashes[0] = mix((sums[ends] - sums[starts]) * down[starts])
+    for row, length in enumerate(stems, 1):
+        longer = np.flatnonzero(ends - starts > length)
+        at = starts[longer]
+        hashes[row, longer] = mix((sums[at + length] - sums[at]) * down[at] + np.uint64(length))
+    return starts, hashes
 
 
-def hashed_words(texts: Sequence[str | None], separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word in order, bounds): text i has hashes[bounds[i]:bounds[i + 1]].
+def scan_words(texts: Sequence[str | None], separators: bytes, stems: Sequence[int] = ()) -> Words:
+    """Find and hash the words of all texts; null texts and texts without words have none.
 
-    Null texts and texts without words have none. Lone surrogates are replaced before hashing.
+    Lone surrogates are replaced before hashing.
     """
     raw = [(t or "").encode("utf-8", "replace") for t in texts]
     offsets = np.zeros(len(raw) + 1, dtype=np.int64)
     np.cumsum([len(r) + 1 for r in raw], out=offsets[1:])
     buffer = np.frombuffer(b"\n".join([*raw, b""]), dtype=np.uint8)
     inside, _ = _byte_codes(separators)
-    starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+    starts, hashes, at = [np.empty(0, np.int64)], [np.empty((1 + len(stems), 0), np.uint64)], 0
     while at < len(buffer):
         end = min(at + BLOCK_BYTES, len(buffer))
         while end < len(buffer) and inside[buffer[end - 1]]:
             gap = np.flatnonzero(~inside[buffer[end : end + 4096]])
             end = end + int(gap[0]) + 1 if len(gap) else min(end + 4096, len(buffer))
-        found, hashed = _block_words(buffer[at:end], separators)
+        found, hashed = _block_words(buffer[at:end], separators, stems)
         starts.append(found + at)
         hashes.append(hashed)
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
+    where, every = np.concatenate(starts), np.concatenate(hashes, axis=1)
+    return Words(every[0], np.searchsorted(where, offsets), where, every[1:], buffer, offsets)
+
+
+def hashed_words(texts: Sequence[str | None], separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all texts and their bounds."""
+    return scan_words(texts, separators)[:2]
 
 
 def shingle_sets(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
