@@ -109,25 +109,25 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return wanted.mapInArrow(hashed, "node long, shingles array<long>")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets share at least ``percent`` of their union."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, shared, union``: how many shingles the whole sets of each pair share, and hold."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - F.col("shared")
     return (
         pairs.join(left, "a").join(right, "b")
-        .select("a", "b", "left", "right", shared.alias("shared"))
-        .where(F.col("shared") * 100 >= union * percent)
-        .select("a", "b")
+        .select("a", "b", F.size(F.array_intersect("left", "right")).alias("shared"),
+                (F.size("left") + F.size("right")).alias("both"))
+        .select("a", "b", "shared", (F.col("both") - F.col("shared")).alias("union"))
     )
 
 
 def _candidates(members: DataFrame, centres: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(pairs to compare, bucket members without this round's centres).
+    """(pairs to compare, this round's centres by bucket).
 
     Centres come from the components with the fewest members in the bucket, so that a few
-    stragglers are compared with a large component rather than the other way round.
+    stragglers are compared with a large component rather than the other way round. Distance, one
+    less the similarity, obeys the triangle inequality: two members whose distances from the
+    bucket's first centre differ by more than the allowed distance cannot be similar.
     """
     share = members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("share"))
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("share", "node"))
@@ -135,17 +135,31 @@ def _candidates(members: DataFrame, centres: int, percent: int) -> tuple[DataFra
         members.join(share, ["bucket", "label"])
         .withColumn("rank", rank).where(F.col("rank") <= centres)
         .select("bucket", F.col("node").alias("centre"), F.col("label").alias("own"),
-                F.col("size").alias("extent"))
+                F.col("size").alias("extent"), F.col("least").alias("own_least"), F.col("most").alias("own_most"))
     )
     near_size = F.least("size", "extent") * 100 >= F.greatest("size", "extent") * percent
+    apart = F.greatest(F.col("least") - F.col("own_most"), F.col("own_least") - F.col("most"))
     pairs = (
         members.join(chosen, "bucket")
-        .where((F.col("label") != F.col("own")) & near_size)
+        .where((F.col("label") != F.col("own")) & near_size & (apart * 100 <= 100 - percent + 1e-6))
         .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
         .distinct()
     )
-    rest = members.join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-    return pairs, rest
+    return pairs, chosen.select("bucket", "centre", "extent")
+
+
+def _measured(members: DataFrame, centres: DataFrame, compared: DataFrame) -> DataFrame:
+    """Members with the least and most possible distance from their bucket's centre.
+
+    Pairs that were not compared differ too much in size, which gives the least distance.
+    """
+    placed = members.drop("least", "most").join(centres, "bucket").withColumn(
+        "a", F.least("node", "centre")).withColumn("b", F.greatest("node", "centre"))
+    known = 1 - F.col("shared") / F.col("union")
+    by_size = 1 - F.least("size", "extent") / F.greatest("size", "extent")
+    return placed.join(compared, ["a", "b"], "left").select(
+        "bucket", "node", "size", "label", F.coalesce(known, by_size).alias("least"),
+        F.coalesce(known, F.lit(1.0)).alias("most"))
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
@@ -174,17 +188,25 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
     members = staged(
-        buckets.join(crowded.select("bucket"), "bucket", "left_semi").withColumn("label", F.col("node")),
+        buckets.join(crowded.select("bucket"), "bucket", "left_semi").select(
+            "bucket", "node", "size", F.col("node").alias("label"), F.lit(0.0).alias("least"), F.lit(1.0).alias("most")),
         "shared-buckets")
     nodes = members.select("node").distinct()
     sets = staged(_whole_sets(docs, nodes, width), "shingle-sets")
-    links, labels, centres = None, None, 1
+    links, seen, labels, centres = None, None, None, 1
     while not members.isEmpty():
-        pairs, rest = _candidates(members, centres, percent)
-        found = staged(_similar(pairs, sets, percent), "similar-pairs")
-        links = found if links is None else links.unionByName(found)
+        pairs, chosen = _candidates(members, centres, percent)
+        chosen = staged(chosen, "bucket-centres")
+        pairs = pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti")
+        compared = staged(_compared(pairs, sets), "compared-pairs")
+        found = compared.where(F.col("shared") * 100 >= F.col("union") * percent).select("a", "b")
+        if links is None:
+            members, links, seen = _measured(members, chosen, compared), found, compared.select("a", "b")
+        else:
+            links, seen = links.unionByName(found), seen.unionByName(compared.select("a", "b"))
         labels = staged(connected_components(links, nodes, "a", "b"), "group-labels")
-        relabelled = rest.drop("label").join(labels, "node")
+        done = chosen.select("bucket", F.col("centre").alias("node"))
+        relabelled = members.join(done, ["bucket", "node"], "left_anti").drop("label").join(labels, "node")
         members = staged(_open_buckets(relabelled), "shared-buckets")
         centres *= 4
     same_text = firsts if labels is None else firsts.join(labels, "node", "left")
