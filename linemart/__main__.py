@@ -1,9 +1,11 @@
 """Run one job from the command line.
 
-    python -m linemart JOB ROOT [--show N] [--out PATH]
+    python -m linemart JOB ROOT [--show N] [--out PATH] [--lower TIME --upper TIME]
+                                [--out-dir FOLDER] [--mart-dir FOLDER]
 
 JOB is a function name in ``linemart.jobs`` (for example ``order_mart_daily_run``), ROOT the
-folder of raw inputs. The result is shown (``--show``) or written as Parquet (``--out``).
+folder of raw inputs. ``--lower``, ``--upper`` (such as "07-Sep-2026 00:00:00"), ``--out-dir`` and
+``--mart-dir`` are passed to jobs that take them. The result is shown (``--show``) or written as Parquet (``--out``).
 """
 
 from __future__ import annotations
@@ -30,9 +32,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding <table>.parquet inputs")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", help="write the result as Parquet to this path instead")
+    for option in ("--lower", "--upper", "--out-dir", "--mart-dir"):
+        parser.add_argument(option, help="passed to jobs that take it")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    given = {k: v for k in ("lower", "upper", "out_dir", "mart_dir") if (v := getattr(args, k)) is not None}
+    if unknown := set(given) - set(inspect.signature(job).parameters):
+        parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"linemart {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.root)
+    result = job(spark, args.root, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

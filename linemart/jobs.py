@@ -10,15 +10,17 @@ accepts them as keywords.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemart.config import DEFAULT_CONFIG
 from linemart.functions.columns import parse_bounds
 from linemart import streaming
-from linemart.plans import accounts, estimates, lines, mart, month_reports, propensity, services, stage_reports, stages
-from linemart.sources.sinks import overwrite_table, read_stage
+from linemart.plans import accounts, estimates, lines, mart, month_reports, propensity, sales_mart, services, stage_reports, stages
+from linemart.sources.sinks import overwrite_table, read_stage, table_exists
 from linemart.sources.tables import input_load_check, load_inputs
 
 DAY_LOWER = "07-Sep-2026 00:00:00"
@@ -80,8 +82,8 @@ def final_lines(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFI
 
 def order_mart_daily_run(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG, out_dir=None):
     """Parse the bounds, overwrite all six stage tables, log the status, return final lines."""
-    src = load_inputs(spark, root)
-    return mart.run_daily(spark, src, out_dir or fresh_dir(spark, "daily_run"), lower, upper, cfg)
+    return mart.run_daily(spark, lambda: load_inputs(spark, root), out_dir or fresh_dir(spark, "daily_run"),
+                          lower, upper, cfg)
 
 
 def empty_window_run(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
@@ -113,13 +115,19 @@ def order_mart_backfill_month(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None, da
 
 
 def final_lines_window_upsert(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
-    """Cumulative mart after merging each day's final lines by line id, in day order."""
+    """Merge each day's final lines, in day order, into the cumulative mart by line id.
+
+    A mart that ``out_dir`` already holds keeps the lines that no day of the month contains.
+    """
     src = load_inputs(spark, root)
     out = out_dir or fresh_dir(spark, "upsert")
     target = f"{out}/cumulative_final_lines"
 
     def merge(batches, _accounts):
-        overwrite_table(mart.latest_batch_wins(batches, "order_line_id", mart.RUN_COL), target)
+        merged = mart.latest_batch_wins(batches, "order_line_id", mart.RUN_COL)
+        if table_exists(spark, target):
+            merged = mart.upsert_by_key(read_stage(spark, target), merged, "order_line_id")
+        overwrite_table(merged, target)
 
     mart.build_days(spark, src, f"{out}/_work", month_days(), cfg, write_final=merge)
     return read_stage(spark, target)
@@ -179,70 +187,73 @@ def account_currency_mix(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
 # --- reports on window stages ------------------------------------------------------------------
 
 
-def _window(spark, root, lower, upper, cfg):
-    """The inputs and the six stage plans of one window, unwritten."""
+def _window(spark, root, lower, upper, cfg, last):
+    """The inputs and the stage tables of one window, written up to the stage ``last``.
+
+    Later stages read the written ones, so each input is scanned once per stage that needs it.
+    """
     src = load_inputs(spark, root)
     lo, hi = parse_bounds(spark, lower, upper, cfg.bound_format)
-    return src, stages.window_stages(src, lo, hi, cfg)
+    return src, mart.build_stages(spark, src, fresh_dir(spark, last), lo, hi, cfg, last=last)
 
 
 def line_priority_rank(spark, root, cfg=DEFAULT_CONFIG):
     """Priority rank of every base line (all dates) within order, product type and description."""
-    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
+    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg, "base_lines")
     return stage_reports.line_priority_rank(t["base_lines"])
 
 
 def line_sequence_rank(spark, root, cfg=DEFAULT_CONFIG):
     """Creation-time number of every base line (all dates) within order and action type."""
-    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
+    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg, "base_lines")
     return stage_reports.line_sequence_rank(t["base_lines"])
 
 
 def line_unit_asof_all(spark, root, cfg=DEFAULT_CONFIG):
     """Latest priceable unit within the tolerance for every base line, all dates."""
-    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
+    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg, "latest_unit")
     return t["latest_unit"]
 
 
 def product_key_corrections(spark, root, cfg=DEFAULT_CONFIG):
     """Lines (all dates) whose product key the latest-unit override changes, old and new key."""
-    src, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
+    src, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg, "latest_unit")
     return stage_reports.product_key_corrections(t["base_lines"], t["latest_unit"], src, cfg)
 
 
 def unit_time_tie_report(spark, root, cfg=DEFAULT_CONFIG):
     """Lines (all dates) whose newest candidate units tie on creation time."""
-    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg)
+    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg, "unit_candidates")
     return stage_reports.unit_time_tie_report(t["unit_candidates"])
 
 
 def order_account_conflicts(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
     """Orders of the window whose lines hold more than one account number."""
-    _, t = _window(spark, root, lower, upper, cfg)
+    _, t = _window(spark, root, lower, upper, cfg, "account_lines")
     return stage_reports.order_account_conflicts(t["account_lines"])
 
 
 def order_replacement_numbers(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
     """Replacement account numbers chosen for the window's conflicted orders."""
-    src, t = _window(spark, root, lower, upper, cfg)
+    src, t = _window(spark, root, lower, upper, cfg, "account_lines")
     return stages.replacement_numbers(t["account_lines"], t["enriched_lines"], src, cfg)
 
 
 def final_line_fanout(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
     """Lines present more than once in the window's final lines, with their copy count."""
-    _, t = _window(spark, root, lower, upper, cfg)
+    _, t = _window(spark, root, lower, upper, cfg, "final_lines")
     return stage_reports.final_line_fanout(t["final_lines"])
 
 
 def primary_line_per_order_product(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
     """The window's final lines ranked first in their order, product type and description."""
-    _, t = _window(spark, root, lower, upper, cfg)
+    _, t = _window(spark, root, lower, upper, cfg, "final_lines")
     return stage_reports.primary_line_per_order_product(t["final_lines"])
 
 
 def unresolved_account_lines(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
     """Final lines of the window that no billing account could be found for."""
-    _, t = _window(spark, root, lower, upper, cfg)
+    _, t = _window(spark, root, lower, upper, cfg, "final_lines")
     return stage_reports.unresolved_account_lines(t["final_lines"])
 
 
@@ -257,8 +268,16 @@ def two_hop_resolution_misses(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg
 
 
 def raw_input_load_check(spark, root):
-    """Row count, schema conformance and first-column key health of the twelve inputs."""
-    return input_load_check(spark, root)
+    """Row count, schema conformance and first-column key health of the twelve inputs.
+
+    Fails, naming the tables, when a schema does not conform; the report is logged first.
+    """
+    report = input_load_check(spark, root)
+    wrong = report.where(~F.col("schema_ok")).collect()
+    if wrong:
+        logging.getLogger(__name__).error("input load check: %s", wrong)
+        raise ValueError(f"inputs that do not match their declared schema: {', '.join(r.table_name for r in wrong)}")
+    return report
 
 
 def window_extract(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFAULT_CONFIG):
@@ -319,9 +338,15 @@ def order_line_redelivery_dedup(spark, root):
 
 
 def order_line_current_state_merge(spark, root, out_dir=None):
-    """Write the current-state table keyed by line id (latest ``lastupdate`` wins) and return it."""
+    """Merge the extract into the current-state table keyed by line id and return it.
+
+    The latest ``lastupdate`` wins; lines that only the stored table holds stay.
+    """
     path = f"{out_dir or fresh_dir(spark, 'current_state')}/order_line_current"
-    overwrite_table(lines.current_state_merge(load_inputs(spark, root, ["order_line"])), path)
+    extract = load_inputs(spark, root, ["order_line"])
+    if table_exists(spark, path):
+        extract["order_line"] = extract["order_line"].unionByName(read_stage(spark, path))
+    overwrite_table(lines.current_state_merge(extract), path)
     return read_stage(spark, path)
 
 
@@ -365,10 +390,10 @@ def unit_reference_anomalies(spark, root, cfg=DEFAULT_CONFIG):
     return lines.unit_reference_anomalies(load_inputs(spark, root, ["priceable_unit", "product_dim"]), cfg)
 
 
-def subscription_offset_histogram(spark, root, cfg=DEFAULT_CONFIG):
+def subscription_offset_histogram(spark, root):
     """Lines per whole-second offset between line and live subscription."""
     return lines.subscription_offset_histogram(
-        load_inputs(spark, root, ["order_line", "portfolio_product", "subscription"]), cfg
+        load_inputs(spark, root, ["order_line", "portfolio_product", "subscription"])
     )
 
 
@@ -473,9 +498,29 @@ def sampled_line_audit(spark, root, cfg=DEFAULT_CONFIG):
 
 
 def cancellation_propensity(spark, root, trained_before=dt.datetime(2026, 9, 21), cfg=DEFAULT_CONFIG):
-    """Learn cancellation from lines created before ``trained_before``; score every valid line."""
+    """Learn cancellation from the outcomes of lines created before ``trained_before``, score every
+    valid line and log how well the scores rank later lines with a known outcome."""
     src = load_inputs(spark, root, ["order_line", "portfolio_product", "product_dim"])
-    return propensity.cancellation_propensity(src, cfg, trained_before)
+    outcomes = spark.read.parquet(f"{root}/line_outcome.parquet")
+    path = f"{fresh_dir(spark, 'propensity')}/scores"
+    overwrite_table(propensity.cancellation_propensity(src, outcomes, cfg, trained_before), path)
+    scores = read_stage(spark, path)
+    quality = propensity.ranking_quality(scores, outcomes, trained_before)
+    logging.getLogger(__name__).info("cancellation propensity: held-out ranking quality %s", quality)
+    return scores
+
+
+def sales_mart_orders(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None, out_dir=None):
+    """Write the sales mart, one row per day and order of the month, and return it."""
+    path = f"{out_dir or fresh_dir(spark, 'sales_mart')}/sales_mart_orders"
+    overwrite_table(sales_mart.sales_mart_orders(_month_mart(spark, root, cfg, mart_dir)), path)
+    return read_stage(spark, path)
+
+
+def portfolio_overview(spark, root):
+    """Current account, live products, technologies and orders of every portfolio."""
+    return sales_mart.portfolio_overview(
+        load_inputs(spark, root, ["portfolio_product", "subscription", "billing_account", "order_line"]))
 
 
 # --- streaming ---------------------------------------------------------------------------------

@@ -14,7 +14,8 @@ completed days and rewrites any partially written one.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from linemart.config import DEFAULT_CONFIG, MartConfig
 from linemart.functions.columns import bound_literal, parse_bounds
 from linemart.plans import stages
 from linemart.schemas import FINAL_LINES_COLUMNS, STAGE_TABLES
-from linemart.sources.sinks import append_rows, overwrite_partitions, overwrite_table, read_stage, table_exists
+from linemart.sources.sinks import append_rows, copy_table, overwrite_partitions, overwrite_table, read_stage, remove_own, table_exists
 
 Inputs = Mapping[str, DataFrame]
 
@@ -40,8 +41,8 @@ def stage_paths(out_dir: str) -> dict[str, str]:
 
 def build_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper,
                  cfg: MartConfig, run_col: str | None = None,
-                 write_final=None) -> dict[str, DataFrame]:
-    """Build and overwrite the six stage tables for parsed bounds; return them read back.
+                 write_final=None, last: str = "final_lines") -> dict[str, DataFrame]:
+    """Build and overwrite the stage tables up to ``last`` for parsed bounds; return them read back.
 
     ``write_final(final_plan, accounts_table)``, when given, writes the final stage somewhere
     else (a partitioned mart) and returns what to expose as ``final_lines``.
@@ -58,41 +59,61 @@ def build_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper,
     # from them. Re-stating bounds every row already meets (the window on the raw creation
     # time; corrected times never exceed the upper bound) lets it prune the full-history scans
     # of bridges, units, subscriptions, services and accounts before they are shuffled.
+    wanted = STAGE_TABLES[: STAGE_TABLES.index(last) + 1]
     base = write("base_lines", stages.base_lines(src, lower, upper, cfg, run_col))
     base_in = base.where(F.col("ol_created").between(lower, upper))
-    cands = write("unit_candidates", stages.unit_candidates(base_in, src, cfg, run_col))
-    latest = write("latest_unit", stages.latest_unit(cands, run_col))
-    enriched = write("enriched_lines", stages.enriched_lines(base_in, latest, src, cfg, run_col))
-    enriched_in = enriched.where(F.col("olp_created_dt") <= upper)
-    accounts = write("account_lines", stages.account_lines(enriched_in, src, cfg, run_col))
-    accounts_in = accounts.where(F.col("olp_created_dt") <= upper)
-    final = stages.final_lines(accounts_in, enriched_in, src, cfg, run_col)
-    if write_final is None:
-        write("final_lines", final)
-    else:
-        out["final_lines"] = write_final(final, accounts)
+    if "unit_candidates" in wanted:
+        cands = write("unit_candidates", stages.unit_candidates(base_in, src, cfg, run_col))
+    if "latest_unit" in wanted:
+        latest = write("latest_unit", stages.latest_unit(cands, run_col))
+    if "enriched_lines" in wanted:
+        enriched = write("enriched_lines", stages.enriched_lines(base_in, latest, src, cfg, run_col))
+        enriched_in = enriched.where(F.col("olp_created_dt") <= upper)
+    if "account_lines" in wanted:
+        accounts = write("account_lines", stages.account_lines(enriched_in, src, cfg, run_col))
+    if "final_lines" in wanted:
+        accounts_in = accounts.where(F.col("olp_created_dt") <= upper)
+        final = stages.final_lines(accounts_in, enriched_in, src, cfg, run_col)
+        if write_final is None:
+            write("final_lines", final)
+        else:
+            out["final_lines"] = write_final(final, accounts)
     return out
 
 
 def _log_run(spark: SparkSession, out_dir: str, lower: str, upper: str, status: str,
              message: str, final_rows: int | None) -> None:
-    row = [(lower, upper, status, message[:2000], final_rows, dt.datetime.now())]
+    row = [(lower, upper, status, message, final_rows, dt.datetime.now())]
     append_rows(spark.createDataFrame(row, RUN_LOG_SCHEMA), f"{out_dir.rstrip('/')}/_run_log")
 
 
-def run_daily(spark: SparkSession, src: Inputs, out_dir: str, lower: str, upper: str,
+def _replace_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper, cfg: MartConfig) -> dict[str, DataFrame]:
+    """Build the six stage tables; tables of an earlier run change only after all six are built."""
+    paths = stage_paths(out_dir)
+    if not any(table_exists(spark, path) for path in paths.values()):
+        return build_stages(spark, src, out_dir, lower, upper, cfg)
+    work = f"{out_dir.rstrip('/')}/_next_{uuid.uuid4().hex}"
+    for name, table in build_stages(spark, src, work, lower, upper, cfg).items():
+        copy_table(table, paths[name])
+    remove_own(spark, work)
+    return {name: read_stage(spark, path) for name, path in paths.items()}
+
+
+def run_daily(spark: SparkSession, src: Inputs | Callable[[], Inputs], out_dir: str, lower: str, upper: str,
               cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build all six stage tables for one window and return the final lines.
 
     Each table fully replaces its previous content, so a rerun of the same window gives the
-    same tables and an empty window leaves six empty tables with their schemas. The outcome
+    same tables and an empty window leaves six empty tables with their schemas. A run that fails
+    leaves all six tables of the run before. ``src`` may be a function that loads the inputs, so
+    that a failure to load them is logged too. The outcome
     (success with the final row count, or failure with the error) is appended to
     ``<out_dir>/_run_log``; a failure is re-raised.
     """
     try:
         lo, hi = parse_bounds(spark, lower, upper, cfg.bound_format)
-        tables = build_stages(spark, src, out_dir, lo, hi, cfg)
-        final = tables["final_lines"]
+        loaded = src() if callable(src) else src
+        final = _replace_stages(spark, loaded, out_dir, lo, hi, cfg)["final_lines"]
         rows = final.count()
     except Exception as exc:
         _log_run(spark, out_dir, lower, upper, "failure", f"{type(exc).__name__}: {exc}", None)
@@ -147,7 +168,14 @@ def completed_days(spark: SparkSession, mart_dir: str) -> set[dt.date]:
     log = f"{mart_dir.rstrip('/')}/_completed_days"
     if not table_exists(spark, log):
         return set()
-    return {r[RUN_COL] for r in read_stage(spark, log).select(RUN_COL).distinct().collect()}
+    latest = read_stage(spark, log).groupBy(RUN_COL).agg(F.max_by("complete", "logged_at").alias("complete"))
+    return {r[RUN_COL] for r in latest.where("complete").collect()}
+
+
+def _log_days(spark: SparkSession, mart_dir: str, days: Sequence[dt.date], complete: bool) -> None:
+    rows = [(d, complete, dt.datetime.now()) for d in days]
+    append_rows(spark.createDataFrame(rows, f"{RUN_COL} date, complete boolean, logged_at timestamp"),
+                f"{mart_dir}/_completed_days")
 
 
 def write_days(spark: SparkSession, final: DataFrame, mart_dir: str,
@@ -190,8 +218,7 @@ def backfill(spark: SparkSession, src: Inputs, mart_dir: str, days: Sequence[dt.
         # those of the written account stage, since every account row yields a final row.
         build_days(spark, src, work, chunk, cfg,
                    write_final=lambda final, accounts, c=chunk: write_days(spark, final, mart_dir, c, accounts))
-        log = spark.createDataFrame([(d,) for d in chunk], f"{RUN_COL} date")
-        append_rows(log.withColumn("completed_at", F.current_timestamp()), f"{mart_dir}/_completed_days")
+        _log_days(spark, mart_dir, chunk, complete=True)
     return read_mart(spark, mart_dir, days)
 
 
@@ -223,13 +250,18 @@ def restated_days(order_line: DataFrame, since: dt.datetime, days: Sequence[dt.d
 
 def restate(spark: SparkSession, src: Inputs, mart_dir: str, days: Sequence[dt.date],
             cfg: MartConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rerun exactly ``days`` and replace their partitions, leaving all other days untouched."""
+    """Rerun exactly ``days`` and replace their partitions, leaving all other days untouched.
+
+    The days count as open until they are replaced, so a backfill redoes them after a stop.
+    """
     mart_dir = mart_dir.rstrip("/")
     days = sorted(set(days))
     if days:
         stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
+        _log_days(spark, mart_dir, days, complete=False)
         build_days(spark, src, f"{mart_dir}/_work/restate_{stamp}", days, cfg,
                    write_final=lambda final, accounts: write_days(spark, final, mart_dir, days, accounts))
+        _log_days(spark, mart_dir, days, complete=True)
     return read_mart(spark, mart_dir)
 
 
@@ -240,10 +272,10 @@ def restate(spark: SparkSession, src: Inputs, mart_dir: str, days: Sequence[dt.d
 def upsert_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Delete the current rows of every key the batch holds, then insert the batch.
 
-    Merging the same batch twice gives the same table.
+    Merging the same batch twice gives the same table. A null key is a key like any other.
     """
-    keys = batch.select(key).distinct()
-    return current.join(keys, key, "left_anti").unionByName(batch)
+    keys = batch.select(F.col(key).alias("_batch_key")).distinct()
+    return current.join(keys, F.col(key).eqNullSafe(F.col("_batch_key")), "left_anti").unionByName(batch)
 
 
 def latest_batch_wins(batches: DataFrame, key: str, batch_col: str) -> DataFrame:

@@ -10,72 +10,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemart.plans.mart_sql import MONTH_WINDOW, stage_chain
-
-_MONTH = stage_chain(*MONTH_WINDOW, by_day=True)
-
 
 def _daily_count(mart: DataFrame, col: str, keep_null: bool = True) -> DataFrame:
     df = mart if keep_null else mart.where(F.col(col).isNotNull())
     return df.groupBy("run_date", col).agg(F.count_distinct("order_line_id").alias("lines"))
 
 
-def _daily_sql(col: str, keep_null: bool = True) -> str:
-    where = "" if keep_null else f" WHERE {col} IS NOT NULL"
-    return (
-        f"{_MONTH}\nSELECT run_date, {col}, count(DISTINCT order_line_id) AS lines "
-        f"FROM final_lines{where} GROUP BY run_date, {col}"
-    )
-
-
 def daily_sales_by_product_type(mart: DataFrame) -> DataFrame:
     """Lines per day and catalogue product type (type text grouped as stored)."""
     return _daily_count(mart, "cat_prod_type_desc")
 
 
-DAILY_SALES_BY_PRODUCT_TYPE_SQL = _daily_sql("cat_prod_type_desc")
-
-
 def agent_daily_sales(mart: DataFrame) -> DataFrame:
     """Lines per day and selling agent."""
     return _daily_count(mart, "agent_id")
 
 
-AGENT_DAILY_SALES_SQL = _daily_sql("agent_id")
-
-
 def retailer_daily_sales(mart: DataFrame) -> DataFrame:
     """Retail lines per day and retailer."""
     return _daily_count(mart, "rpop_retailer_id", keep_null=False)
 
 
-RETAILER_DAILY_SALES_SQL = _daily_sql("rpop_retailer_id", keep_null=False)
-
-
 def technology_mix_by_day(mart: DataFrame) -> DataFrame:
     """Lines per day and subscription technology."""
     return _daily_count(mart, "technology_code")
 
 
-TECHNOLOGY_MIX_BY_DAY_SQL = _daily_sql("technology_code")
-
-
 def action_sale_type_daily(mart: DataFrame) -> DataFrame:
     """Lines per day and business action-sale type."""
     return _daily_count(mart, "bol_action_sale_type")
 
 
-ACTION_SALE_TYPE_DAILY_SQL = _daily_sql("bol_action_sale_type")
-
-
 def account_currency_mix(mart: DataFrame) -> DataFrame:
     """Lines per day and resolved account currency text; a line with two codes counts in both."""
     return _daily_count(mart, "account_currency_code")
 
 
-ACCOUNT_CURRENCY_MIX_SQL = _daily_sql("account_currency_code")
-
-
 def systemfix_rate_by_day(mart: DataFrame) -> DataFrame:
     """Per day: lines, lines whose creation time was backdated, and their share."""
     fixed = F.when(F.col("systemfix_flag") == 1, F.col("order_line_id"))
@@ -86,15 +56,6 @@ def systemfix_rate_by_day(mart: DataFrame) -> DataFrame:
     )
 
 
-SYSTEMFIX_RATE_BY_DAY_SQL = f"""{_MONTH}
-SELECT run_date, count(DISTINCT order_line_id) AS lines,
-       count(DISTINCT CASE WHEN systemfix_flag = 1 THEN order_line_id END) AS fixed_lines,
-       count(DISTINCT CASE WHEN systemfix_flag = 1 THEN order_line_id END)::DOUBLE
-         / count(DISTINCT order_line_id)::DOUBLE AS fix_rate
-  FROM final_lines GROUP BY run_date
-"""
-
-
 def subscription_add_reconciliation(mart: DataFrame) -> DataFrame:
     """Per day: lines, and lines that added a subscription."""
     added = F.when(F.col("bol_add_sub_flag") == 1, F.col("order_line_id"))
@@ -103,13 +64,6 @@ def subscription_add_reconciliation(mart: DataFrame) -> DataFrame:
     )
 
 
-SUBSCRIPTION_ADD_RECONCILIATION_SQL = f"""{_MONTH}
-SELECT run_date, count(DISTINCT order_line_id) AS lines,
-       count(DISTINCT CASE WHEN bol_add_sub_flag = 1 THEN order_line_id END) AS added_lines
-  FROM final_lines GROUP BY run_date
-"""
-
-
 def bundle_line_counts(mart: DataFrame) -> DataFrame:
     """Distinct lines per non-NULL bundle over the whole month."""
     return (
@@ -119,7 +73,3 @@ def bundle_line_counts(mart: DataFrame) -> DataFrame:
     )
 
 
-BUNDLE_LINE_COUNTS_SQL = f"""{_MONTH}
-SELECT bundle_id, count(DISTINCT order_line_id) AS lines
-  FROM final_lines WHERE bundle_id IS NOT NULL GROUP BY bundle_id
-"""

@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemart.config import MartConfig
@@ -28,7 +28,7 @@ CATEGORICAL = ["f_action", "f_saletype", "f_linetype", "f_speed", "f_agent", "f_
 
 
 def line_features(src: Inputs) -> DataFrame:
-    """One row per distinct line id with its feature columns and cancellation label."""
+    """One row per distinct line id with its feature columns."""
     pp = src["portfolio_product"].select(F.col("id").alias("_pp_id"), "catalogueproductid").dropDuplicates(["_pp_id"])
     products = src["product_dim"].select(
         F.col("fo_src_system_catalogue_id").alias("_cat"), F.upper("product_type").alias("_ptype")
@@ -51,30 +51,44 @@ def line_features(src: Inputs) -> DataFrame:
     )
 
 
-def cancellation_propensity(src: Inputs, cfg: MartConfig, trained_before: dt.datetime,
-                            num_features: int = 1 << 14, reg: float = 0.01) -> DataFrame:
-    """Fit on lines created before ``trained_before`` that have a status, then score every
-    distinct valid line with its probability of being cancelled.
+def cancellation_propensity(src: Inputs, outcomes: DataFrame, cfg: MartConfig, trained_before: dt.datetime,
+                            num_features: int = 1 << 14, reg: float = 0.001) -> DataFrame:
+    """Learn from known outcomes how likely a line is to be cancelled, and score every valid line.
 
-    Returns ``order_line_id, created, cancel_probability, cancelled`` (the label when known).
+    ``outcomes`` holds ``orderlineid`` and ``outcome`` (CANCELLED or KEPT in any case; anything else
+    is unknown). Only valid lines created before ``trained_before`` with a known outcome are learned
+    from, so later outcomes change no score. Returns ``order_line_id, created, cancel_probability``.
     """
-    feats = line_features(src)
-    label = F.when(F.col("status").isNull(), F.lit(None).cast("double")).otherwise(
-        (F.upper("status") == F.lit(cfg.cancelled_status)).cast("double")
-    )
-    feats = feats.withColumn("label", label)
+    known = outcomes.select(F.col("orderlineid").alias("_line"), F.upper("outcome").alias("_outcome")).where(
+        F.col("_outcome").isin("CANCELLED", "KEPT")).dropDuplicates(["_line"])
+    valid = line_features(src).where(line_rules(cfg))
     cutoff = F.lit(trained_before.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    train = feats.where((F.col("created") < cutoff) & F.col("label").isNotNull())
+    train = valid.where(F.col("created") < cutoff).join(known, F.col("id") == F.col("_line")).withColumn(
+        "label", (F.col("_outcome") == "CANCELLED").cast("double"))
     pipeline = Pipeline(stages=[
         FeatureHasher(inputCols=CATEGORICAL, outputCol="features", numFeatures=num_features,
                       categoricalCols=CATEGORICAL),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(feats.where(line_rules(cfg)))
+    scored = pipeline.fit(train).transform(valid)
     return scored.select(
-        F.col("id").alias("order_line_id"),
-        "created",
-        vector_to_array("probability")[1].alias("cancel_probability"),
-        F.col("label").cast("int").alias("cancelled"),
-    )
+        F.col("id").alias("order_line_id"), "created", vector_to_array("probability")[1].alias("cancel_probability"))
+
+
+def ranking_quality(scores: DataFrame, outcomes: DataFrame, created_from: dt.datetime) -> float | None:
+    """Share of pairs of a cancelled and a kept line in which the cancelled one scores higher.
+
+    Ties count half; only lines created from ``created_from`` on with a known outcome take part.
+    None without a line of either kind.
+    """
+    since = F.lit(created_from.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    cancelled = (F.upper("outcome") == "CANCELLED").cast("long")
+    held = scores.where(F.col("created") >= since).join(outcomes, F.col("order_line_id") == F.col("orderlineid")).where(
+        F.upper("outcome").isin("CANCELLED", "KEPT"))
+    # Lines are counted per distinct score, of which hashed codes give few.
+    by_score = held.groupBy("cancel_probability").agg(
+        F.sum(cancelled).alias("bad"), F.sum(1 - cancelled).alias("good"))
+    below = Window.orderBy("cancel_probability").rowsBetween(Window.unboundedPreceding, -1)
+    wins = F.col("bad") * (F.coalesce(F.sum("good").over(below), F.lit(0)) + F.col("good") / 2)
+    row = by_score.select("bad", "good", wins.alias("wins")).agg(F.sum("wins"), F.sum("bad"), F.sum("good")).first()
+    return row[0] / (row[1] * row[2]) if row[1] and row[2] else None

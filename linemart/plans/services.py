@@ -11,7 +11,6 @@ from linemart.config import MartConfig
 from linemart.operators.graph import climb_to_root, connected_components
 from linemart.plans import stages
 from linemart.plans.accounts import SERVICE_ACCOUNT_KEY_SQL, service_account_key
-from linemart.plans.mart_sql import stage_chain
 
 Inputs = Mapping[str, DataFrame]
 
@@ -124,13 +123,3 @@ def two_hop_resolution_misses(src: Inputs, lower: Column, upper: Column, cfg: Ma
     )
 
 
-TWO_HOP_RESOLUTION_MISSES_SQL = f"""
-{stage_chain("2026-09-07 00:00:00", "2026-09-07 23:59:59.999999")},
-roots AS ({SERVICE_ROOT_FULL_DEPTH_SQL.replace("WITH RECURSIVE", "SELECT * FROM (WITH RECURSIVE")})),
-keys AS ({SERVICE_ACCOUNT_KEY_SQL})
-SELECT b.order_line_id, b.service_instance_id,
-       coalesce(k.account_key, b.service_instance_id) AS key2, r.root_id, r.depth
-  FROM base_lines b
-  JOIN roots r ON r.service_instance_id = b.service_instance_id AND r.depth > 2
-  LEFT JOIN keys k ON k.service_instance_id = b.service_instance_id
-"""

@@ -15,34 +15,21 @@ from pyspark.sql import functions as F
 
 from linemart.config import MartConfig
 from linemart.plans import stages
-from linemart.plans.mart_sql import ALL_LINES_WINDOW, stage_chain
 from linemart.schemas import STAGE_TABLES
 
 Inputs = Mapping[str, DataFrame]
 
-_CHAIN = stage_chain("2026-09-07 00:00:00", "2026-09-07 23:59:59.999999")
-_ALL = stage_chain(*ALL_LINES_WINDOW)
-
 
 def line_priority_rank(base: DataFrame) -> DataFrame:
     """Each base row's rank within its order, product type and description by priority."""
     return base.select("order_line_id", "product_sk", "rownum")
 
 
-LINE_PRIORITY_RANK_SQL = f"{_ALL}\nSELECT order_line_id, product_sk, rownum FROM base_lines"
-
-
 def line_sequence_rank(base: DataFrame) -> DataFrame:
     """Each base row's number within its order and action type by raw creation time."""
     return base.select("order_line_id", "product_sk", "rownum2")
 
 
-LINE_SEQUENCE_RANK_SQL = f"{_ALL}\nSELECT order_line_id, product_sk, rownum2 FROM base_lines"
-
-
-LINE_UNIT_ASOF_ALL_SQL = f"{_ALL}\nSELECT order_line_id, cat_prod_id FROM latest_unit"
-
-
 def product_key_corrections(base: DataFrame, latest: DataFrame, src: Inputs,
                             cfg: MartConfig) -> DataFrame:
     """Enriched rows whose product key the latest-unit override changed, old and new key."""
@@ -53,13 +40,6 @@ def product_key_corrections(base: DataFrame, latest: DataFrame, src: Inputs,
     )
 
 
-PRODUCT_KEY_CORRECTIONS_SQL = f"""{_ALL}
-SELECT order_line_id, base_product_sk AS old_product_sk, product_sk AS new_product_sk
-  FROM enriched_lines
- WHERE product_sk IS DISTINCT FROM base_product_sk
-"""
-
-
 def unit_time_tie_report(candidates: DataFrame) -> DataFrame:
     """Lines whose newest candidate units share their creation time, so the id decides."""
     per_time = candidates.groupBy("order_line_id", "created").agg(
@@ -71,25 +51,11 @@ def unit_time_tie_report(candidates: DataFrame) -> DataFrame:
     )
 
 
-UNIT_TIME_TIE_REPORT_SQL = f"""{_ALL}
-, top AS (SELECT order_line_id, max(created) AS m FROM unit_candidates GROUP BY order_line_id)
-SELECT c.order_line_id, count(DISTINCT c.id) AS tied_units
-  FROM unit_candidates c JOIN top ON c.order_line_id = top.order_line_id AND c.created = top.m
- GROUP BY c.order_line_id HAVING count(DISTINCT c.id) > 1
-"""
-
-
 def order_account_conflicts(accounts: DataFrame) -> DataFrame:
     """Orders whose lines hold more than one distinct non-NULL account number."""
     return stages.conflicted_orders(accounts)
 
 
-ORDER_ACCOUNT_CONFLICTS_SQL = f"{_CHAIN}\nSELECT order_id, numbers FROM account_conflicts"
-
-
-ORDER_REPLACEMENT_NUMBERS_SQL = f"{_CHAIN}\nSELECT order_id, account_number FROM replacement_pairs"
-
-
 def final_line_fanout(final: DataFrame) -> DataFrame:
     """Order lines present more than once in the final lines, with their copy count."""
     return (
@@ -97,11 +63,6 @@ def final_line_fanout(final: DataFrame) -> DataFrame:
     )
 
 
-FINAL_LINE_FANOUT_SQL = f"""{_CHAIN}
-SELECT order_line_id, count(*) AS copies FROM final_lines GROUP BY order_line_id HAVING count(*) > 1
-"""
-
-
 def stage_row_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row count of each of the six stage tables of one run (one job for all six)."""
     counts = [
@@ -113,24 +74,11 @@ def stage_row_reconciliation(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-STAGE_ROW_RECONCILIATION_SQL = f"""{_CHAIN}
-SELECT 'base_lines' AS stage, count(*) AS row_count FROM base_lines
-UNION ALL SELECT 'unit_candidates', count(*) FROM unit_candidates
-UNION ALL SELECT 'latest_unit', count(*) FROM latest_unit
-UNION ALL SELECT 'enriched_lines', count(*) FROM enriched_lines
-UNION ALL SELECT 'account_lines', count(*) FROM account_lines
-UNION ALL SELECT 'final_lines', count(*) FROM final_lines
-"""
-
-
 def primary_line_per_order_product(final: DataFrame) -> DataFrame:
     """Final lines ranked first within their order, product type and description."""
     return final.where(F.col("rownum") == 1)
 
 
-PRIMARY_LINE_PER_ORDER_PRODUCT_SQL = f"{_CHAIN}\nSELECT * EXCLUDE (run_date) FROM final_lines WHERE rownum = 1"
-
-
 def unresolved_account_lines(final: DataFrame) -> DataFrame:
     """Final lines with no billing account at all: neither the service's account nor a live
     account of the portfolio was found, so the line cannot be billed to anyone."""
@@ -139,7 +87,3 @@ def unresolved_account_lines(final: DataFrame) -> DataFrame:
     )
 
 
-UNRESOLVED_ACCOUNT_LINES_SQL = f"""{_CHAIN}
-SELECT order_id, order_line_id, portfolio_id, agent_id, olp_created_dt
-  FROM final_lines WHERE billing_account_id IS NULL
-"""

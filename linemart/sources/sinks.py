@@ -1,22 +1,46 @@
 """Writing stage tables: whole-table overwrite, per-partition replacement and small logs.
 
-Every write goes through Spark's commit protocol, so a lost executor only reruns its task and a
-failed job leaves the previous table in place.
+Every write goes through Spark's commit protocol, so a lost executor only reruns its task. A table
+that exists is replaced only once its new rows are completely written beside it, so a plan that
+fails leaves the previous rows readable.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole destination with ``df`` (an empty ``df`` leaves an empty table)."""
+    """Replace the whole destination with ``df`` (an empty ``df`` leaves an empty table).
+
+    ``df`` may read the destination itself.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        new = f"{path.rstrip('/')}__new_{uuid.uuid4().hex}"
+        df.write.parquet(new)
+        copy_table(spark.read.schema(df.schema).parquet(new), path, partition_by)
+        remove_own(spark, new)
+    else:
+        copy_table(df, path, partition_by)
+
+
+def copy_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Overwrite the destination with rows that are already computed and stored elsewhere."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions that ``df`` holds rows for, keeping all others."""
     (
