@@ -157,7 +157,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJEC
 
     @F.pandas_udf("double")
     def toxicity(text: pd.Series) -> pd.Series:
-        parts = pa.RecordBatch.from_arrays([pa.Array.from_pandas(text, pa.string())], names=["text"])
+        parts = pa.RecordBatch.from_arrays([pa.array(text.tolist(), pa.string())], names=["text"])
         scores = [score_sentences(p["text"].to_pylist(), sent.value)[0] for p in text_slices([parts])]
         return pd.Series(np.concatenate(scores) if scores else np.empty(0))
 
