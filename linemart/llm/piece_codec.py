@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from linemart.llm.store import text_slices
 
 #: Words and piece pairs remembered by a worker; beyond this it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 REMEMBERED_LENGTH = 40
+#: The paths to the first characters of a word are remembered too, as many words begin alike.
+HEAD = 7
 COMMIT_EVERY = 256
 _SPACE = "▁"
 
@@ -68,6 +70,7 @@ class PieceCodec(dict):
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.followers: dict[str, dict[str, bool]] = {}
         self.known_pairs = 0
+        self.heads: dict[str, tuple[str, ...]] = {}
 
     def _split(self, piece: str) -> tuple[str, str] | None:
         """The two halves that merging joins last to make ``piece``; None if it makes other pieces."""
@@ -120,10 +123,11 @@ class PieceCodec(dict):
 
     def search(self, text: str) -> Iterator[list[str]]:
         """The pieces of ``text``, in runs that are final as soon as they are handed out."""
-        start, last = 0, [""]  # last[k] ends at start + k; the first entry is the committed boundary
+        # last[k] ends at start + k; the first entry is the committed boundary.
+        start, last = 0, [*self.heads.get(text[:HEAD], [""])]
         known, followers, longest, unseen = self.ids, self.followers, self.longest, {}
-        for end in range(1, len(text) + 1):
-            for begin in range(max(end - longest, start), end):
+        for end in range(len(last), len(text) + 1):
+            for begin in range(end - 1, max(end - longest, start) - 1, -1):
                 piece = text[begin:end]
                 if piece in known or begin == end - 1:
                     before = last[begin - start]
@@ -131,6 +135,8 @@ class PieceCodec(dict):
                     if fits or (fits is None and self._learn(before, piece)):
                         last.append(piece)
                         break
+            if end == HEAD and len(self.heads) < REMEMBERED // 4:
+                self.heads[text[:HEAD]] = tuple(last)
             if len(last) > COMMIT_EVERY + self.longest and end % COMMIT_EVERY == 0:
                 open_ends = set(range(len(last) - self.longest, len(last)))
                 while len(open_ends) > 1:
