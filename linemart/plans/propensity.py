@@ -24,14 +24,14 @@ from linemart.operators.filters import line_rules
 
 Inputs = Mapping[str, DataFrame]
 
-CATEGORICAL = ["f_action", "f_saletype", "f_linetype", "f_speed", "f_agent", "f_product_type", "f_hour", "f_weekday"]
+CATEGORICAL = ["f_action", "f_saletype", "f_linetype", "f_speed", "f_product_type"]
 
 
 def line_features(src: Inputs) -> DataFrame:
     """One row per distinct line id with its feature columns."""
     pp = src["portfolio_product"].select(F.col("id").alias("_pp_id"), "catalogueproductid").dropDuplicates(["_pp_id"])
     products = src["product_dim"].select(
-        F.col("fo_src_system_catalogue_id").alias("_cat"), F.upper("product_type").alias("_ptype")
+        F.col("fo_src_system_catalogue_id").alias("_cat"), F.trim(F.upper("product_type")).alias("_ptype")
     ).dropDuplicates(["_cat"])
     lines = src["order_line"].dropDuplicates(["id"])
     df = lines.join(pp, F.col("portfolioproductid") == F.col("_pp_id"), "left").join(
@@ -40,14 +40,11 @@ def line_features(src: Inputs) -> DataFrame:
     unknown = F.lit("?")
     return df.select(
         "*",
-        F.coalesce(F.upper("action"), unknown).alias("f_action"),
-        F.coalesce(F.upper("saletype"), unknown).alias("f_saletype"),
-        F.coalesce(F.upper("orderlinetype"), unknown).alias("f_linetype"),
-        F.coalesce(F.upper("salespeed"), unknown).alias("f_speed"),
-        F.coalesce(F.col("createdby"), unknown).alias("f_agent"),
+        F.coalesce(F.trim(F.upper("action")), unknown).alias("f_action"),
+        F.coalesce(F.trim(F.upper("saletype")), unknown).alias("f_saletype"),
+        F.coalesce(F.trim(F.upper("orderlinetype")), unknown).alias("f_linetype"),
+        F.coalesce(F.trim(F.upper("salespeed")), unknown).alias("f_speed"),
         F.coalesce(F.col("_ptype"), unknown).alias("f_product_type"),
-        F.hour("created").cast("string").alias("f_hour"),
-        F.dayofweek("created").cast("string").alias("f_weekday"),
     )
 
 
