@@ -208,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         done = chosen.select("bucket", F.col("centre").alias("node"))
         relabelled = members.join(done, ["bucket", "node"], "left_anti").drop("label").join(labels, "node")
         members = staged(_open_buckets(relabelled), "shared-buckets")
-        centres *= 4
+        centres *= 16
     same_text = firsts if labels is None else firsts.join(labels, "node", "left")
     group = F.col("node") if labels is None else F.coalesce("label", "node")
     groups = same_text.select(*digest, group.alias("group"))
