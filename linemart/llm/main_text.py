@@ -169,7 +169,8 @@ def extract_main_text(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> Data
     parsed = staged(_parsed(pages), "page-branches")
     undeclared = parsed.select("host", F.filter("runs", lambda r: r["role"] == 0).alias("runs"))
     low = branch_importance(undeclared).where(F.col("importance") < least)
-    removed = low.groupBy("host").agg(F.collect_set("branch").alias("removed"))
+    # Written, its size is known, so that Spark spares the texts a shuffle while it is small.
+    removed = staged(low.groupBy("host").agg(F.collect_set("branch").alias("removed")), "removed-branches")
     important = F.filter("runs", lambda r: (r["role"] == 1) | (
         (r["role"] == 0) & ~F.coalesce(F.array_contains("removed", r["branch"]), F.lit(False))))
     text = F.array_join(F.transform(important, lambda r: r["text"]), "\n")
