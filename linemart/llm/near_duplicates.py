@@ -9,6 +9,10 @@ Buckets yield star-shaped candidate edges: one centre is compared with the membe
 yet in its component, then leaves the bucket. Once a bucket holds a single component nothing is
 left to compare, so a group of thousands of copies costs about one comparison for each copy
 rather than one for each pair, and still no link between components is missed.
+
+A crowded bucket that its first centre leaves open holds documents that are alike, yet not alike
+enough. They are dealt anew by how they differ from that centre: two of them can only be similar if
+they share some of these differences, and rarely do.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from linemart.operators.graph import connected_components
 #: 32 bands of 5 bins: two documents of similarity 0.8 share none with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 PROBES = 256
+#: Buckets with more members than this are dealt anew after their first centre.
+CROWD = 16
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -168,6 +174,43 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return members.join(several.select("bucket"), "bucket", "left_semi")
 
 
+def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Deal the members of crowded buckets anew, by their differences from the bucket's centre.
+
+    A member's differences are the shingles that only it or only the centre C has. Let x lack r(x) of
+    C's shingles and add a(x). Then x and y are similar only if they share at least
+    ``(100 r(x) + 100 r(y) + percent (a(x) + a(y)) - (100 - percent) |C|) / (100 + percent)``
+    differences, and this is positive unless both are similar to C and so in one component already.
+    With all differences in one order, rarest first, such a pair shares one among the first
+    ``differences - least shared + 1`` of each. A member joins one bucket for each of those.
+    """
+    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
+    placed = members.join(crowded.join(centres, "bucket").select("bucket", "centre", "extent"), "bucket").drop(
+        "bucket").dropDuplicates(["centre", "node"])
+    of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("left"))
+    differing = placed.join(of_centre, "centre").join(sets, "node").select(
+        "centre", "node", "size", "label", "least", "most", "extent",
+        F.array_except("left", "shingles").alias("lacks"), F.array_except("shingles", "left").alias("adds"))
+    own = 100 * F.size("lacks") + percent * F.size("adds")
+    spare = (100 - percent) * F.col("extent")
+    shared = F.greatest(F.ceil(F.when(own > spare, own - spare).otherwise(own + 1) / (100 + percent)), F.lit(1))
+    differences = staged(
+        differing.withColumn("first", F.size("lacks") + F.size("adds") - shared + 1).where("first > 0").select(
+            "centre", "node", "size", "label", "least", "most", "first", F.concat("lacks", "adds").alias("differences")),
+        "centre-differences")
+    single = differences.select("centre", "node", F.explode("differences").alias("difference"))
+    common = single.groupBy("centre", "difference").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    # Differences of one member alone come first in the order and need no bucket.
+    ordered = single.join(common, ["centre", "difference"]).groupBy("centre", "node").agg(
+        F.array_sort(F.collect_list(F.struct("uses", "difference"))).alias("common"))
+    places = F.col("first") - F.size("differences") + F.size("common")
+    dealt = differences.join(ordered, ["centre", "node"]).where(places > 0).select(
+        "centre", "node", "size", "label", "least", "most", F.explode(F.slice("common", F.lit(1), places)).alias("d"))
+    columns = ["node", "size", "label", "least", "most"]
+    return members.join(crowded.select("bucket"), "bucket", "left_anti").select("bucket", *columns).unionByName(
+        dealt.select(F.xxhash64("centre", "d.difference").alias("bucket"), *columns))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar, transitively.
 
@@ -200,7 +243,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         pairs = pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti")
         compared = staged(_compared(pairs, sets), "compared-pairs")
         found = compared.where(F.col("shared") * 100 >= F.col("union") * percent).select("a", "b")
-        if links is None:
+        opening = links is None
+        if opening:
             members, links, seen = _measured(members, chosen, compared), found, compared.select("a", "b")
         else:
             links, seen = links.unionByName(found), seen.unionByName(compared.select("a", "b"))
@@ -208,6 +252,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         done = chosen.select("bucket", F.col("centre").alias("node"))
         relabelled = members.join(done, ["bucket", "node"], "left_anti").drop("label").join(labels, "node")
         members = staged(_open_buckets(relabelled), "shared-buckets")
+        if opening:
+            members = staged(_open_buckets(_split_by_difference(members, chosen, sets, percent)), "split-buckets")
         centres *= 16
     same_text = firsts if labels is None else firsts.join(labels, "node", "left")
     group = F.col("node") if labels is None else F.coalesce("label", "node")
