@@ -32,8 +32,11 @@ from linemart.operators.graph import connected_components
 #: 32 bands of 5 bins: two documents of similarity 0.8 share none with a chance of 3 in a million.
 BANDS, ROWS = 32, 5
 PROBES = 256
+#: Longs of the parity sketch that rules out most dissimilar pairs before their sets are compared.
+SKETCH = 8
 #: Buckets with more members than this are dealt anew after their first centre.
 CROWD = 16
+_SKETCH_FIELDS = [f"s{k}" for k in range(SKETCH)]
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -79,8 +82,26 @@ def band_keys(least: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys
 
 
+def parity_sketches(sets: np.ndarray, ends: np.ndarray, longs: int = SKETCH) -> np.ndarray:
+    """(texts, longs) bits, each telling whether an odd number of the text's hashes falls on it.
+
+    A hash that two sets share changes the same bit in both, so their sketches differ in no more bits
+    than the sets differ in hashes.
+    """
+    bits = longs * 64
+    at = np.repeat(np.arange(len(ends) - 1), np.diff(ends)) * bits + (sets % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(at, minlength=(len(ends) - 1) * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(-1, longs)
+
+
+def _sketches_allow(percent: int) -> F.Column:
+    """Whether ``sketch`` and ``own_sketch`` differ by no more than similar sets of these sizes do."""
+    apart = sum((F.bit_count(F.col(f"sketch.{s}").bitwiseXOR(F.col(f"own_sketch.{s}"))) for s in _SKETCH_FIELDS), F.lit(0))
+    return apart * (100 + percent) <= (F.col("size") + F.col("extent")) * (100 - percent)
+
+
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, and its bucket keys."""
+    """Per document: set size, a 128-bit digest of the set, its sketch, and its bucket keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -89,15 +110,18 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
             totals = np.zeros((2, len(sets) + 1), dtype=np.uint64)
             np.cumsum([mix(sets), mix(sets ^ _STEP)], axis=1, out=totals[:, 1:])
             digest = (totals[:, ends[1:]] - totals[:, ends[:-1]]).view(np.int64)
+            sketch = parity_sketches(sets, ends)
             offsets = np.arange(len(keys) + 1, dtype=np.int32) * BANDS
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.diff(ends)), pa.array(digest[0]), pa.array(digest[1]),
+                 pa.StructArray.from_arrays([pa.array(sketch[:, k]) for k in range(SKETCH)], _SKETCH_FIELDS),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "buckets"],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", "sketch", "buckets"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        profile, "doc_id long, n_shingles long, digest_a long, digest_b long, buckets array<long>")
+        profile, "doc_id long, n_shingles long, digest_a long, digest_b long, "
+        f"sketch struct<{', '.join(f'{s}: long' for s in _SKETCH_FIELDS)}>, buckets array<long>")
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -141,13 +165,14 @@ def _candidates(members: DataFrame, centres: int, percent: int) -> tuple[DataFra
         members.join(share, ["bucket", "label"])
         .withColumn("rank", rank).where(F.col("rank") <= centres)
         .select("bucket", F.col("node").alias("centre"), F.col("label").alias("own"),
-                F.col("size").alias("extent"), F.col("least").alias("own_least"), F.col("most").alias("own_most"))
+                F.col("size").alias("extent"), F.col("sketch").alias("own_sketch"), F.col("least").alias("own_least"), F.col("most").alias("own_most"))
     )
     near_size = F.least("size", "extent") * 100 >= F.greatest("size", "extent") * percent
     apart = F.greatest(F.col("least") - F.col("own_most"), F.col("own_least") - F.col("most"))
     pairs = (
         members.join(chosen, "bucket")
-        .where((F.col("label") != F.col("own")) & near_size & (apart * 100 <= 100 - percent + 1e-6))
+        .where((F.col("label") != F.col("own")) & near_size & (apart * 100 <= 100 - percent + 1e-6)
+               & _sketches_allow(percent))
         .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
         .distinct()
     )
@@ -164,7 +189,7 @@ def _measured(members: DataFrame, centres: DataFrame, compared: DataFrame) -> Da
     known = 1 - F.col("shared") / F.col("union")
     by_size = 1 - F.least("size", "extent") / F.greatest("size", "extent")
     return placed.join(compared, ["a", "b"], "left").select(
-        "bucket", "node", "size", "label", F.coalesce(known, by_size).alias("least"),
+        "bucket", "node", "size", "sketch", "label", F.coalesce(known, by_size).alias("least"),
         F.coalesce(known, F.lit(1.0)).alias("most"))
 
 
@@ -189,14 +214,14 @@ def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame
         "bucket").dropDuplicates(["centre", "node"])
     of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("left"))
     differing = placed.join(of_centre, "centre").join(sets, "node").select(
-        "centre", "node", "size", "label", "least", "most", "extent",
+        "centre", "node", "size", "sketch", "label", "least", "most", "extent",
         F.array_except("left", "shingles").alias("lacks"), F.array_except("shingles", "left").alias("adds"))
     own = 100 * F.size("lacks") + percent * F.size("adds")
     spare = (100 - percent) * F.col("extent")
     shared = F.greatest(F.ceil(F.when(own > spare, own - spare).otherwise(own + 1) / (100 + percent)), F.lit(1))
     differences = staged(
         differing.withColumn("first", F.size("lacks") + F.size("adds") - shared + 1).where("first > 0").select(
-            "centre", "node", "size", "label", "least", "most", "first", F.concat("lacks", "adds").alias("differences")),
+            "centre", "node", "size", "sketch", "label", "least", "most", "first", F.concat("lacks", "adds").alias("differences")),
         "centre-differences")
     single = differences.select("centre", "node", F.explode("differences").alias("difference"))
     common = single.groupBy("centre", "difference").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
@@ -205,8 +230,8 @@ def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame
         F.array_sort(F.collect_list(F.struct("uses", "difference"))).alias("common"))
     places = F.col("first") - F.size("differences") + F.size("common")
     dealt = differences.join(ordered, ["centre", "node"]).where(places > 0).select(
-        "centre", "node", "size", "label", "least", "most", F.explode(F.slice("common", F.lit(1), places)).alias("d"))
-    columns = ["node", "size", "label", "least", "most"]
+        "centre", "node", "size", "sketch", "label", "least", "most", F.explode(F.slice("common", F.lit(1), places)).alias("d"))
+    columns = ["node", "size", "sketch", "label", "least", "most"]
     return members.join(crowded.select("bucket"), "bucket", "left_anti").select("bucket", *columns).unionByName(
         dealt.select(F.xxhash64("centre", "d.difference").alias("bucket"), *columns))
 
@@ -228,11 +253,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     firsts = filled.groupBy(*digest).agg(F.min("doc_id").alias("node"))
     labelled = filled.join(firsts, digest)
     buckets = labelled.where(F.col("doc_id") == F.col("node")).select(
-        "node", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
+        "node", F.col("n_shingles").alias("size"), "sketch", F.explode("buckets").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
     members = staged(
         buckets.join(crowded.select("bucket"), "bucket", "left_semi").select(
-            "bucket", "node", "size", F.col("node").alias("label"), F.lit(0.0).alias("least"), F.lit(1.0).alias("most")),
+            "bucket", "node", "size", "sketch", F.col("node").alias("label"), F.lit(0.0).alias("least"), F.lit(1.0).alias("most")),
         "shared-buckets")
     nodes = members.select("node").distinct()
     sets = staged(_whole_sets(docs, nodes, width), "shingle-sets")
