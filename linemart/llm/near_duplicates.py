@@ -34,8 +34,9 @@ BANDS, ROWS = 32, 5
 PROBES = 256
 #: Longs of the parity sketch that rules out most dissimilar pairs before their sets are compared.
 SKETCH = 8
-#: Buckets with more members than this are dealt anew after their first centre.
-CROWD = 16
+#: Buckets with more members than this are dealt anew after their first centre; in smaller ones a
+#: look at the sketches of all pairs costs less.
+CROWD = 1000
 _SKETCH_FIELDS = [f"s{k}" for k in range(SKETCH)]
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -96,7 +97,8 @@ def parity_sketches(sets: np.ndarray, ends: np.ndarray, longs: int = SKETCH) ->
 
 def _sketches_allow(percent: int) -> F.Column:
     """Whether ``sketch`` and ``own_sketch`` differ by no more than similar sets of these sizes do."""
-    apart = sum((F.bit_count(F.col(f"sketch.{s}").bitwiseXOR(F.col(f"own_sketch.{s}"))) for s in _SKETCH_FIELDS), F.lit(0))
+    differing = (F.bit_count(F.col(f"sketch.{s}").bitwiseXOR(F.col(f"own_sketch.{s}"))) for s in _SKETCH_FIELDS)
+    apart = sum(differing, F.lit(0))
     return apart * (100 + percent) <= (F.col("size") + F.col("extent")) * (100 - percent)
 
 
@@ -165,7 +167,8 @@ def _candidates(members: DataFrame, centres: int, percent: int) -> tuple[DataFra
         members.join(share, ["bucket", "label"])
         .withColumn("rank", rank).where(F.col("rank") <= centres)
         .select("bucket", F.col("node").alias("centre"), F.col("label").alias("own"),
-                F.col("size").alias("extent"), F.col("sketch").alias("own_sketch"), F.col("least").alias("own_least"), F.col("most").alias("own_most"))
+                F.col("size").alias("extent"), F.col("sketch").alias("own_sketch"),
+                F.col("least").alias("own_least"), F.col("most").alias("own_most"))
     )
     near_size = F.least("size", "extent") * 100 >= F.greatest("size", "extent") * percent
     apart = F.greatest(F.col("least") - F.col("own_most"), F.col("own_least") - F.col("most"))
@@ -199,7 +202,8 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return members.join(several.select("bucket"), "bucket", "left_semi")
 
 
-def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame, percent: int,
+                         crowd: int) -> DataFrame:
     """Deal the members of crowded buckets anew, by their differences from the bucket's centre.
 
     A member's differences are the shingles that only it or only the centre C has. Let x lack r(x) of
@@ -209,7 +213,7 @@ def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame
     With all differences in one order, rarest first, such a pair shares one among the first
     ``differences - least shared + 1`` of each. A member joins one bucket for each of those.
     """
-    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
+    crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd)
     placed = members.join(crowded.join(centres, "bucket").select("bucket", "centre", "extent"), "bucket").drop(
         "bucket").dropDuplicates(["centre", "node"])
     of_centre = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("left"))
@@ -221,7 +225,8 @@ def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame
     shared = F.greatest(F.ceil(F.when(own > spare, own - spare).otherwise(own + 1) / (100 + percent)), F.lit(1))
     differences = staged(
         differing.withColumn("first", F.size("lacks") + F.size("adds") - shared + 1).where("first > 0").select(
-            "centre", "node", "size", "sketch", "label", "least", "most", "first", F.concat("lacks", "adds").alias("differences")),
+            "centre", "node", "size", "sketch", "label", "least", "most", "first",
+            F.concat("lacks", "adds").alias("differences")),
         "centre-differences")
     single = differences.select("centre", "node", F.explode("differences").alias("difference"))
     common = single.groupBy("centre", "difference").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
@@ -230,13 +235,15 @@ def _split_by_difference(members: DataFrame, centres: DataFrame, sets: DataFrame
         F.array_sort(F.collect_list(F.struct("uses", "difference"))).alias("common"))
     places = F.col("first") - F.size("differences") + F.size("common")
     dealt = differences.join(ordered, ["centre", "node"]).where(places > 0).select(
-        "centre", "node", "size", "sketch", "label", "least", "most", F.explode(F.slice("common", F.lit(1), places)).alias("d"))
+        "centre", "node", "size", "sketch", "label", "least", "most",
+        F.explode(F.slice("common", F.lit(1), places)).alias("d"))
     columns = ["node", "size", "sketch", "label", "least", "most"]
     return members.join(crowded.select("bucket"), "bucket", "left_anti").select("bucket", *columns).unionByName(
         dealt.select(F.xxhash64("centre", "d.difference").alias("bucket"), *columns))
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
+                          crowd: int = CROWD) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles are similar, transitively.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Words are separated by
@@ -245,7 +252,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     A text of fewer words has one shingle; null, empty and blank texts have none and form groups
     of their own. Rows that share an id are one document. A row without an id joins no group: its
-    component is null and it is kept. An empty table gives an empty result.
+    component is null and it is kept. An empty table gives an empty result. ``crowd`` (see ``CROWD``)
+    affects the speed, not the result.
     """
     profiles = staged(_profiles(docs, width), "shingle-profiles")
     filled = profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
@@ -257,7 +265,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     crowded = buckets.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
     members = staged(
         buckets.join(crowded.select("bucket"), "bucket", "left_semi").select(
-            "bucket", "node", "size", "sketch", F.col("node").alias("label"), F.lit(0.0).alias("least"), F.lit(1.0).alias("most")),
+            "bucket", "node", "size", "sketch", F.col("node").alias("label"),
+            F.lit(0.0).alias("least"), F.lit(1.0).alias("most")),
         "shared-buckets")
     nodes = members.select("node").distinct()
     sets = staged(_whole_sets(docs, nodes, width), "shingle-sets")
@@ -278,7 +287,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         relabelled = members.join(done, ["bucket", "node"], "left_anti").drop("label").join(labels, "node")
         members = staged(_open_buckets(relabelled), "shared-buckets")
         if opening:
-            members = staged(_open_buckets(_split_by_difference(members, chosen, sets, percent)), "split-buckets")
+            split = _split_by_difference(members, chosen, sets, percent, crowd)
+            members = staged(_open_buckets(split), "split-buckets")
         centres *= 16
     same_text = firsts if labels is None else firsts.join(labels, "node", "left")
     group = F.col("node") if labels is None else F.coalesce("label", "node")

@@ -18,7 +18,7 @@ from linemart.llm.decontamination import benchmark_overlap
 from linemart.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, split_directory
 from linemart.llm.licenses import license_notices
 from linemart.llm.main_text import extract_main_text
-from linemart.llm.near_duplicates import near_duplicate_groups
+from linemart.llm.near_duplicates import near_duplicate_groups, parity_sketches
 from linemart.llm.piece_codec import PieceCodec, encode_documents
 from linemart.llm.sharding import assign_shards, shard_tree, with_new_region
 from linemart.llm.token_counts import length_histogram
@@ -59,8 +59,18 @@ def shingles(text, width):
     return {tuple(words[k : k + size]) for k in range(len(words) - size + 1)} if words else set()
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_near_duplicates_match_brute_force(spark, corpus, width):
+def test_sketches_differ_no_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 3000, n).astype(np.uint64)) for n in (0, 1, 40, 900, 2500)]
+    sketches = parity_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for a, left in zip(sets, sketches):
+        for b, right in zip(sets, sketches):
+            bits = sum(int(x).bit_count() for x in (left ^ right).view(np.uint64))
+            assert bits <= len(np.setxor1d(a, b))
+
+
+@pytest.mark.parametrize(("width", "crowd"), [(2, 1000), (5, 1000), (2, 2), (5, 2)])
+def test_near_duplicates_match_brute_force(spark, corpus, width, crowd):
     sets = [shingles(t, width) for _, t in corpus]
     parent = list(range(len(corpus)))
 
@@ -79,7 +89,7 @@ def test_near_duplicates_match_brute_force(spark, corpus, width):
         if i is not None:
             least[root(k)] = min(i, least.get(root(k), i))
     expected = sorted((str(i), len(sets[k]), str(least.get(root(k)))) for k, (i, _) in enumerate(corpus))
-    got = near_duplicate_groups(table(spark, corpus), width).collect()
+    got = near_duplicate_groups(table(spark, corpus), width, crowd=crowd).collect()
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in got) == expected
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
