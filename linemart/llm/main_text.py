@@ -28,12 +28,14 @@ BLOCKS = frozenset(
     "thead tr ul".split())
 #: Elements whose content is never text of the page.
 UNSEEN = "script|style|template|noscript|title|textarea|select|button|iframe|object|svg|math"
-#: Elements, and words in class or id, that declare a branch to be around the article, not in it.
+#: Elements, and whole names in class, id or role, that declare a branch to be around the article, not in it.
 CHROME_TAGS = frozenset("nav footer aside form menu dialog fieldset".split())
 CHROME_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Elements that hold the text itself, so that no name makes them chrome.
+CONTENT_TAGS = frozenset("body main article h1 h2 h3 h4 h5 h6".split())
 #: A block of these ends at the next one of the same group, as their end tags are optional.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
@@ -99,8 +101,8 @@ def page_blocks(page: str) -> list[Block]:
             continue
         names = " ".join(filter(None, (n for found in _NAMES.findall(token[4]) for n in found))).lower()
         _, branch, article, chrome = stack[-1]
-        own = tag in CHROME_TAGS or (tag == "header" and not article) or not CHROME_WORDS.isdisjoint(
-            re.split(r"[^a-z]+", names))
+        own = tag in CHROME_TAGS or (tag == "header" and not article) or (
+            tag not in CONTENT_TAGS and not CHROME_WORDS.isdisjoint(names.split()))
         style = f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag
         stack.append((tag, f"{branch}/{style}", article or tag in ("article", "main"), chrome or own))
     parts.append(page[at:])

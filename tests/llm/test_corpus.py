@@ -212,6 +212,19 @@ def test_main_text(spark):
     assert got == {1: "Title\nOne & two\nThree four", **{k: f"Story {k}" for k in range(2, 8)}, 8: "", 9: "", 10: ""}
 
 
+def main_texts(spark, pages):
+    """The main text of made-up pages of one site, in order."""
+    rows = [(k, "https://site.example/x", html) for k, html in enumerate(pages)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_names_that_only_contain_a_chrome_word_remove_nothing(spark):
+    page = ("<body class='single no-sidebar'><article class=related><h2 id=social-effects class=social>Effects</h2><p>One"
+            "<section id=related-work><p>Two</section><div class='box ad'>Buy</div></article>")
+    assert main_texts(spark, [page]) == ["Effects\nOne\nTwo"]
+
+
 def test_toxicity_finds_sentences_from_document_labels(spark):
     # Made-up insults "grobian" and "nitwits" stand for toxic words.
     rng = random.Random(1)
