@@ -3,9 +3,9 @@
 The pages of one host are merged into a tree of styles: blocks that sit at the same place (the same
 chain of elements with their classes) form one branch. A branch that looks and reads alike on all
 pages of its host carries little information; one whose layout or content differs from page to page
-carries much. That entropy, from 0 to 1, is the branch's importance. What an element declares about
-its own role comes first: an article is important, a menu or an advert is not, and the entropy
-decides about everything that declares nothing.
+carries much. That entropy, from 0 to 1, is the branch's importance, and it decides what stays. Two
+declarations add to it: menus, adverts and the like are left out beforehand, and an article element
+stays whole, constant headings included, if any branch in it is important.
 """
 
 from __future__ import annotations
@@ -51,10 +51,10 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 
 class Block(NamedTuple):
-    """One block of text: its branch, and whether it lies in an article or in a page's chrome."""
+    """One block of text: its branch, that of the nearest article around it, if any, and whether it is chrome."""
 
     branch: str
-    article: bool
+    article: str
     chrome: bool
     text: str
 
@@ -62,7 +62,7 @@ class Block(NamedTuple):
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space single."""
     out: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str, str, bool]] = [("", "", "", False)]
     parts: list[str] = []
 
     def flush() -> None:
@@ -104,77 +104,77 @@ def page_blocks(page: str) -> list[Block]:
         own = tag in CHROME_TAGS or (tag == "header" and not article) or (
             tag not in CONTENT_TAGS and not CHROME_WORDS.isdisjoint(names.split()))
         style = f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag
-        stack.append((tag, f"{branch}/{style}", article or tag in ("article", "main"), chrome or own))
+        branch = f"{branch}/{style}"
+        stack.append((tag, branch, branch if tag in ("article", "main") else article, chrome or own))
     parts.append(page[at:])
     flush()
     return out
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Each page's runs of blocks that share a branch; role 1 is article, -1 chrome, 0 undeclared."""
+    """Each page's runs of blocks that share a branch, without chrome."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
             rows = []
             for page in batch["html"].to_pylist():
-                blocks = page_blocks(page or "")
-                has_article = any(b.article and not b.chrome for b in blocks)
                 runs: list[dict] = []
-                for b in blocks:
-                    role = -1 if b.chrome or (has_article and not b.article) else int(b.article)
-                    if runs and (runs[-1]["branch"], runs[-1]["role"]) == (b.branch, role):
+                for b in page_blocks(page or ""):
+                    if b.chrome:
+                        continue
+                    if runs and runs[-1]["branch"] == b.branch:
                         runs[-1]["text"] += "\n" + b.text
                         runs[-1]["layout"] += 1
                     else:
-                        runs.append({"branch": b.branch, "role": role, "layout": 1, "text": b.text})
+                        runs.append({"branch": b.branch, "article": b.article, "layout": 1, "text": b.text})
                 rows.append(runs)
-            kind = pa.list_(pa.struct([("branch", pa.string()), ("role", pa.int32()), ("layout", pa.int64()), ("text", pa.string())]))
+            kind = pa.list_(pa.struct([("branch", pa.string()), ("article", pa.string()), ("layout", pa.int64()), ("text", pa.string())]))
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(rows, kind)], names=["page_id", "url", "runs"])
 
     kept = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
-    kind = "array<struct<branch: string, role: int, layout: long, text: string>>"
+    kind = "array<struct<branch: string, article: string, layout: long, text: string>>"
     page_id = kept.schema["page_id"].dataType.simpleString()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     return kept.mapInArrow(parse, f"page_id {page_id}, url string, runs {kind}").withColumn("host", host)
 
 
 def branch_importance(parsed: DataFrame) -> DataFrame:
-    """``host, branch, importance`` from the merged pages of each host.
+    """``host, article, branch, importance`` from the merged pages of each host.
 
     Importance combines the entropy of a branch's layout and that of its content over the pages,
     each divided by its greatest possible value.
     """
     runs = parsed.select("host", F.explode("runs").alias("r")).select(
-        "host", "r.branch", F.col("r.layout").alias("layout"), F.xxhash64("r.text").alias("content"))
+        "host", "r.article", "r.branch", F.col("r.layout").alias("layout"), F.xxhash64("r.text").alias("content"))
     entropies = []
     for view in ("layout", "content"):
         # Equal looks are counted first, so a host with a third of all pages is reduced early.
-        looks = runs.groupBy("host", "branch", view).agg(F.count(F.lit(1)).alias("n"))
+        looks = runs.groupBy("host", "article", "branch", view).agg(F.count(F.lit(1)).alias("n"))
         n, total = F.col("n"), F.sum("n")
         entropy = (F.log(total) - F.sum(n * F.log(n)) / total) / F.log(total)
-        entropies.append(looks.groupBy("host", "branch").agg(
+        entropies.append(looks.groupBy("host", "article", "branch").agg(
             F.when(total >= LEAST_PAGES, entropy).otherwise(1.0).alias(view), total.alias(f"{view}_pages")))
-    both = entropies[0].join(entropies[1], ["host", "branch"])
-    return both.select("host", "branch", (1 - (1 - F.col("layout")) * (1 - F.col("content"))).alias("importance"))
+    both = entropies[0].join(entropies[1], ["host", "article", "branch"])
+    return both.select("host", "article", "branch", (1 - (1 - F.col("layout")) * (1 - F.col("content"))).alias("importance"))
 
 
 def extract_main_text(pages: DataFrame, least: float = LEAST_IMPORTANCE) -> DataFrame:
     """The main text of every page: ``page_id, url, text, n_chars``, one row per input row.
 
-    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Blocks of the
-    article follow each other in page order, one to a line. A page without an article or main
-    element keeps the undeclared branches of at least the given importance. Null or empty pages and
+    ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Blocks follow each
+    other in page order, one to a line. Branches of at least the given importance stay, inside and
+    outside of article and main elements, and with them the rest of their article. Null or empty pages and
     pages of nothing but chrome give an empty text. Pages whose url is null or has no host are merged
     as one site.
     """
     parsed = staged(_parsed(pages), "page-branches")
-    undeclared = parsed.select("host", F.filter("runs", lambda r: r["role"] == 0).alias("runs"))
-    low = branch_importance(undeclared).where(F.col("importance") < least)
+    importance = staged(branch_importance(parsed), "branch-importance")
+    articles = importance.where((F.col("importance") >= least) & (F.col("article") != "")).select("host", "article").distinct()
+    low = importance.where(F.col("importance") < least).join(articles, ["host", "article"], "left_anti")
     # Written, its size is known, so that Spark spares the texts a shuffle while it is small.
     removed = staged(low.groupBy("host").agg(F.collect_set("branch").alias("removed")), "removed-branches")
-    important = F.filter("runs", lambda r: (r["role"] == 1) | (
-        (r["role"] == 0) & ~F.coalesce(F.array_contains("removed", r["branch"]), F.lit(False))))
+    important = F.filter("runs", lambda r: ~F.coalesce(F.array_contains("removed", r["branch"]), F.lit(False)))
     text = F.array_join(F.transform(important, lambda r: r["text"]), "\n")
     return parsed.join(removed, "host", "left").select("page_id", "url", text.alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))

@@ -225,6 +225,12 @@ def test_names_that_only_contain_a_chrome_word_remove_nothing(spark):
     assert main_texts(spark, [page]) == ["Effects\nOne\nTwo"]
 
 
+def test_story_outside_of_article_elements_stays(spark):
+    pages = [f"<div class=story><p>Story {k}</div><article><h2>Read on</h2><p>Teaser {k}</article><div class=legal>Legal</div>"
+             for k in range(4)]
+    assert main_texts(spark, pages) == [f"Story {k}\nRead on\nTeaser {k}" for k in range(4)]
+
+
 def test_toxicity_finds_sentences_from_document_labels(spark):
     # Made-up insults "grobian" and "nitwits" stand for toxic words.
     rng = random.Random(1)
