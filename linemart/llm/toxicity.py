@@ -1,7 +1,9 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
 A sentence's score comes from its words and, so that inflected forms count together, from the stems
-of longer words. A document is toxic if any of its sentences is: its score is the noisy-or of theirs.
+of longer words. A document is toxic if any of its sentences is: its score is the noisy-or of one
+background term and of what toxic words and stems add to it, so a text without them scores the same at
+any length.
 Training sees only the documents' labels and thereby learns which sentences must have caused them,
 which then locates the offending sentences of any document.
 """
@@ -31,7 +33,7 @@ _ENDINGS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
 
 class ToxicityModel(NamedTuple):
-    """Weight of each hashed feature, and the score of a sentence without any."""
+    """Weight of each hashed feature, and the log-odds of a document without any."""
 
     weights: np.ndarray
     bias: float
@@ -63,6 +65,11 @@ def _sentences(words: Words) -> Sentences:
     return Sentences(owner, start, cuts, np.searchsorted(cuts, words.starts, side="right"))
 
 
+def _added(evidence: np.ndarray, bias: float) -> np.ndarray:
+    """What sentences add to a document's -log chance of being clean; nothing without toxic evidence."""
+    return np.maximum(np.logaddexp(0, bias + evidence) - np.logaddexp(0, bias), 0)
+
+
 def fit_toxicity(texts: Sequence[str | None], toxic: Sequence[int], steps: int = 400) -> ToxicityModel:
     """Learn sentence scores from the labels of whole documents."""
     weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
@@ -94,19 +101,19 @@ def fit_toxicity(texts: Sequence[str | None], toxic: Sequence[int], steps: int =
         sentences_before += len(sentences.owner)
     owner, pairs = np.concatenate(owners), np.unique(np.concatenate(found, axis=1), axis=1)
     told, at = np.unique(pairs[0], return_inverse=True)  # only these sentences have features
-    plain = np.bincount(owner, minlength=len(label)) - np.bincount(owner[told], minlength=len(label))
     w, bias = np.zeros(len(useful)), -6.0
     moments = np.zeros((2, len(useful) + 1))
     for step in range(1, steps + 1):
-        z = bias + np.bincount(at, weights=w[pairs[1]], minlength=len(told))
-        p, p_plain = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-bias))
-        clean = np.bincount(owner[told], weights=np.logaddexp(0, z), minlength=len(label))
-        clean = np.maximum(clean + plain * np.logaddexp(0, bias), 1e-9)  # -log of the chance of no toxic sentence
+        evidence = np.bincount(at, weights=w[pairs[1]], minlength=len(told))
+        z = bias + evidence
+        p, p_background = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-bias))
+        clean = np.bincount(owner[told], weights=_added(evidence, bias), minlength=len(label))
+        clean = np.maximum(clean + np.logaddexp(0, bias), 1e-9)  # -log of the chance of no toxic sentence
         push = np.where(label == 1, -1 / np.expm1(np.minimum(clean, 50)), 1.0)
-        by_sentence = push[owner[told]] * p
+        by_sentence = push[owner[told]] * (evidence >= 0)
         slope = np.append(
-            np.bincount(pairs[1], weights=by_sentence[at], minlength=len(w)) + 0.3 * w,
-            by_sentence.sum() + (push * plain).sum() * p_plain)
+            np.bincount(pairs[1], weights=(by_sentence * p)[at], minlength=len(w)) + 0.3 * w,
+            (by_sentence * (p - p_background)).sum() + push.sum() * p_background)
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2
         change = 0.1 * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
@@ -120,9 +127,10 @@ def score_sentences(texts: Sequence[str | None], model: ToxicityModel) -> tuple[
     words = scan_words(texts, PUNCTUATION, STEM_BYTES)
     sentences = _sentences(words)
     told = model.weights[_features(words)].sum(axis=0, dtype=np.float64)
-    z = model.bias + np.bincount(sentences.word, weights=told, minlength=len(sentences.owner))
-    clean = np.bincount(sentences.owner, weights=np.logaddexp(0, z), minlength=len(texts))
-    return 1 - np.exp(-clean), sentences, 1 / (1 + np.exp(-z)), words
+    evidence = np.bincount(sentences.word, weights=told, minlength=len(sentences.owner))
+    clean = np.bincount(sentences.owner, weights=_added(evidence, model.bias), minlength=len(texts))
+    clean += np.logaddexp(0, model.bias)
+    return 1 - np.exp(-clean), sentences, 1 / (1 + np.exp(-model.bias - evidence)), words
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -130,7 +138,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id, score`` (0 to
     1) and ``offending``: the sentences with a score of 0.5 or more, each with its text and score.
-    Null counts as empty, and an empty text has the score of one sentence without evidence.
+    Null counts as empty, and an empty text has the score of any text without toxic words.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 

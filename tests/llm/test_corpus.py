@@ -249,6 +249,8 @@ def test_toxicity_finds_sentences_from_document_labels(spark):
     assert [o.sentence for o in got[100].offending] == ["You grobian!"] and 0 <= got[1].score < 0.5
     assert toxicity.drop_toxic(docs, model).count() == len(ODD)
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
+    long = table(spark, [(1, "12 7.\n" * 400_000), (2, "12 7.\n" * 400_000 + "You grobian!")])
+    assert [r.doc_id for r in toxicity.drop_toxic(long, model).collect()] == [1]
 
 
 def test_quality_on_held_out_texts(spark):
