@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemart.llm.decontamination import benchmark_overlap
+from linemart.llm.decontamination import PHRASE_WORDS, benchmark_overlap, word_count
 from linemart.llm.exact_duplicates import drop_exact_duplicates
 from linemart.llm.labelled import training_sample
 from linemart.llm.near_duplicates import near_duplicate_groups
@@ -45,8 +45,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    return _without(docs, benchmark_overlap(docs, table(spark, root, "benchmark")).where(F.col("n_hit") > 0))
+    """Drop documents that hold a passage of a benchmark item.
+
+    An item too short for a passage, such as a name, also occurs in clean documents. It counts only
+    where it makes up most of the document.
+    """
+    # Which item it is does not matter here, only its length, so items of one length share an id.
+    items = table(spark, root, "benchmark").select(
+        F.least(word_count(F.col("text")), F.lit(PHRASE_WORDS)).alias("item_id"), "text")
+    leaked = F.exists("items", lambda n: (n.cast("int") >= PHRASE_WORDS) | (2 * n.cast("int") > F.col("n_words")))
+    return _without(docs, benchmark_overlap(docs, items).where(leaked))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemart.llm.store import staged, text_slices
@@ -29,6 +29,12 @@ BROADCAST_TERMS = 2_000_000
 _STEP = np.uint64(0xA0761D6478BD642F)
 
 
+def word_count(text: Column) -> Column:
+    """The number of words in a text; null counts as empty."""
+    words = F.split(F.coalesce(text.cast("string"), F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.size(F.filter(words, lambda w: w != ""))
+
+
 def _phrase_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` words."""
     out = np.full(len(starts), length, dtype=np.uint64)

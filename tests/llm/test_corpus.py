@@ -13,6 +13,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from linemart.llm import labelled, quality, toxicity
 from linemart.llm.decontamination import benchmark_overlap
 from linemart.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, split_directory
@@ -140,6 +141,14 @@ def test_benchmark_overlap_matches_brute_force(spark, corpus):
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in got) == sorted(expected)
 
 
+def test_short_benchmark_items_spare_clean_documents(spark, scratch):
+    passage = "a1 a2 a3 a4 a5 a6 a7 a8 a9 a10 a11"
+    items = [("a", "Paris"), ("b", "Thank you!"), ("c", passage), ("d", None)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = table(spark, [(1, "We went to Paris, thank you."), (2, "Thank you."), (3, f"Paris {passage} and more"), (4, None), (5, "Paris?")])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()) == [1, 4]
+
+
 def test_near_match_of_an_altered_phrase(spark):
     docs = table(spark, [(1, "a1 a2 a3 a4 new a5 a6 a7 a8 a9 a10"), (2, "a1 b a3"), (3, "a1 a2 a3 a4 a5 a6 a7 a8 a9 a10")])
     items = spark.createDataFrame([("i", "a1 a2 a3 a4 a5 a6 a7 a8 a9 a10")], "item_id string, text string")
