@@ -41,7 +41,7 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "td": {"td", "th"}, "th": {"td", "th"}}
 
 LEAST_IMPORTANCE = 0.3
-#: With fewer pages a host shows no pattern, and undeclared branches stay.
+#: A branch on fewer distinct pages of its host shows no pattern, and stays.
 LEAST_PAGES = 3
 
 _TOKEN = re.compile(
@@ -119,6 +119,7 @@ def _parsed(pages: DataFrame) -> DataFrame:
             rows = []
             for page in batch["html"].to_pylist():
                 runs: list[dict] = []
+                seen: set[str] = set()
                 for b in page_blocks(page or ""):
                     if b.chrome:
                         continue
@@ -126,14 +127,16 @@ def _parsed(pages: DataFrame) -> DataFrame:
                         runs[-1]["text"] += "\n" + b.text
                         runs[-1]["layout"] += 1
                     else:
-                        runs.append({"branch": b.branch, "article": b.article, "layout": 1, "text": b.text})
+                        runs.append({"branch": b.branch, "article": b.article, "first": int(b.branch not in seen),
+                                     "layout": 1, "text": b.text})
+                        seen.add(b.branch)
                 rows.append(runs)
-            kind = pa.list_(pa.struct([("branch", pa.string()), ("article", pa.string()), ("layout", pa.int64()), ("text", pa.string())]))
+            kind = pa.list_(pa.struct([("branch", pa.string()), ("article", pa.string()), ("first", pa.int32()), ("layout", pa.int64()), ("text", pa.string())]))
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(rows, kind)], names=["page_id", "url", "runs"])
 
     kept = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("string"))
-    kind = "array<struct<branch: string, article: string, layout: long, text: string>>"
+    kind = "array<struct<branch: string, article: string, first: int, layout: long, text: string>>"
     page_id = kept.schema["page_id"].dataType.simpleString()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     return kept.mapInArrow(parse, f"page_id {page_id}, url string, runs {kind}").withColumn("host", host)
@@ -143,18 +146,22 @@ def branch_importance(parsed: DataFrame) -> DataFrame:
     """``host, article, branch, importance`` from the merged pages of each host.
 
     Importance combines the entropy of a branch's layout and that of its content over the pages,
-    each divided by its greatest possible value.
+    each divided by its greatest possible value. Pages that are alike in all their runs count once.
     """
-    runs = parsed.select("host", F.explode("runs").alias("r")).select(
-        "host", "r.article", "r.branch", F.col("r.layout").alias("layout"), F.xxhash64("r.text").alias("content"))
+    looks = F.transform("runs", lambda r: F.struct(
+        r["article"].alias("article"), r["branch"].alias("branch"), r["first"].alias("first"),
+        r["layout"].alias("layout"), F.xxhash64(r["text"]).alias("content")))
+    runs = parsed.select("host", looks.alias("runs")).distinct().select("host", F.explode("runs").alias("r")).select(
+        "host", "r.*")
     entropies = []
     for view in ("layout", "content"):
         # Equal looks are counted first, so a host with a third of all pages is reduced early.
-        looks = runs.groupBy("host", "article", "branch", view).agg(F.count(F.lit(1)).alias("n"))
+        looks = runs.groupBy("host", "article", "branch", view).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("first").alias("pages"))
         n, total = F.col("n"), F.sum("n")
         entropy = (F.log(total) - F.sum(n * F.log(n)) / total) / F.log(total)
         entropies.append(looks.groupBy("host", "article", "branch").agg(
-            F.when(total >= LEAST_PAGES, entropy).otherwise(1.0).alias(view), total.alias(f"{view}_pages")))
+            F.when(F.sum("pages") >= LEAST_PAGES, entropy).otherwise(1.0).alias(view)))
     both = entropies[0].join(entropies[1], ["host", "article", "branch"])
     return both.select("host", "article", "branch", (1 - (1 - F.col("layout")) * (1 - F.col("content"))).alias("importance"))
 

@@ -240,6 +240,13 @@ def test_story_outside_of_article_elements_stays(spark):
     assert main_texts(spark, pages) == [f"Story {k}\nRead on\nTeaser {k}" for k in range(4)]
 
 
+def test_copies_of_a_page_are_no_pattern(spark):
+    page = "<div class=top><p>Top</div><div><h2>Part</h2><p>Story {0}<h2>Part</h2><p>End {0}</div>"
+    assert main_texts(spark, [page.format(0)] * 3) == ["Top\nPart\nStory 0\nPart\nEnd 0"] * 3
+    mostly_copies = [page.format(min(k, 10)) for k in range(100)]
+    assert main_texts(spark, mostly_copies) == [f"Story {min(k, 10)}\nEnd {min(k, 10)}" for k in range(100)]
+
+
 def test_toxicity_finds_sentences_from_document_labels(spark):
     # Made-up insults "grobian" and "nitwits" stand for toxic words.
     rng = random.Random(1)
