@@ -1,13 +1,16 @@
-"""License notices in documents, found by Dice coefficient over word bigrams.
+"""License notices and license texts in documents, found by Dice coefficient over word bigrams.
 
-A document is normalised to lower-case words and read line by line. A line is compared with the
-templates whose size allows a sufficient coefficient at all: two bigram sets of sizes m and n reach
-at most ``2 * min(m, n) / (m + n)``. Everything happens within the row, so nothing is shuffled.
+A document is normalised to lower-case words, with line ends as spaces. Runs of its words are compared
+with the templates whose size allows a sufficient coefficient at all: two bigram sets of sizes m and n
+reach at most ``2 * min(m, n) / (m + n)``. A run must therefore hold a certain share of a template's
+bigrams, so only documents with one of the template's long words, and in them only runs that begin with a
+bigram of the template, are compared. Everything happens within the row, so nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,59 +29,98 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
 LEAST_DICE = 0.8
+#: Runs begin and end at every word for short templates, and at about so many places of long ones.
+PLACES = 25
+_MATCHES = "array<struct<dice: double, shared: int, start: int, end: int, names: array<string>>>"
 
 
-def _bigrams(line: Column) -> Column:
-    """Distinct pairs of neighbouring words; a single word stands for itself."""
-    words = F.filter(F.split(line, " "), lambda w: w != "")
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                       F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.when(F.size(words) > 1, pairs).otherwise(words))
+def _normalised(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def _normalised(text: Column) -> Column:
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+def _bigrams(words: Column) -> Column:
+    """Pairs of neighbouring words, in order."""
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _telling_words(bigrams: Iterable[str], least: float) -> set[str]:
+    """Words of which every sufficiently similar run has one: without them, too few bigrams are left."""
+    left, telling = set(bigrams), set()
+    enough = len(left) * least / (2 - least)
+    for word in sorted({w for b in left for w in b.split()}, key=lambda w: (-len(w), w)):
+        if len(left) < enough:
+            break
+        telling.add(word)
+        left = {b for b in left if word not in b.split()}
+    return telling
+
+
+def _apart(matches: Column, rank: Sequence[str]) -> Column:
+    """Of matches in order of their start, the best by ``rank`` wherever they overlap; ties join their names."""
+    none = F.array().cast(_MATCHES)
+
+    def joined(kept: Column, match: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        before = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        own, other = (F.struct(*[m[field].alias(field) for field in rank]) for m in (match, last))
+        both = F.struct(*[last[field].alias(field) for field in ("dice", "shared", "start", "end")],
+                        F.array_union(last["names"], match["names"]).alias("names"))
+        return (F.when((F.size(kept) == 0) | (last["end"] < match["start"]), F.concat(kept, F.array(match)))
+                .when(own > other, F.concat(before, F.array(match)))
+                .when(own == other, F.concat(before, F.array(both)))
+                .otherwise(kept)).cast(_MATCHES)
+
+    return F.aggregate(matches, none, joined)
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
                     least: float = LEAST_DICE) -> DataFrame:
     """Which licenses each document names, one row per row of ``docs``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id, licenses``
-    (sorted distinct names), ``notice_lines`` (lines that match a template) and ``best_dice`` (the
-    greatest coefficient, null without a match). Of templates that tie for a line, all are named.
-    Null and empty texts name none.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Templates have two words or more.
+    Returns ``doc_id, licenses`` (sorted distinct names), ``notice_lines`` (places that match a template)
+    and ``best_dice`` (the greatest coefficient, null without a match). Where matches overlap, the one
+    that shares most bigrams with its template counts; of templates that tie, all are named. Null and
+    empty texts name none.
     """
-    spark = docs.sparkSession
-    rows = [(name, _normalised(F.lit(text))) for name, text in sorted(notices.items())]
-    templates = spark.range(1).select(
-        F.array(*[F.struct(F.lit(name).alias("name"), _bigrams(text).alias("bigrams")) for name, text in rows])
-    ).first()[0]
-    known = F.array(*[
-        F.struct(F.lit(t["name"]).alias("name"), F.array(*map(F.lit, t["bigrams"])).alias("bigrams"),
-                 F.lit(len(t["bigrams"])).alias("size"))
-        for t in templates])
-    sizes = [len(t["bigrams"]) for t in templates]
-    least_size, most_size = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-
-    def matches(line: Column) -> Column:
-        size = F.size(line)
-        possible = F.filter(known, lambda t: 2 * F.least(t["size"], size) >= least * (t["size"] + size))
-        scored = F.transform(possible, lambda t: F.struct(
-            (2.0 * F.size(F.array_intersect(t["bigrams"], line)) / (t["size"] + size)).alias("dice"),
-            t["name"].alias("name")))
-        best = F.array_max(F.transform(scored, lambda s: s["dice"]))
-        return F.filter(scored, lambda s: (s["dice"] >= least) & (s["dice"] == best))
-
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # Only lines whose word count fits some template are cut into bigrams.
-    blanks = lambda line: F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit("")))
-    short = F.filter(F.split(_normalised(text), "\n"), lambda line: blanks(line) <= most_size + 3)
-    sized = F.filter(F.transform(short, _bigrams), lambda line: F.size(line).between(least_size, most_size))
+    given = sorted(notices.items())
+    rows = docs.sparkSession.range(1).select(F.array(*[
+        _bigrams(F.split(_normalised(F.lit(text)), " ")) for _, text in given])).first()[0]
+    share = least / (2 - least)
+    telling = sorted(set().union(*(_telling_words(bigrams, least) for bigrams in rows)))
+
+    def matches(name: str, bigrams: list[str]) -> Column:
+        """The best run from each place where one begins that is similar enough to the template."""
+        size, step = len(set(bigrams)), max(1, len(bigrams) // PLACES)
+        template = F.split(F.lit("\n".join(dict.fromkeys(bigrams))), "\n")
+        shortest, longest = math.ceil(size * share), math.floor(len(bigrams) / share)
+        shared = lambda run: F.size(F.array_intersect(run, template))
+
+        def best(start: Column) -> Column:
+            def compared(length: Column) -> Column:
+                run = F.slice("bigrams", start, length)
+                return F.struct(
+                    (2.0 * shared(run) / (size + F.size(F.array_distinct(run)))).alias("dice"), shared(run).alias("shared"),
+                    start.alias("start"), (start + F.size(run)).alias("end"), F.array(F.lit(name)).alias("names"))
+            return F.array_max(F.transform(F.sequence(F.lit(shortest), F.lit(longest), F.lit(step)), compared))
+
+        starts = F.filter(F.sequence(F.lit(1), F.size("bigrams"), F.lit(step)), lambda k: (
+            F.lit(step > 1) | F.array_contains(template, F.get("bigrams", k - 1))) & (
+            shared(F.slice("bigrams", k, F.lit(longest))) >= shortest))
+        found = F.filter(F.transform(starts, best), lambda m: m["dice"] >= least)
+        # A run that begins too early also reaches into the notice before, so each template's best go first.
+        return F.when(shared(F.col("bigrams")) >= shortest, _apart(found, ["dice"])).otherwise(F.array().cast(_MATCHES))
+
+    words = docs.select("doc_id", F.split(_normalised(F.coalesce(F.col("text").cast("string"), F.lit(""))), " ").alias("words"))
+    candidates = words.select("doc_id", F.when(
+        F.exists("words", lambda w: w.isin(telling)), _bigrams(F.col("words"))).alias("bigrams"))
+    none = F.array().cast(_MATCHES)
+    every = F.concat(*[matches(name, bigrams) for (name, _), bigrams in zip(given, rows)])
+    found = candidates.select("doc_id", F.when(F.size("bigrams") > 0, every).otherwise(none).alias("found"))
+    in_order = F.array_sort("found", lambda a, b: F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), a["end"] - b["end"]))
     return (
-        docs.select("doc_id", F.filter(F.transform(sized, matches), lambda m: F.size(m) > 0).alias("found"))
-        .select("doc_id", "found", F.flatten("found").alias("hits"))
-        .select("doc_id", F.array_sort(F.array_distinct(F.col("hits.name"))).alias("licenses"),
-                F.size("found").cast("long").alias("notice_lines"), F.array_max(F.col("hits.dice")).alias("best_dice"))
+        found.select("doc_id", F.when(F.size("found") > 0, _apart(in_order, ["shared", "dice"])).otherwise(none).alias("hits"))
+        .select("doc_id", F.array_sort(F.array_distinct(F.flatten("hits.names"))).alias("licenses"),
+                F.size("hits").cast("long").alias("notice_lines"), F.array_max(F.col("hits.dice")).alias("best_dice"))
     )

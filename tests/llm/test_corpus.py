@@ -206,6 +206,17 @@ def test_licenses(spark):
     assert got[20] == (["MIT"], 1) and got[22] == (["GPL-3.0-only"], 1) and got[21] == ([], 0) and got[1] == ([], 0)
 
 
+def test_notices_inside_and_across_lines(spark):
+    prose = "It may be reused by all who read it. " * 20
+    docs = table(spark, [
+        (1, f"{prose}Released under the MIT License. {prose}"),
+        (2, f"{prose}\nThis work is licensed under the GNU General\nPublic License, version 3.\n{prose}"),
+        (3, "Licensed under the Apache License, Version 2.0. This work is licensed under the GNU Lesser General Public License version 3."),
+        (4, f"The license was released. {prose}")])
+    got = {r.doc_id: (r.licenses, r.notice_lines, r.best_dice) for r in license_notices(docs).collect()}
+    assert got == {1: (["MIT"], 1, 1.0), 2: (["GPL-3.0-only"], 1, 1.0), 3: (["Apache-2.0", "LGPL-3.0-only"], 2, 1.0), 4: ([], 0, None)}
+
+
 def test_main_text(spark):
     def page(k, body):
         return (k, "https://site.example/x", f"<html><head><title>t</title><script>'<p>'</script></head><body>{body}")
