@@ -10,7 +10,9 @@ bigram of the template, are compared. Everything happens within the row, so noth
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,30 @@ NOTICES = {
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
 }
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as "
+    "published by the Free Software Foundation, either version {1} of the License, or (at your option) any later "
+    "version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+    "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details.")
+#: What files of a licensed work usually begin with.
+HEADERS = {
+    "GPL-2.0-or-later": _GNU_HEADER.format("General Public License", "2"),
+    "GPL-3.0-or-later": _GNU_HEADER.format("General Public License", "3"),
+    "LGPL-2.1-or-later": _GNU_HEADER.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0-or-later": _GNU_HEADER.format("Lesser General Public License", "3"),
+    "AGPL-3.0-or-later": _GNU_HEADER.format("Affero General Public License", "3"),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+        "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+        "specific language governing permissions and limitations under the License."),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+}
+#: Whole license texts, one file for each identifier.
+TEXTS = Path(__file__).parent / "license_texts"
 LEAST_DICE = 0.8
 #: Runs begin and end at every word for short templates, and at about so many places of long ones.
 PLACES = 25
@@ -46,13 +72,17 @@ def _bigrams(words: Column) -> Column:
 
 def _telling_words(bigrams: Iterable[str], least: float) -> set[str]:
     """Words of which every sufficiently similar run has one: without them, too few bigrams are left."""
+    holders = defaultdict(set)
+    for pair in bigrams:
+        for word in pair.split():
+            holders[word].add(pair)
     left, telling = set(bigrams), set()
     enough = len(left) * least / (2 - least)
-    for word in sorted({w for b in left for w in b.split()}, key=lambda w: (-len(w), w)):
+    for word in sorted(holders, key=lambda w: (-len(w), w)):
         if len(left) < enough:
             break
         telling.add(word)
-        left = {b for b in left if word not in b.split()}
+        left -= holders[word]
     return telling
 
 
@@ -74,17 +104,24 @@ def _apart(matches: Column, rank: Sequence[str]) -> Column:
     return F.aggregate(matches, none, joined)
 
 
-def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
+def license_templates() -> list[tuple[str, str]]:
+    """Names and texts of all notices, file headers and license texts."""
+    texts = [(file.stem, file.read_text(encoding="utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    return [*NOTICES.items(), *HEADERS.items(), *texts]
+
+
+def license_notices(docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None,
                     least: float = LEAST_DICE) -> DataFrame:
-    """Which licenses each document names, one row per row of ``docs``.
+    """Which licenses each document names or holds, one row per row of ``docs``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Templates have two words or more.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Templates are those of
+    ``license_templates`` unless others are given, and have two words or more.
     Returns ``doc_id, licenses`` (sorted distinct names), ``notice_lines`` (places that match a template)
     and ``best_dice`` (the greatest coefficient, null without a match). Where matches overlap, the one
     that shares most bigrams with its template counts; of templates that tie, all are named. Null and
     empty texts name none.
     """
-    given = sorted(notices.items())
+    given = sorted(license_templates() if templates is None else templates)
     rows = docs.sparkSession.range(1).select(F.array(*[
         _bigrams(F.split(_normalised(F.lit(text)), " ")) for _, text in given])).first()[0]
     share = least / (2 - least)

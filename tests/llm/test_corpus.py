@@ -17,7 +17,7 @@ import corpus_pipeline
 from linemart.llm import labelled, quality, toxicity
 from linemart.llm.decontamination import benchmark_overlap
 from linemart.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, split_directory
-from linemart.llm.licenses import license_notices
+from linemart.llm.licenses import HEADERS, TEXTS, license_notices
 from linemart.llm.main_text import extract_main_text
 from linemart.llm.near_duplicates import near_duplicate_groups, parity_sketches
 from linemart.llm.piece_codec import PieceCodec, encode_documents
@@ -217,6 +217,14 @@ def test_notices_inside_and_across_lines(spark):
     assert got == {1: (["MIT"], 1, 1.0), 2: (["GPL-3.0-only"], 1, 1.0), 3: (["Apache-2.0", "LGPL-3.0-only"], 2, 1.0), 4: ([], 0, None)}
 
 
+def test_license_texts_and_file_headers(spark):
+    texts = [(f.stem, f.read_text(encoding="utf-8")) for f in sorted(TEXTS.glob("*.txt"))] + sorted(HEADERS.items())
+    around = "It may be reused by all who read it. " * 20
+    docs = table(spark, [(k, f"{around}\n{text}\n{around}") for k, (_, text) in enumerate(texts)])
+    got = {r.doc_id: r.licenses for r in license_notices(docs).collect()}
+    assert got == {k: [name] for k, (name, _) in enumerate(texts)}
+
+
 def test_main_text(spark):
     def page(k, body):
         return (k, "https://site.example/x", f"<html><head><title>t</title><script>'<p>'</script></head><body>{body}")
