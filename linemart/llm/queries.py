@@ -19,6 +19,7 @@ from linemart.llm.labelled import fold, training_sample
 from linemart.llm.licenses import license_notices
 from linemart.llm.main_text import extract_main_text
 from linemart.llm.near_duplicates import near_duplicate_groups
+from linemart.llm.phrases import collocations
 from linemart.llm.piece_codec import encode_documents
 from linemart.llm.sharding import assign_shards, shard_tree, with_new_region
 from linemart.llm.token_counts import length_histogram
@@ -100,3 +101,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     tree = shard_tree(SHARDS)
     placed = assign_shards(table(spark, root, "documents"), tree, with_new_region(tree, SHARDS))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(table(spark, root, "documents"))

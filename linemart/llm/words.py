@@ -1,7 +1,7 @@
 """Words of UTF-8 texts as 64-bit hashes, found and hashed in whole-array operations.
 
 A word class is a set of separator bytes; everything between separators is a word, with A-Z
-lower-cased. Texts are joined into one byte buffer and worked through in blocks cut at
+lower-cased unless the caller asks for words as they are. Texts are joined into one byte buffer and worked through in blocks cut at
 separators, so memory is bounded by the block and the words, not by the longest text.
 """
 
@@ -33,10 +33,11 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _byte_codes(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Per byte: whether it belongs to a word, and its code, equal for both cases of a letter."""
+def _byte_codes(separators: bytes, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Per byte: whether it belongs to a word, and its code, by default equal for both cases of a letter."""
     folded = np.arange(256, dtype=np.uint64)
-    folded[ord("A") : ord("Z") + 1] += np.uint64(32)
+    if fold_case:
+        folded[ord("A") : ord("Z") + 1] += np.uint64(32)
     inside = ~np.isin(np.arange(256), np.frombuffer(separators, np.uint8))
     return inside, mix((folded + np.uint64(1)) * np.uint64(_BASE)) * inside
 
@@ -65,9 +66,10 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def _block_words(block: np.ndarray, separators: bytes, stems: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def _block_words(block: np.ndarray, separators: bytes, stems: Sequence[int],
+                 fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     """Start offsets and hashes (first row: whole words) in a block that begins and ends between words."""
-    inside, codes = _byte_codes(separators)
+    inside, codes = _byte_codes(separators, fold_case)
     word = np.zeros(len(block) + 2, dtype=np.int8)
     word[1:-1] = inside[block]
     edges = np.flatnonzero(np.diff(word))
@@ -84,7 +86,8 @@ def _block_words(block: np.ndarray, separators: bytes, stems: Sequence[int]) ->
     return starts, hashes
 
 
-def scan_words(texts: Sequence[str | None], separators: bytes, stems: Sequence[int] = ()) -> Words:
+def scan_words(texts: Sequence[str | None], separators: bytes, stems: Sequence[int] = (),
+               fold_case: bool = True) -> Words:
     """Find and hash the words of all texts; null texts and texts without words have none.
 
     Lone surrogates are replaced before hashing.
@@ -100,7 +103,7 @@ def scan_words(texts: Sequence[str | None], separators: bytes, stems: Sequence[i
         while end < len(buffer) and inside[buffer[end - 1]]:
             gap = np.flatnonzero(~inside[buffer[end : end + 4096]])
             end = end + int(gap[0]) + 1 if len(gap) else min(end + 4096, len(buffer))
-        found, hashed = _block_words(buffer[at:end], separators, stems)
+        found, hashed = _block_words(buffer[at:end], separators, stems, fold_case)
         starts.append(found + at)
         hashes.append(hashed)
         at = end
