@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemart.llm.bit_filter import build_filter, leading_bits, may_hold
 from linemart.llm.store import staged, text_slices
 from linemart.llm.words import Words, mix, scan_words
 
@@ -39,9 +40,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 PART_COUNTERS = 1 << 20
 #: Summaries are merged whenever this many counters wait.
 WAITING_COUNTERS = 1 << 22
-#: The survivors are sent to all tasks as a bit map of this many bits (32 MB), whatever their number. One
-#: that is crowded lets rare phrases through to the exact count, which drops them.
-FILTER_BITS = 28
+MOST_PART_BITS = 24
 
 
 class Phrases(NamedTuple):
@@ -127,7 +126,7 @@ def _survivors(texts: DataFrame, least: int, part_counters: int) -> np.ndarray:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A word takes two bytes with its separator, and LONGEST phrases at most begin with it.
     needed = size // 2 * LONGEST // max(least - 1, 1) // part_counters
-    bits = min(needed.bit_length(), FILTER_BITS - 3)
+    bits = min(needed.bit_length(), MOST_PART_BITS)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -149,34 +148,28 @@ def _survivors(texts: DataFrame, least: int, part_counters: int) -> np.ndarray:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, mass, summary = None, 0, None
 
-        def bit_map() -> pa.RecordBatch:
-            inside = np.zeros(1 << (FILTER_BITS - bits), np.uint8)
-            inside[summary.survivors() >> np.uint32(32 - FILTER_BITS + bits)] = 1
+        def places() -> pa.RecordBatch:
+            cells = (np.uint64(part) << np.uint64(32)) + summary.survivors()
             return pa.RecordBatch.from_arrays(
-                [pa.array([part]), pa.array([np.packbits(inside, bitorder="little").tobytes()])], names=["part", "bits"])
+                [pa.array(np.unique(leading_bits(cells << np.uint64(32 - bits))).astype(np.int64))], names=["place"])
 
         for batch in batches:
             for row in range(batch.num_rows):
                 here, added, gaps, counts = (batch.column(k)[row].as_py() for k in range(4))
                 if here != part:
                     if summary:
-                        yield bit_map()
+                        yield places()
                     part, mass, summary = here, 0, None
                 mass += added
                 if gaps is not None:
                     summary = summary or _Summary(mass, least)
                     summary.add(np.cumsum(_from_planes(gaps), dtype=np.uint32), _from_planes(counts).astype(np.int64))
         if summary:
-            yield bit_map()
+            yield places()
 
     summaries = texts.mapInArrow(summarise, "part long, mass long, gaps binary, counts binary")
-    merged = summaries.repartition("part").sortWithinPartitions("part", F.col("gaps").isNotNull()).mapInArrow(
-        merge, "part long, bits binary")
-    survivors = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in merged.toLocalIterator():
-        own = np.frombuffer(row["bits"], np.uint8)
-        survivors[row["part"] * len(own) : (row["part"] + 1) * len(own)] = own
-    return survivors
+    return build_filter(summaries.repartition("part").sortWithinPartitions("part", F.col("gaps").isNotNull()).mapInArrow(
+        merge, "place long"))
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, part_counters: int = PART_COUNTERS) -> DataFrame:
@@ -195,8 +188,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, part_counters: int
             languages = batch["lang"].to_pylist()
             words = scan_words(batch["text"].to_pylist(), _SEPARATORS)
             found = _phrases(words, languages)
-            bit = found.keys >> np.uint64(64 - FILTER_BITS)
-            likely = np.flatnonzero(survivors.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            likely = np.flatnonzero(may_hold(survivors.value, found.keys))
             _, at, counts = np.unique(found.keys[likely], return_index=True, return_counts=True)
             first, size = found.first[likely[at]], found.size[likely[at]]
             plain, ends = words.buffer.tobytes().translate(_PLAIN), np.append(words.starts, len(words.buffer))

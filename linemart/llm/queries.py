@@ -21,6 +21,7 @@ from linemart.llm.main_text import extract_main_text
 from linemart.llm.near_duplicates import near_duplicate_groups
 from linemart.llm.phrases import collocations
 from linemart.llm.piece_codec import encode_documents
+from linemart.llm.repeated_passages import drop_repeated_passages
 from linemart.llm.sharding import assign_shards, shard_tree, with_new_region
 from linemart.llm.token_counts import length_histogram
 
@@ -106,3 +107,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return collocations(table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove passages of 50 words that an earlier document holds already."""
+    kept = drop_repeated_passages(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
