@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,34 +36,26 @@ _PLAIN = bytes(0x20 if b in _SEPARATORS else b + 32 if 65 <= b <= 90 else b for
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 #: Counters that one part of the hashes is meant to need; the number of parts follows from it.
-PART_COUNTERS = 1 << 20
+PART_COUNTERS = 1 << 18
 #: Summaries are merged whenever this many counters wait.
-WAITING_COUNTERS = 1 << 22
+WAITING_COUNTERS = 1 << 20
 MOST_PART_BITS = 24
 
 
-class Phrases(NamedTuple):
-    """All phrases of some texts: hash (with the language), first word and number of words."""
+def _phrases(words: Words, languages: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of words, hashes with the language, first words) of all runs of 1 to LONGEST words.
 
-    keys: np.ndarray
-    first: np.ndarray
-    size: np.ndarray
-
-
-def _phrases(words: Words, languages: list[str]) -> Phrases:
-    """Every run of 1 to LONGEST words that no punctuation or line end interrupts."""
+    No punctuation and no line end interrupts a run.
+    """
     piece = np.cumsum(_IS_END[words.buffer], dtype=np.int32)[words.starts]
     seeds = {lang: int.from_bytes(blake2b(lang.encode(), digest_size=8).digest()) for lang in set(languages)}
     seed = np.array([seeds[lang] for lang in languages], dtype=np.uint64)
     run = mix(words.hashes + np.repeat(seed, np.diff(words.bounds)))
-    keys, first, size = [run], [np.arange(len(run), dtype=np.int32)], [np.ones(len(run), np.int8)]
+    yield 1, run, np.arange(len(run))
     for n in range(2, LONGEST + 1):
         run = mix(run[:-1] * _STEP + words.hashes[n - 1 :])
-        whole = np.flatnonzero(piece[n - 1 :] == piece[: len(run)]).astype(np.int32)
-        keys.append(run[whole])
-        first.append(whole)
-        size.append(np.full(len(whole), n, np.int8))
-    return Phrases(np.concatenate(keys), np.concatenate(first), np.concatenate(size))
+        whole = np.flatnonzero(piece[n - 1 :] == piece[: len(run)])
+        yield n, run[whole], whole
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -101,7 +92,7 @@ class _Summary:
 
     def add(self, cells: np.ndarray, counts: np.ndarray) -> None:
         self.waiting.append((cells, counts))
-        if len(self.waiting) > 2 and sum(len(c) for c, _ in self.waiting) > WAITING_COUNTERS:
+        if sum(len(c) for c, _ in self.waiting[1:]) > WAITING_COUNTERS:
             self._merge()
 
     def _merge(self) -> None:
@@ -130,20 +121,19 @@ def _survivors(texts: DataFrame, least: int, part_counters: int) -> np.ndarray:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = _phrases(scan_words(batch["text"].to_pylist(), _SEPARATORS), batch["lang"].to_pylist())
-            cells, counts = np.unique(found.keys >> np.uint64(32 - bits), return_counts=True)
-            parts, starts = np.unique(cells >> np.uint64(32), return_index=True)
-            ends = np.append(starts[1:], len(cells))
-            own = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
-            low = cells.astype(np.uint32)
-            masses = np.add.reduceat(counts, starts) if len(starts) else counts
-            # A part's masses sort before its counters, so its capacity is known when they arrive.
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([parts, parts]).astype(np.int64)),
-                 pa.array(np.concatenate([masses, 0 * masses])),
-                 pa.array([None] * len(own) + [_planes(np.diff(low[s], prepend=np.uint32(0))) for s in own], pa.binary()),
-                 pa.array([None] * len(own) + [_planes(counts[s]) for s in own], pa.binary())],
-                names=["part", "mass", "gaps", "counts"])
+            words = scan_words(batch["text"].to_pylist(), _SEPARATORS)
+            for _, keys, _ in _phrases(words, batch["lang"].to_pylist()):
+                cells, counts = np.unique(keys >> np.uint64(32 - bits), return_counts=True)
+                parts, starts = np.unique(cells >> np.uint64(32), return_index=True)
+                own = [slice(a, b) for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(cells)])]
+                low, none = cells.astype(np.uint32), [None] * len(own)
+                masses = np.add.reduceat(counts, starts) if len(starts) else counts
+                # A part's masses sort before its counters, so its capacity is known when they arrive.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.tile(parts, 2).astype(np.int64)), pa.array(np.concatenate([masses, 0 * masses])),
+                     pa.array(none + [_planes(np.diff(low[s], prepend=np.uint32(0))) for s in own], pa.binary()),
+                     pa.array(none + [_planes(counts[s]) for s in own], pa.binary())],
+                    names=["part", "mass", "gaps", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, mass, summary = None, 0, None
@@ -183,25 +173,27 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, part_counters: int
     texts = _texts(docs)
     survivors = docs.sparkSession.sparkContext.broadcast(_survivors(texts, least, part_counters))
 
+    names = ["lang", "phrase", "size", "count"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             languages = batch["lang"].to_pylist()
             words = scan_words(batch["text"].to_pylist(), _SEPARATORS)
-            found = _phrases(words, languages)
-            likely = np.flatnonzero(may_hold(survivors.value, found.keys))
-            _, at, counts = np.unique(found.keys[likely], return_index=True, return_counts=True)
-            first, size = found.first[likely[at]], found.size[likely[at]]
             plain, ends = words.buffer.tobytes().translate(_PLAIN), np.append(words.starts, len(words.buffer))
-            phrases = [b" ".join(plain[a:b].split()).decode("utf-8", "replace")
-                       for a, b in zip(ends[first].tolist(), ends[first + size].tolist())]
-            owner = np.searchsorted(words.bounds, first, side="right") - 1
             per_text = np.diff(words.bounds)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([languages[k] for k in owner.tolist()] + languages, pa.string()),
-                 pa.array(phrases + [""] * len(languages), pa.string()),
-                 pa.array(np.concatenate([size, np.zeros(len(languages), np.int8)]).astype(np.int32)),
-                 pa.array(np.concatenate([counts, per_text]).astype(np.int64))],
-                names=["lang", "phrase", "size", "count"])
+                [batch["lang"], pa.array([""] * len(per_text), pa.string()), pa.array(0 * per_text, pa.int32()),
+                 pa.array(per_text)], names=names)
+            for size, keys, first in _phrases(words, languages):
+                likely = np.flatnonzero(may_hold(survivors.value, keys))
+                _, at, counts = np.unique(keys[likely], return_index=True, return_counts=True)
+                first = first[likely[at]]
+                phrases = [b" ".join(plain[a:b].split()).decode("utf-8", "replace")
+                           for a, b in zip(ends[first].tolist(), ends[first + size].tolist())]
+                owner = np.searchsorted(words.bounds, first, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch["lang"].take(pa.array(owner)), pa.array(phrases, pa.string()),
+                     pa.array(np.full(len(phrases), size, np.int32)), pa.array(counts)], names=names)
 
     counted = texts.mapInArrow(count, "lang string, phrase string, size int, count long")
     totals = counted.groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
