@@ -26,14 +26,27 @@ BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
-#: Elements whose content is never text of the page.
-UNSEEN = "script|style|template|noscript|title|textarea|select|button|iframe|object|svg|math"
+#: Elements whose content is never text of the page. Raw ones run to their end tag or that of the page;
+#: the others hold elements, and only hide what is before their end tag.
+RAW = "script|style|noscript|title|textarea|iframe"
+UNSEEN = "template|select|button|object|svg|math"
+#: Elements of one style that make up separate branches if one parent has several.
+CONTAINERS = frozenset("div section ul ol dl table".split())
 #: Elements, and whole names in class, id or role, that declare a branch to be around the article, not in it.
 CHROME_TAGS = frozenset("nav footer aside form menu dialog fieldset".split())
 CHROME_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: The same for names of several parts, such as ``site-footer``, by their last part.
+CHROME_ENDINGS = frozenset(
+    "ad ads advert adverts banner breadcrumb breadcrumbs comments disqus footer masthead menu modal nav navbar "
+    "navigation newsletter popup sidebar toolbar widget".split())
+#: Last parts that only say where or how something is shown, so that the part before counts, as in ``ad-slot``.
+PLACE_PARTS = frozenset(
+    "area bar block bottom box container inner left list outer panel right slot top unit wrap wrapper".split())
+#: Parts that tell of a branch elsewhere on the page, or of none, as in ``no-sidebar``.
+OTHER_PARTS = frozenset("has hide hidden no not with without".split())
 #: Elements that hold the text itself, so that no name makes them chrome.
 CONTENT_TAGS = frozenset("body main article h1 h2 h3 h4 h5 h6".split())
 #: A block of these ends at the next one of the same group, as their end tags are optional.
@@ -44,12 +57,26 @@ LEAST_IMPORTANCE = 0.3
 #: A branch on fewer distinct pages of its host shows no pattern, and stays.
 LEAST_PAGES = 3
 
+#: Attributes up to the end of a tag. A value without quotes may hold them, as in ``title=it's``.
+_ATTRIBUTES = r"""(?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)?)*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}(?<=/)>|<({UNSEEN})(?=[\s/>]){_ATTRIBUTES}>.*?</\2\s*>"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _is_chrome(name: str) -> bool:
+    """Whether a class, id or role declares something around the article."""
+    if name in CHROME_WORDS:
+        return True
+    parts = re.split("[-_]+", name)
+    if len(parts) == 1 or not OTHER_PARTS.isdisjoint(parts):
+        return False
+    placed = len(parts) == 2 and parts[1] in PLACE_PARTS and parts[0] in CHROME_WORDS
+    return placed or parts[-1] in CHROME_ENDINGS
+
+
 class Block(NamedTuple):
     """One block of text: its branch, that of the nearest article around it, if any, and whether it is chrome."""
 
@@ -62,13 +89,14 @@ class Block(NamedTuple):
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, with character references decoded and white space single."""
     out: list[Block] = []
-    stack: list[tuple[str, str, str, bool]] = [("", "", "", False)]
+    # Each open element's tag, branch, article, whether it is chrome, and its containers so far by style.
+    stack: list[tuple[str, str, str, bool, dict[str, int]]] = [("", "", "", False, {})]
     parts: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, branch, article, chrome = stack[-1]
+            _, branch, article, chrome, _ = stack[-1]
             out.append(Block(branch, article, chrome, text))
         parts.clear()
 
@@ -84,13 +112,13 @@ def page_blocks(page: str) -> list[Block]:
     for token in _TOKEN.finditer(page):
         parts.append(page[at : token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token["tag"] or "").lower()
         if tag == "br":
             parts.append(" ")
         if tag not in BLOCKS:
             continue
         flush()
-        if token[2]:
+        if token["end"]:
             close({tag})
             continue
         if tag == "p" or tag not in SIBLINGS:
@@ -99,13 +127,17 @@ def page_blocks(page: str) -> list[Block]:
             close(SIBLINGS[tag], frozenset({"ul", "ol", "dl", "table", "menu"}))
         if tag == "hr":
             continue
-        names = " ".join(filter(None, (n for found in _NAMES.findall(token[4]) for n in found))).lower()
-        _, branch, article, chrome = stack[-1]
+        names = " ".join(filter(None, (n for found in _NAMES.findall(token["attributes"]) for n in found))).lower()
+        _, branch, article, chrome, containers = stack[-1]
         own = tag in CHROME_TAGS or (tag == "header" and not article) or (
-            tag not in CONTENT_TAGS and not CHROME_WORDS.isdisjoint(names.split()))
+            tag not in CONTENT_TAGS and any(map(_is_chrome, names.split())))
         style = f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag
+        if tag in CONTAINERS:
+            containers[style] = containers.get(style, 0) + 1
+            if containers[style] > 1:
+                style = f"{style}:{containers[style]}"
         branch = f"{branch}/{style}"
-        stack.append((tag, branch, branch if tag in ("article", "main") else article, chrome or own))
+        stack.append((tag, branch, branch if tag in ("article", "main") else article, chrome or own, {}))
     parts.append(page[at:])
     flush()
     return out
