@@ -55,7 +55,8 @@ HEADERS = {
 #: Whole license texts, one file for each identifier.
 TEXTS = Path(__file__).parent / "license_texts"
 LEAST_DICE = 0.8
-#: Runs begin and end at every word for short templates, and at about so many places of long ones.
+#: Long templates are first compared at about so many places of their length, and where that finds
+#: something alike, at every word around it.
 PLACES = 25
 _MATCHES = "array<struct<dice: double, shared: int, start: int, end: int, names: array<string>>>"
 
@@ -134,18 +135,33 @@ def license_notices(docs: DataFrame, templates: Iterable[tuple[str, str]] | None
         shortest, longest = math.ceil(size * share), math.floor(len(bigrams) / share)
         shared = lambda run: F.size(F.array_intersect(run, template))
 
-        def best(start: Column) -> Column:
-            def compared(length: Column) -> Column:
-                run = F.slice("bigrams", start, length)
-                return F.struct(
-                    (2.0 * shared(run) / (size + F.size(F.array_distinct(run)))).alias("dice"), shared(run).alias("shared"),
-                    start.alias("start"), (start + F.size(run)).alias("end"), F.array(F.lit(name)).alias("names"))
-            return F.array_max(F.transform(F.sequence(F.lit(shortest), F.lit(longest), F.lit(step)), compared))
+        def compared(start: Column, length: Column) -> Column:
+            run = F.slice("bigrams", start, length)
+            return F.struct(
+                (2.0 * shared(run) / (size + F.size(F.array_distinct(run)))).alias("dice"), shared(run).alias("shared"),
+                start.alias("start"), (start + F.size(run)).alias("end"), F.array(F.lit(name)).alias("names"))
 
+        def best(start: Column) -> Column:
+            return F.array_max(F.transform(
+                F.sequence(F.lit(shortest), F.lit(longest), F.lit(step)), lambda length: compared(start, length)))
+
+        def moved(match: Column, edge: str) -> Column:
+            """The best run with one edge of ``match`` moved by up to a step."""
+            places = F.sequence(F.greatest(match[edge] - step, F.lit(1)), match[edge] + step)
+            return F.array_max(F.transform(places, lambda at: (
+                compared(at, F.greatest(match["end"] - at, F.lit(1))) if edge == "start"
+                else compared(match["start"], F.greatest(at - match["start"], F.lit(1))))))
+
+        # The best run begins and ends within a step of a compared one, which lacks so many bigrams at most.
+        off = 2 * (step - 1)
         starts = F.filter(F.sequence(F.lit(1), F.size("bigrams"), F.lit(step)), lambda k: (
             F.lit(step > 1) | F.array_contains(template, F.get("bigrams", k - 1))) & (
-            shared(F.slice("bigrams", k, F.lit(longest))) >= shortest))
-        found = F.filter(F.transform(starts, best), lambda m: m["dice"] >= least)
+            shared(F.slice("bigrams", k, F.lit(longest))) >= shortest - off))
+        found = F.filter(F.transform(starts, best), lambda m: m["dice"] >= least - 2 * off / (size + shortest))
+        if step > 1:
+            for edge in ("start", "end", "start", "end"):
+                found = F.transform(_apart(found, ["dice"]), lambda m: moved(m, edge))
+            found = F.filter(F.array_sort(found, lambda a, b: a["start"] - b["start"]), lambda m: m["dice"] >= least)
         # A run that begins too early also reaches into the notice before, so each template's best go first.
         return F.when(shared(F.col("bigrams")) >= shortest, _apart(found, ["dice"])).otherwise(F.array().cast(_MATCHES))
 
