@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from linemart.llm.store import text_slices
 
-#: Words and piece pairs remembered by a worker; beyond this it starts afresh.
+#: Words and piece pairs remembered within a task; beyond this it starts afresh. With words of
+#: REMEMBERED_LENGTH characters at most, they take some 250 MB.
 REMEMBERED = 1_000_000
 REMEMBERED_LENGTH = 40
 #: The paths to the first characters of a word are remembered too, as many words begin alike.
@@ -174,8 +175,14 @@ class PieceCodec(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """The piece ids of a text; an empty one has none."""
-        words = self.words.findall(self.prefix + text.replace(_SPACE, " ")) if text else []
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        words = self.words.finditer(self.prefix + text.replace(_SPACE, " ")) if text else ()
+        return np.frombuffer(b"".join(map(self.__getitem__, map(re.Match.group, words))), np.int32)
+
+    def forget(self) -> None:
+        """Free what was remembered; the process may go on to other work."""
+        for remembered in (self, self.followers, self.heads, self.halves):
+            remembered.clear()
+        self.known_pairs = 0
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; bytes that are not UTF-8 become replacement characters."""
@@ -185,7 +192,7 @@ class PieceCodec(dict):
 
 @lru_cache(maxsize=2)
 def _codec(model: bytes) -> PieceCodec:
-    """One codec for each worker process, so that later tasks find its remembered words."""
+    """One codec for each worker process, so that later tasks need not read the model again."""
     return PieceCodec(model)
 
 
@@ -201,15 +208,18 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
-        for batch in text_slices(batches):
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            ids = [codec.encode(t) for t in texts]
-            ends = np.cumsum([0, *map(len, ids)])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(ends)),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
-                 pa.array([codec.decode(i) == t for i, t in zip(ids, texts)])],
-                names=["doc_id", "n_tokens", "ids", "round_trip"])
+        try:
+            for batch in text_slices(batches):
+                texts = [t or "" for t in batch["text"].to_pylist()]
+                ids = [codec.encode(t) for t in texts]
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(np.diff(ends)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
+                     pa.array([codec.decode(i) == t for i, t in zip(ids, texts)])],
+                    names=["doc_id", "n_tokens", "ids", "round_trip"])
+        finally:
+            codec.forget()
 
     kept = docs.select("doc_id", F.col("text").cast("string"))
     doc_id = kept.schema["doc_id"].dataType.simpleString()

@@ -14,7 +14,6 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,8 @@ LEAST_EVIDENCE = 4.0
 REJECT_FROM = 0.7
 #: Texts hashed at a time in training, which bounds its memory.
 SLICE_TEXTS = 500
+#: Bytes of text scored at a time; each takes some 30 bytes of memory.
+SCORED_BYTES = 1 << 20
 _ENDINGS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
 
@@ -143,7 +144,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=SCORED_BYTES):
             total, sentences, own, words = score_sentences(batch["text"].to_pylist(), sent.value)
             found: list[list[dict]] = [[] for _ in total]
             for k in np.flatnonzero(own >= 0.5).tolist():
@@ -163,10 +164,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_from: float = REJEC
     """The rows of ``docs`` whose score is below ``reject_from``, with all their columns."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(text: pd.Series) -> pd.Series:
-        parts = pa.RecordBatch.from_arrays([pa.array(text.tolist(), pa.string())], names=["text"])
-        scores = [score_sentences(p["text"].to_pylist(), sent.value)[0] for p in text_slices([parts])]
-        return pd.Series(np.concatenate(scores) if scores else np.empty(0))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, size=SCORED_BYTES):
+            score = score_sentences(batch["text"].to_pylist(), sent.value)[0]
+            yield batch.filter(pa.array(score < reject_from))
 
-    return docs.where(toxicity(F.col("text").cast("string")) < reject_from)
+    return docs.mapInArrow(keep, docs.schema)
