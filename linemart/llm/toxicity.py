@@ -27,7 +27,7 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 LEAST_EVIDENCE = 4.0
 REJECT_FROM = 0.7
 #: Texts hashed at a time in training, which bounds its memory.
-SLICE_TEXTS = 500
+SLICE_TEXTS = 60
 #: Bytes of text scored at a time; each takes some 30 bytes of memory.
 SCORED_BYTES = 1 << 20
 _ENDINGS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
