@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from linemart.config import DEFAULT_CONFIG
 from linemart.functions.columns import parse_bounds
 from linemart import streaming
-from linemart.plans import accounts, estimates, lines, mart, month_reports, propensity, sales_mart, services, stage_reports, stages
+from linemart.plans import accounts, catalog, estimates, lines, mart, month_reports, propensity, restatement, sales_mart, services
+from linemart.plans import stage_reports, stages
 from linemart.sources.sinks import overwrite_table, read_stage, table_exists
 from linemart.sources.tables import input_load_check, load_inputs
 
@@ -29,6 +30,8 @@ ALL_LOWER = "01-Jan-2000 00:00:00"
 ALL_UPPER = "31-Dec-2099 23:59:59"
 EMPTY_LOWER = "01-Jan-2030 00:00:00"
 EMPTY_UPPER = "01-Jan-2030 23:59:59"
+WEEKEND_LOWER = "11-Sep-2026 18:00:00"
+WEEKEND_UPPER = "14-Sep-2026 05:59:59.999999"
 MONTH = (2026, 9)
 
 
@@ -86,6 +89,20 @@ def order_mart_daily_run(spark, root, lower=DAY_LOWER, upper=DAY_UPPER, cfg=DEFA
                           lower, upper, cfg)
 
 
+def order_mart_catalog_run(spark, root=None, lower=WEEKEND_LOWER, upper=WEEKEND_UPPER, cfg=DEFAULT_CONFIG,
+                           input_db=None, output_db=None):
+    """Run the mart on named tables: all six staging tables of the output database change, or none.
+
+    ``input_db`` names the database of the twelve inputs; with ``root``, the files of that folder are
+    registered there first. Databases that are not named are new ones.
+    """
+    new = f"linemart_{uuid.uuid4().hex[:8]}"
+    input_db = input_db or f"{new}_inputs"
+    if root:
+        catalog.register_inputs(spark, root, input_db)
+    return catalog.run_on_catalog(spark, input_db, output_db or f"{new}_mart", lower, upper, cfg)
+
+
 def empty_window_run(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
     """The daily run for a window with no lines: six empty tables with their schemas."""
     return order_mart_daily_run(spark, root, EMPTY_LOWER, EMPTY_UPPER, cfg, out_dir)
@@ -139,6 +156,12 @@ def _month_mart(spark, root, cfg, mart_dir=None) -> DataFrame:
     return order_mart_backfill_month(spark, root, cfg, mart_dir=mart_dir)
 
 
+def mart_restatement_changes(spark, root, cfg=DEFAULT_CONFIG):
+    """What late lines changed in each day's mart of the month since the night it was first built."""
+    return restatement.restatement_changes(
+        spark, load_inputs(spark, root), fresh_dir(spark, "restatement"), month_days(), cfg)
+
+
 def daily_sales_by_product_type(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
     """Distinct mart lines per day and catalogue product type over the backfilled month."""
     return month_reports.daily_sales_by_product_type(_month_mart(spark, root, cfg, mart_dir))

@@ -14,7 +14,6 @@ completed days and rewrites any partially written one.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,18 @@ from linemart.config import DEFAULT_CONFIG, MartConfig
 from linemart.functions.columns import bound_literal, parse_bounds
 from linemart.plans import stages
 from linemart.schemas import FINAL_LINES_COLUMNS, STAGE_TABLES
-from linemart.sources.sinks import append_rows, copy_table, overwrite_partitions, overwrite_table, read_stage, remove_own, table_exists
+from linemart.sources.sinks import (
+    append_rows,
+    complete_version,
+    current_version,
+    new_version,
+    overwrite_folder,
+    overwrite_partitions,
+    overwrite_table,
+    read_stage,
+    remove_own,
+    table_exists,
+)
 
 Inputs = Mapping[str, DataFrame]
 
@@ -39,20 +49,25 @@ def stage_paths(out_dir: str) -> dict[str, str]:
     return {t: f"{out_dir.rstrip('/')}/{t}" for t in STAGE_TABLES}
 
 
-def build_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper,
+def build_stages(spark: SparkSession, src: Inputs, out_dir: str | None, lower, upper,
                  cfg: MartConfig, run_col: str | None = None,
-                 write_final=None, last: str = "final_lines") -> dict[str, DataFrame]:
+                 write_final=None, last: str = "final_lines", store=None) -> dict[str, DataFrame]:
     """Build and overwrite the stage tables up to ``last`` for parsed bounds; return them read back.
 
+    They go to folders of ``out_dir``, unless ``store(name, plan)`` writes them elsewhere and returns
+    them read back.
+
     ``write_final(final_plan, accounts_table)``, when given, writes the final stage somewhere
     else (a partitioned mart) and returns what to expose as ``final_lines``.
     """
-    paths = stage_paths(out_dir)
     out: dict[str, DataFrame] = {}
 
+    def to_folder(name: str, df: DataFrame) -> DataFrame:
+        overwrite_table(df, stage_paths(out_dir)[name])
+        return read_stage(spark, stage_paths(out_dir)[name])
+
     def write(name: str, df: DataFrame) -> DataFrame:
-        overwrite_table(df, paths[name])
-        out[name] = read_stage(spark, paths[name])
+        out[name] = (store or to_folder)(name, df)
         return out[name]
 
     # Stage tables read back carry no filter, so Spark would not build runtime Bloom filters
@@ -88,14 +103,20 @@ def _log_run(spark: SparkSession, out_dir: str, lower: str, upper: str, status:
 
 
 def _replace_stages(spark: SparkSession, src: Inputs, out_dir: str, lower, upper, cfg: MartConfig) -> dict[str, DataFrame]:
-    """Build the six stage tables; tables of an earlier run change only after all six are built."""
-    paths = stage_paths(out_dir)
-    if not any(table_exists(spark, path) for path in paths.values()):
-        return build_stages(spark, src, out_dir, lower, upper, cfg)
-    work = f"{out_dir.rstrip('/')}/_next_{uuid.uuid4().hex}"
-    for name, table in build_stages(spark, src, work, lower, upper, cfg).items():
-        copy_table(table, paths[name])
-    remove_own(spark, work)
+    """Build the six stage tables as one new version, which replaces the earlier six in one step."""
+    version = new_version(spark, out_dir)
+    try:
+        tables = build_stages(spark, src, version, lower, upper, cfg)
+        complete_version(spark, version)
+    except Exception:
+        remove_own(spark, version)
+        raise
+    return tables
+
+
+def daily_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The six stage tables of the last successful daily run written to ``out_dir``."""
+    paths = stage_paths(current_version(spark, out_dir) or out_dir)
     return {name: read_stage(spark, path) for name, path in paths.items()}
 
 
@@ -105,7 +126,7 @@ def run_daily(spark: SparkSession, src: Inputs | Callable[[], Inputs], out_dir:
 
     Each table fully replaces its previous content, so a rerun of the same window gives the
     same tables and an empty window leaves six empty tables with their schemas. A run that fails
-    leaves all six tables of the run before. ``src`` may be a function that loads the inputs, so
+    leaves all six tables of the run before; read them with ``daily_tables``. ``src`` may be a function that loads the inputs, so
     that a failure to load them is logged too. The outcome
     (success with the final row count, or failure with the error) is appended to
     ``<out_dir>/_run_log``; a failure is re-raised.
@@ -192,7 +213,7 @@ def write_days(spark: SparkSession, final: DataFrame, mart_dir: str,
     present = {r[RUN_COL] for r in source.select(RUN_COL).distinct().collect()}
     for day in sorted(set(days) - present):
         empty = final.where(F.lit(False)).drop(RUN_COL)
-        overwrite_table(empty, f"{target}/{RUN_COL}={day.isoformat()}")
+        overwrite_folder(empty, f"{target}/{RUN_COL}={day.isoformat()}")
 
 
 def backfill(spark: SparkSession, src: Inputs, mart_dir: str, days: Sequence[dt.date],

@@ -3,7 +3,8 @@
 Each stage takes the inputs (a name-to-DataFrame mapping) and earlier stage tables, and returns
 its table with columns in the mart's fixed order. ``run_col`` names an optional batch column
 (the run date of a multi-day build) that every rank, group and line-level join also keys on, so
-building many daily windows in one plan gives exactly the union of the daily runs.
+building many daily windows in one plan gives exactly the union of the daily runs. Order lines that
+already have the column keep its values, so a plan can hold several builds of one day.
 
 Scale notes: the time window is pushed into the order-line scan; the two line rankings share a
 single shuffle on the order id; dimension tables are left to adaptive execution, which
@@ -82,7 +83,7 @@ def base_lines(src: Inputs, lower: Column, upper: Column, cfg: MartConfig,
                run_col: str | None = None) -> DataFrame:
     """Stage 1: the window's valid, classified lines with corrected time and two rankings."""
     ol = src["order_line"].where(F.col("created").between(lower, upper))
-    if run_col:
+    if run_col and run_col not in ol.columns:
         ol = ol.withColumn(run_col, F.col("created").cast("date"))
     lines = ol.where(line_rules(cfg))
     rows = classified_lines(lines, src, cfg)

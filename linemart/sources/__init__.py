@@ -2,6 +2,7 @@
 
 from linemart.sources.sinks import (
     append_rows,
+    overwrite_folder,
     overwrite_partitions,
     overwrite_table,
     read_stage,
@@ -19,6 +20,7 @@ __all__ = [
     "append_rows",
     "input_load_check",
     "load_inputs",
+    "overwrite_folder",
     "overwrite_partitions",
     "overwrite_table",
     "read_stage",

@@ -43,18 +43,22 @@ def _read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw input by name, failing when it does not match its declared schema."""
-    if name not in INPUT_SCHEMAS:
-        raise KeyError(f"unknown input table {name!r}")
+def checked(df: DataFrame, name: str) -> DataFrame:
+    """The declared columns of an input, failing when it does not match its declared schema."""
     declared = INPUT_SCHEMAS[name]
-    df = _read_raw(spark, root, name)
     problems = schema_conforms(df.schema, declared)
     if problems:
         raise InputSchemaError(f"{name}: " + "; ".join(problems))
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one raw input by name, failing when it does not match its declared schema."""
+    if name not in INPUT_SCHEMAS:
+        raise KeyError(f"unknown input table {name!r}")
+    return checked(_read_raw(spark, root, name), name)
+
+
 def load_inputs(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     """Map input names to checked, lazily read DataFrames."""
     return {n: scan_table(spark, root, n) for n in (names or INPUT_TABLES)}

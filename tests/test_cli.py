@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linemart.__main__ import _job_names, main
+from linemart.plans import mart
 
 
 def test_lists_every_job():
@@ -28,5 +29,5 @@ def test_rejects_unknown_job(data_dir):
 def test_runs_another_day_into_a_chosen_folder(spark, data_dir, scratch):
     main(["order_mart_daily_run", str(data_dir / "sf0.001"), "--lower", "09-Sep-2026 00:00:00",
           "--upper", "09-Sep-2026 23:59:59", "--out-dir", f"{scratch}/mart", "--out", f"{scratch}/out"])
-    days = spark.read.parquet(f"{scratch}/mart/base_lines").selectExpr("cast(ol_created as date) d").distinct().collect()
+    days = mart.daily_tables(spark, f"{scratch}/mart")["base_lines"].selectExpr("cast(ol_created as date) d").distinct().collect()
     assert [str(r.d) for r in days] == ["2026-09-09"]
