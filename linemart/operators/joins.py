@@ -44,6 +44,35 @@ def code_text(code: Column, pairs: Sequence[tuple[str, str]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def spread_left_join(df: DataFrame, right: DataFrame, key: str, right_key: str, row_id: str,
+                     counted: DataFrame | None = None, frequent: int = 100, slices: int = 32) -> DataFrame:
+    """Left join whose key is often NULL or often the same, without gathering those rows in one task.
+
+    Rows with a NULL key match nothing, so they are dealt by ``row_id`` into ``slices`` parts. So are rows
+    with one of the ``frequent`` most common keys, whose few right rows are copied to every part. Common keys
+    are counted in ``counted`` (by default ``df``), which should be cheap to read; with ``frequent=0`` only
+    NULL keys are spread.
+    """
+    part = F.pmod(F.xxhash64(row_id), F.lit(slices))
+    if not frequent:
+        left = df.withColumn("_part", F.when(F.col(key).isNull(), part).otherwise(0))
+        # Always 0, but not written as a constant: with one, Spark would deal the rows by their key alone.
+        only = F.pmod(F.xxhash64(right_key), F.lit(1))
+        return left.join(right.withColumn("_right_part", only), (F.col(key) == F.col(right_key)) & (
+            F.col("_part") == F.col("_right_part")), "left").drop("_part", "_right_part")
+    source = df if counted is None else counted
+    common = F.broadcast(  # at most `frequent` rows
+        source.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_common")).count()
+        .orderBy(F.desc("count"), "_common").limit(frequent).select("_common"))
+    left = df.join(common, F.col(key) == F.col("_common"), "left").withColumn(
+        "_part", F.when(F.col(key).isNull() | F.col("_common").isNotNull(), part).otherwise(0)).drop("_common")
+    parts = F.when(F.col("_common").isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long")))
+    copies = right.join(common, F.col(right_key) == F.col("_common"), "left").withColumn(
+        "_right_part", F.explode(F.coalesce(parts, F.array(F.lit(0).cast("long"))))).drop("_common")
+    return left.join(copies, (F.col(key) == F.col(right_key)) & (F.col("_part") == F.col("_right_part")), "left").drop(
+        "_part", "_right_part")
+
+
 def resolve_account_key(df: DataFrame, services: DataFrame, service_col: str,
                         out_col: str = "account_key") -> DataFrame:
     """Add the key that finds a service's billing account: grandparent, else parent, else itself.

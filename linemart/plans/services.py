@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linemart.config import MartConfig
 from linemart.operators.graph import climb_to_root, connected_components
 from linemart.plans import stages
-from linemart.plans.accounts import SERVICE_ACCOUNT_KEY_SQL, service_account_key
+from linemart.plans.accounts import service_account_key
 
 Inputs = Mapping[str, DataFrame]
 

@@ -30,7 +30,7 @@ from linemart.functions.columns import (
 )
 from linemart.operators.aggregates import conflicting_groups
 from linemart.operators.filters import exclude_keep_null, line_rules, live_rows
-from linemart.operators.joins import casefold_class_join, code_text, lookup_frame, resolve_account_key
+from linemart.operators.joins import casefold_class_join, code_text, lookup_frame, resolve_account_key, spread_left_join
 from linemart.operators.windows import latest_by_max
 from linemart.plans.accounts import portfolio_latest_account, portfolio_repair_account
 from linemart.schemas import (
@@ -221,9 +221,9 @@ def enriched_lines(base: DataFrame, latest: DataFrame, src: Inputs, cfg: MartCon
         .join(unit_pd, F.col("_lu_cat") == F.col("_upd_cat"), "left")
     )
     df = casefold_class_join(df, classes, "cat_prod_type_desc", "column_value", "_class")
-    df = df.join(proofs, F.col("retailproofofpurchaseid") == F.col("_rp_id"), "left").join(
-        tel, F.col("fulfilmentitemid") == F.col("telephonyfulfilmentid"), "left"
-    )
+    # Most lines have no proof of purchase and no telephony requirement.
+    df = spread_left_join(df, proofs, "retailproofofpurchaseid", "_rp_id", "order_line_id", frequent=0)
+    df = spread_left_join(df, tel, "fulfilmentitemid", "telephonyfulfilmentid", "order_line_id", frequent=0)
     product_sk = F.when(
         F.col("_class").isin(list(cfg.override_classes)), F.coalesce("_upd_sk", "product_sk")
     ).otherwise(F.col("product_sk"))
@@ -270,9 +270,9 @@ def account_lines(enriched: DataFrame, src: Inputs, cfg: MartConfig,
            "portfolioid", "currencycode")]
     )
     df = resolve_account_key(enriched, src["service_instance"], "service_instance_id", "_account_key")
-    df = df.join(bas, F.col("_bas_serviceinstanceid") == F.col("_account_key"), "left").join(
-        bap, F.col("_bap_portfolioid") == F.col("portfolio_id"), "left"
-    )
+    df = df.join(bas, F.col("_bas_serviceinstanceid") == F.col("_account_key"), "left")
+    # A very large customer's orders all belong to one portfolio.
+    df = spread_left_join(df, bap, "portfolio_id", "_bap_portfolioid", "order_line_id", counted=enriched)
     unknown = F.lit(cfg.unknown_value)
     named = {
         "billing_account_id": F.coalesce("_bas_id", "_bap_id"),
