@@ -146,8 +146,11 @@ def license_notices(docs: DataFrame, templates: Iterable[tuple[str, str]] | None
                 F.sequence(F.lit(shortest), F.lit(longest), F.lit(step)), lambda length: compared(start, length)))
 
         def moved(match: Column, edge: str) -> Column:
-            """The best run with one edge of ``match`` moved by up to a step."""
-            places = F.sequence(F.greatest(match[edge] - step, F.lit(1)), match[edge] + step)
+            """The best run with another start, up to four steps away, or with any other end."""
+            if edge == "start":
+                places = F.sequence(F.greatest(match["start"] - 4 * step, F.lit(1)), match["start"] + 4 * step)
+            else:
+                places = F.sequence(match["start"] + shortest, match["start"] + longest)
             return F.array_max(F.transform(places, lambda at: (
                 compared(at, F.greatest(match["end"] - at, F.lit(1))) if edge == "start"
                 else compared(match["start"], F.greatest(at - match["start"], F.lit(1))))))

@@ -5,10 +5,12 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,11 +20,15 @@ from linemart.llm import labelled, quality, toxicity
 from linemart.llm.decontamination import benchmark_overlap
 from linemart.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, split_directory
 from linemart.llm.licenses import HEADERS, TEXTS, license_notices
-from linemart.llm.main_text import extract_main_text
+from linemart.llm.main_text import extract_main_text, page_blocks
 from linemart.llm.near_duplicates import near_duplicate_groups, parity_sketches
+from linemart.llm.phrases import collocations, merge_counters
 from linemart.llm.piece_codec import PieceCodec, encode_documents
+from linemart.llm.repeated_passages import drop_repeated_passages
+from linemart.llm.repetitions import periodic_runs, repeated_runs, run_report
 from linemart.llm.sharding import assign_shards, shard_tree, with_new_region
 from linemart.llm.token_counts import length_histogram
+from linemart.llm.word_index import WordIndex
 from linemart.llm.words import PUNCTUATION, WHITE_SPACE, hashed_words
 
 SCHEMA = "doc_id long, text string, node string, label int, size string"
@@ -325,3 +331,183 @@ def test_word_hashes_tell_words_apart(corpus, separators, pattern):
     words = [w for t in texts for w in re.findall(pattern, re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))]
     assert len(hashes) == len(words) == bounds[-1] and len(set(hashes.tolist())) == len(set(words))
     assert len(set(zip(hashes.tolist(), words))) == len(set(words))
+
+
+def test_collocations_match_brute_force(spark):
+    rng = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(12)] + ["Ä", "don't"]
+    rows = [(None, None), ("", "en"), (" ;\n", None), ("new york. New\tYork, NEW  YORK", None)]
+    for k in range(300):
+        words = [rng.choice(vocabulary) for _ in range(rng.randrange(40))]
+        if k % 3:
+            words[5:5] = ["in", "the", "End"]
+        rows.append(("".join(w + rng.choice(["  ", " ", "\t", ", ", ".\n"]) for w in words), rng.choice(["en", "fr", None])))
+    lower = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    counts, n = collections.Counter(), collections.Counter()
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            n[lang or "und"] += len(words)
+            counts.update((lang or "und", tuple(words[i : i + k])) for k in range(1, 5) for i in range(len(words) - k + 1))
+    frequent = {key: a for key, a in counts.items() if a >= 8 and len(key[1]) > 1}
+    absorbed = {(lang, phrase[i : i + k]) for (lang, phrase), a in frequent.items() for k in range(2, len(phrase))
+                for i in range(len(phrase) - k + 1) if 100 * a >= 80 * frequent[lang, phrase[i : i + k]]}
+    scored = collections.defaultdict(list)
+    for (lang, phrase), a in frequent.items():
+        cuts = [(counts[lang, phrase[:k]], counts[lang, phrase[k:]]) for k in range(1, len(phrase))]
+        if (lang, phrase) not in absorbed:
+            left, right = min(cuts, key=lambda c: 2_000_000 * a // sum(c))
+            scored[lang].append((-(2_000_000 * a // (left + right)), -a, " ".join(phrase).encode(), left, right))
+    expected = {(lang, rank, phrase.decode(), -a, left, right, n[lang], -score)
+                for lang, found in scored.items() for rank, (score, a, phrase, left, right) in enumerate(sorted(found)[:50], 1)}
+    docs = spark.createDataFrame([(*row, 1) for row in rows], "text string, lang string, count int")
+    assert len(expected) > 50
+    for part_counters in (1 << 18, 20):  # one summary for all phrases, and many
+        assert {tuple(r) for r in collocations(docs, least=8, keep=50, part_counters=part_counters).collect()} == expected
+
+
+def test_merged_counters_keep_every_frequent_cell():
+    rng = np.random.default_rng(2)
+    cells = np.concatenate([rng.integers(0, 5000, 40_000), np.repeat(np.arange(30), 90)])
+    rng.shuffle(cells)
+    capacity, held, lowered = len(cells) // 89 + 1, (np.empty(0, np.int64), np.empty(0, np.int64)), 0
+    for part in np.array_split(cells, 25):
+        *held, less = merge_counters(np.concatenate([held[0], part]), np.concatenate([held[1], np.ones(len(part), np.int64)]), capacity)
+        lowered += less
+        assert len(held[0]) <= capacity
+    assert 0 < lowered < 90 and set(np.flatnonzero(np.bincount(cells) >= 90)) <= set(held[0].tolist())
+
+
+@pytest.mark.parametrize(("width", "crowd"), [(12, 2000), (12, 1), (3, 2)])
+def test_repeated_passages_match_brute_force(spark, corpus, width, crowd):
+    rng = random.Random(6)
+    shared = sentence(rng, 20)
+    rows = corpus + [(1000 + k, f"{sentence(rng, 9)}\t{shared}  {sentence(rng, 9)}") for k in range(12)]
+    rows += [(2000, shared.upper()), (5, shared), (None, shared)]
+    texts = [(i, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in rows]
+    least = {}
+    for i, words in texts:
+        for k in range(len(words) - width + 1):
+            passage = tuple(words[k : k + width])
+            least[passage] = min((j for j in (i, least.get(passage)) if j is not None), default=None)
+    expected = collections.Counter()
+    for i, words in texts:
+        gone = {at for k in range(len(words) - width + 1) if i is not None and least[tuple(words[k : k + width])] < i
+                for at in range(k, k + width)}
+        expected[i, len(words), len(gone), " ".join(w for at, w in enumerate(words) if at not in gone)] += 1
+    got = drop_repeated_passages(table(spark, rows), width, crowd).collect()
+    assert collections.Counter(map(tuple, got)) == expected
+
+
+def test_index_finds_the_least_owner_of_every_passage():
+    rng = random.Random(3)
+    for _ in range(100):
+        width, letters = rng.choice([1, 2, 3, 5, 8]), rng.choice([1, 2, 3, 6])
+        texts = [[rng.randrange(letters) for _ in range(rng.randrange(1, 25))] for _ in range(rng.randrange(1, 9))]
+        owners, bounds = np.array([rng.randrange(5) for _ in texts]), np.cumsum([0, *map(len, texts)])
+        found = WordIndex(np.array(sum(texts, []), np.uint64), bounds, owners, width).least_owners()
+        for text, at in zip(texts, bounds.tolist()):
+            for k in range(len(text) - width + 1):
+                holders = [o for t, o in zip(texts, owners) if any(t[j : j + width] == text[k : k + width] for j in range(len(t)))]
+                assert found[at + k] == min(holders)
+
+
+def test_periodic_runs_match_brute_force():
+    def brute_force(words, least):
+        runs = set()
+        for period in range(1, len(words) // 2 + 1):
+            start = 0
+            while start + period < len(words):
+                end = start
+                while end + period < len(words) and words[end] == words[end + period]:
+                    end += 1
+                run = words[start : end + period]
+                smaller = any(run[p:] == run[:-p] for p in range(1, period))
+                if len(run) >= max(least, 2 * period) and not smaller:
+                    runs.add((start, len(run), period))
+                start = end + 1
+        return sorted(runs, key=lambda r: (r[0], r[2]))
+
+    rng = random.Random(1)
+    for _ in range(1500):
+        words = [rng.randrange(rng.choice([1, 2, 3, 5])) for _ in range(rng.randrange(60))]
+        if words and rng.random() < 0.5:
+            start, period = rng.randrange(len(words)), rng.randrange(1, 12)
+            words = [w if k < start else words[min(len(words) - 1, start + (k - start) % period)] for k, w in enumerate(words)]
+        least = rng.choice([2, 5, 12])
+        assert [tuple(r) for r in periodic_runs(words, least).tolist()] == brute_force(words, least)
+
+
+def test_runs_are_collapsed_to_their_first_period(spark):
+    rows = [*ODD, (10, "say " + "la  " * 20 + "end"), (11, "a b c " * 5_000), (12, "x y " * 5 + "x"), (12, None)]
+    got = {r.doc_id: r for r in repeated_runs(table(spark, rows)).collect()}
+    assert (got[10].runs, got[10].collapsed) == ([(1, 20, 1)], "say la end")
+    assert (got[11].runs, got[11].collapsed) == ([(0, 15_000, 3)], "a b c")
+    assert (got[3].runs, got[3].collapsed, got[6].collapsed) == ([], "", "é 中文 \U0001f600")
+    report = {r.doc_id: r for r in run_report(table(spark, rows[:-2])).collect()}
+    assert report[10][1:6] == (1, 1, 20, 1, 20_000) and report[2][1:6] == (0, None, None, None, None)
+    assert report[10].runs_sha256 == hashlib.sha256(b"1,20,1\n").hexdigest()
+
+
+def test_no_text_is_lost_to_unusual_markup():
+    texts = lambda page: [b.text for b in page_blocks(page) if not b.chrome]
+    assert texts("<p>One<svg viewBox='0 0 1 1'/><p>Two</p><p>Three</p>") == ["One", "Two", "Three"]
+    assert texts("<p>One<svg><path d='M 0'></svg><p>Two<svg><p>Three") == ["One", "Two", "Three"]
+    assert texts("<p title=it's>One</p><p>Two</p><p>don't</p><p>Last</p>") == ["One", "Two", "don't", "Last"]
+    names = ("id='user-comments'", "class='ad-slot top'", "class='site-footer'", "id=related-work", "class='x no-sidebar'")
+    assert texts("".join(f"<div {name}>{k}</div>" for k, name in enumerate(names))) == ["3", "4"]
+
+
+def test_a_menu_beside_the_story_is_its_own_branch(spark):
+    pages = [f"<div>Home</div><div>Story {k}</div>" for k in range(5)]
+    assert main_texts(spark, pages) == [f"Story {k}" for k in range(5)]
+
+
+def test_long_license_texts_are_found_wherever_they_are_alike(spark):
+    rng = random.Random(4)
+    template = [f"t{rng.randrange(250)}" for _ in range(300)]
+    pairs = lambda words: list(zip(words, words[1:]))
+    own, rows, expected = set(pairs(template)), [], {}
+    for k in range(16):
+        words = list(template)
+        for _ in range(rng.randrange(22, 45)):
+            words[rng.randrange(300)] = f"x{rng.randrange(9999)}"
+        words = [f"o{rng.randrange(9999)}" for _ in range(rng.randrange(99))] + words + ["end"] * rng.randrange(99)
+        found, best = pairs(words), 0.0
+        for start in range(len(found)):
+            seen, shared = set(), 0
+            for pair in found[start:] if found[start] in own else ():
+                shared += pair in own and pair not in seen
+                seen.add(pair)
+                best = max(best, 2 * shared / (len(own) + len(seen)))
+        rows.append((k, " ".join(words)))
+        expected[k] = (["made-up"], best) if best >= 0.8 else ([], None)
+    assert {bool(names) for names, _ in expected.values()} == {True, False}
+    got = {r.doc_id: (r.licenses, r.best_dice) for r in license_notices(table(spark, rows), [("made-up", " ".join(template))]).collect()}
+    assert got == {k: (names, pytest.approx(dice) if dice else None) for k, (names, dice) in expected.items()}
+
+
+def test_the_codec_forgets_between_tasks(corpus):
+    codec = PieceCodec(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    before = codec.encode(corpus[-2][1]).tolist()
+    codec.forget()
+    assert not len(codec) and codec.encode(corpus[-2][1]).tolist() == before
+
+
+def test_whole_pipeline_on_a_small_corpus(spark, scratch):
+    rng = random.Random(9)
+    clean = [sentence(rng, 60) for _ in range(30)]
+    rows = [*ODD, *((100 + k, t) for k, t in enumerate(clean)), (200, clean[0] + "\n"), (201, clean[1] + " more")]
+    rows += [(300 + k, f"{sentence(rng, 20)}. You vile badword{k % 2}! {sentence(rng, 20)}") for k in range(40)]
+    item = sentence(rng, 15)
+    rows.append((400, f"{sentence(rng, 30)} {item} {sentence(rng, 30)}"))
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("q", item), ("none", None)], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    labels = [(i, 1, int(i >= 300)) for i, _ in rows if i and 100 <= i < 400]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = {r.doc_id: r for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert set(range(102, 130)) <= set(kept) and not set(kept) & set(range(300, 401))
+    assert len({100, 200} & set(kept)) == 1 and len({101, 201} & set(kept)) == 1
+    assert all(r.round_trip for r in kept.values())
