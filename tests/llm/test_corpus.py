@@ -101,13 +101,14 @@ def test_near_duplicates_match_brute_force(spark, corpus, width, crowd):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
-def test_exact_duplicates(spark, corpus):
+@pytest.mark.parametrize("key_bits", [64, 3])
+def test_exact_duplicates(spark, corpus, key_bits):
     rows = corpus + [(901, "wo rd"), (902, " w o r d ")]
     norm = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
     groups = {}
     for i, t in rows:
         groups.setdefault(norm(t), []).append((i is None, -len(t or ""), i))
-    got = exact_duplicate_groups(table(spark, rows), capacity=4).collect()
+    got = exact_duplicate_groups(table(spark, rows), capacity=4, key_bits=key_bits).collect()
     assert len(got) == len(rows)
     for r, (i, t) in zip(sorted(got, key=lambda r: (str(r.doc_id), r.text_sha256)),
                          sorted(rows, key=lambda r: (str(r[0]), hashlib.sha256(norm(r[1]).encode()).hexdigest()))):
