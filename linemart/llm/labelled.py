@@ -15,9 +15,9 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)), F.lit(0))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
-                    limit: int = TRAINING_DOCUMENTS) -> pd.DataFrame:
-    """Texts and labels (0 or 1) of up to ``limit`` labelled documents outside the held-out fold.
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
+                  limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``doc_id, text, label`` (0 or 1) of up to ``limit`` labelled documents outside the held-out fold.
 
     The choice depends on a hash of the ids alone, so it is the same on every run.
     """
@@ -26,4 +26,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     chosen = usable.orderBy(F.xxhash64("doc_id", F.lit(label)), "doc_id").limit(limit)
     # The broadcast has at most `limit` rows of two numbers.
     return docs.select("doc_id", F.col("text").cast("string")).join(
-        F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").orderBy("doc_id", "text").toPandas()
+        F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int,
+                    limit: int = TRAINING_DOCUMENTS) -> pd.DataFrame:
+    """The training rows in the driver's memory, ordered by id."""
+    return training_rows(docs, labels, label, folds, held_out, limit).orderBy("doc_id", "text").toPandas()

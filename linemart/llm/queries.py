@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linemart.llm import quality, toxicity
 from linemart.llm.decontamination import benchmark_overlap
 from linemart.llm.exact_duplicates import exact_duplicate_groups
-from linemart.llm.labelled import fold, training_sample
+from linemart.llm.labelled import fold, training_rows, training_sample
 from linemart.llm.licenses import license_notices
 from linemart.llm.main_text import extract_main_text
 from linemart.llm.near_duplicates import near_duplicate_groups
@@ -60,8 +60,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity; a third of the ids is held out of training."""
     docs = table(spark, root, "documents")
-    sample = training_sample(docs, table(spark, root, "labels"), "toxic", folds=3, held_out=1)
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample["text"].tolist(), sample["label"].tolist()))
+    sample = training_rows(docs, table(spark, root, "labels"), "toxic", folds=3, held_out=1)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample))
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
         (F.col("score") >= POSITIVE_FROM).cast("int").alias("predicted"), "offending")

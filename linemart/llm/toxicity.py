@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemart.llm.store import text_slices
+from linemart.llm.store import staged, text_slices
 from linemart.llm.words import PUNCTUATION, Words, scan_words
 
 FEATURE_BITS = 20
@@ -26,9 +26,7 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 #: A feature is used if it divides toxic from clean documents by this many standard errors.
 LEAST_EVIDENCE = 4.0
 REJECT_FROM = 0.7
-#: Texts hashed at a time in training, which bounds its memory.
-SLICE_TEXTS = 60
-#: Bytes of text scored at a time; each takes some 30 bytes of memory.
+#: Bytes of text learned from or scored at a time; each takes some 30 bytes of memory.
 SCORED_BYTES = 1 << 20
 _ENDINGS = np.isin(np.arange(256), np.frombuffer(b".!?\n", np.uint8))
 
@@ -71,49 +69,81 @@ def _added(evidence: np.ndarray, bias: float) -> np.ndarray:
     return np.maximum(np.logaddexp(0, bias + evidence) - np.logaddexp(0, bias), 0)
 
 
-def fit_toxicity(texts: Sequence[str | None], toxic: Sequence[int], steps: int = 400) -> ToxicityModel:
-    """Learn sentence scores from the labels of whole documents."""
-    weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
-    label = np.asarray(toxic, dtype=np.float64)
-    if not len(label) or label.min() == label.max():
-        return ToxicityModel(weights, 5.0 if len(label) and label[0] else -5.0)
-    # Which features occur in more toxic documents than chance explains?
-    uses, bad = np.zeros((2, len(weights)))
-    for at in range(0, len(label), SLICE_TEXTS):
-        words = scan_words(texts[at : at + SLICE_TEXTS], PUNCTUATION, STEM_BYTES)
+def _feature_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents, and how many toxic ones, have each feature; partial counts."""
+    uses, bad = np.zeros((2, 1 << FEATURE_BITS), dtype=np.int32)
+    for batch in text_slices(batches, size=SCORED_BYTES):
+        label = batch["label"].to_numpy()
+        words = scan_words(batch["text"].to_pylist(), PUNCTUATION, STEM_BYTES)
         text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
         seen = np.unique((text << FEATURE_BITS) + _features(words))
         feature = seen & ((1 << FEATURE_BITS) - 1)
-        uses += np.bincount(feature, minlength=len(weights))
-        bad += np.bincount(feature, weights=label[at + (seen >> FEATURE_BITS)], minlength=len(weights))
-    rate = label.mean()
-    evidence = (bad - uses * rate) / np.sqrt(np.maximum(uses, 1) * rate * (1 - rate))
-    useful = np.flatnonzero((evidence >= LEAST_EVIDENCE) & (bad >= 3))
-    useful = useful[useful > 0]
-    number = np.full(len(weights), -1)
-    number[useful] = np.arange(len(useful))
-    owners, found, sentences_before = [], [], 0
-    for at in range(0, len(label), SLICE_TEXTS):
-        words = scan_words(texts[at : at + SLICE_TEXTS], PUNCTUATION, STEM_BYTES)
-        sentences, numbers = _sentences(words), number[_features(words)]
-        row, column = np.nonzero(numbers >= 0)
-        found.append(np.stack([sentences_before + sentences.word[column], numbers[row, column]]))
-        owners.append(at + sentences.owner)
-        sentences_before += len(sentences.owner)
-    owner, pairs = np.concatenate(owners), np.unique(np.concatenate(found, axis=1), axis=1)
-    told, at = np.unique(pairs[0], return_inverse=True)  # only these sentences have features
+        np.add.at(uses, feature, 1)
+        np.add.at(bad, feature, label[seen >> FEATURE_BITS].astype(np.int32))
+    used = np.flatnonzero(uses)
+    for part in np.array_split(used, len(used) // 10_000 + 1):
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(uses[part]), pa.array(bad[part])],
+                                         names=["feature", "uses", "bad"])
+
+
+def _telling_sentences(sample: DataFrame, useful: np.ndarray) -> DataFrame:
+    """``doc_id, label, found`` of each document: the (sentence, position in ``useful``) of its features."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = np.full(1 << FEATURE_BITS, -1, dtype=np.int32)
+        number[useful] = np.arange(len(useful))
+        for batch in text_slices(batches, size=SCORED_BYTES):
+            words = scan_words(batch["text"].to_pylist(), PUNCTUATION, STEM_BYTES)
+            sentences, numbers = _sentences(words), number[_features(words)]
+            row, column = np.nonzero(numbers >= 0)
+            places = np.unique(sentences.word[column] * len(number) + numbers[row, column])
+            sentence, feature = np.divmod(places, len(number))
+            ends = np.searchsorted(sentences.owner[sentence], np.arange(batch.num_rows + 1)).astype(np.int32)
+            pairs = pa.StructArray.from_arrays([pa.array(sentence), pa.array(feature)], names=["sentence", "feature"])
+            # Sentences are numbered within their slice; only which of them are the same matters.
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["label"], pa.ListArray.from_arrays(pa.array(ends), pairs)],
+                names=["doc_id", "label", "found"])
+
+    kinds = ", ".join(f"{c} {sample.schema[c].dataType.simpleString()}" for c in ("doc_id", "label"))
+    return sample.mapInArrow(find, f"{kinds}, found array<struct<sentence: bigint, feature: bigint>>")
+
+
+def fit_toxicity(sample: DataFrame, steps: int = 400) -> ToxicityModel:
+    """Learn sentence scores from whole documents: rows of ``doc_id, text, label`` (0 or 1).
+
+    Texts are read by tasks. The driver receives the features that tell toxic documents from clean
+    ones, and where they occur.
+    """
+    weights = np.zeros(1 << FEATURE_BITS, dtype=np.float32)
+    sample = staged(sample.select("doc_id", "text", "label"), "labelled-texts")
+    count, rate = sample.agg(F.count("label"), F.avg("label")).first()
+    if not count or rate in (0, 1):
+        return ToxicityModel(weights, 5.0 if count and rate else -5.0)
+    # Which features occur in more toxic documents than chance explains?
+    totals = sample.mapInArrow(_feature_uses, "feature bigint, uses int, bad int").groupBy("feature").agg(
+        F.sum("uses").alias("uses"), F.sum("bad").alias("bad"))
+    evidence = (F.col("bad") - F.col("uses") * rate) / F.sqrt(F.col("uses") * (rate * (1 - rate)))
+    telling = totals.where((F.col("feature") > 0) & (F.col("bad") >= 3) & (evidence >= LEAST_EVIDENCE))
+    useful = np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+    documents = _telling_sentences(sample, useful).orderBy("doc_id", "label", "found").toArrow()
+    label = documents["label"].to_numpy().astype(np.float64)
+    found = documents["found"].combine_chunks()
+    sizes = found.value_lengths().to_numpy()
+    sentence, feature = (found.flatten().field(k).to_numpy() for k in (0, 1))
+    own, at = np.unique((np.repeat(np.arange(len(label)), sizes) << 40) + sentence, return_inverse=True)
+    owner = own >> 40  # the document of each sentence with features
     w, bias = np.zeros(len(useful)), -6.0
     moments = np.zeros((2, len(useful) + 1))
     for step in range(1, steps + 1):
-        evidence = np.bincount(at, weights=w[pairs[1]], minlength=len(told))
+        evidence = np.bincount(at, weights=w[feature], minlength=len(owner))
         z = bias + evidence
         p, p_background = 1 / (1 + np.exp(-z)), 1 / (1 + np.exp(-bias))
-        clean = np.bincount(owner[told], weights=_added(evidence, bias), minlength=len(label))
+        clean = np.bincount(owner, weights=_added(evidence, bias), minlength=len(label))
         clean = np.maximum(clean + np.logaddexp(0, bias), 1e-9)  # -log of the chance of no toxic sentence
         push = np.where(label == 1, -1 / np.expm1(np.minimum(clean, 50)), 1.0)
-        by_sentence = push[owner[told]] * (evidence >= 0)
+        by_sentence = push[owner] * (evidence >= 0)
         slope = np.append(
-            np.bincount(pairs[1], weights=(by_sentence * p)[at], minlength=len(w)) + 0.3 * w,
+            np.bincount(feature, weights=(by_sentence * p)[at], minlength=len(w)) + 0.3 * w,
             (by_sentence * (p - p_background)).sum() + push.sum() * p_background)
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2

@@ -283,7 +283,8 @@ def test_toxicity_finds_sentences_from_document_labels(spark):
             parts[rng.randrange(6)] += rng.choice([" you grobian", " such nitwits"])
         texts.append(". ".join(parts) + ".")
         toxic.append(int(k % 5 == 0))
-    model = toxicity.fit_toxicity(texts[:600], toxic[:600])
+    rows = list(zip(range(600), texts, toxic))
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows + [(None, None, 0)], "doc_id long, text string, label int"))
     scores = toxicity.score_sentences(texts[600:], model)[0]
     assert np.mean((scores >= 0.7) == (np.array(toxic[600:]) == 1)) > 0.98
     docs = table(spark, [(100, "All is well. You grobian! Good bye."), *ODD])
@@ -295,6 +296,12 @@ def test_toxicity_finds_sentences_from_document_labels(spark):
     assert [r.doc_id for r in toxicity.drop_toxic(long, model).collect()] == [1]
 
 
+def test_toxicity_learned_from_few_or_equal_labels(spark):
+    for rows, toxic in (([], False), ([(1, "a b", 1)], True), ([(1, "a b", 0)], False), ([(1, "a", 0), (2, "b", 1)], False)):
+        model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+        assert (toxicity.score_sentences(["a"], model)[0][0] >= 0.7) == toxic
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(4)
     texts, good = [], []
