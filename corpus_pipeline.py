@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linemart.llm.decontamination import PHRASE_WORDS, benchmark_overlap, word_count
 from linemart.llm.exact_duplicates import drop_exact_duplicates
-from linemart.llm.labelled import training_sample
+from linemart.llm.labelled import training_rows
 from linemart.llm.near_duplicates import near_duplicate_groups
 from linemart.llm.piece_codec import encode_documents
 from linemart.llm.queries import table, tokenizer_file
@@ -30,8 +30,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that a classifier trained on the labels calls toxic."""
-    sample = training_sample(docs, table(spark, root, "labels"), "toxic", folds=3, held_out=1)
-    return drop_toxic(docs, fit_toxicity(sample["text"].tolist(), sample["label"].tolist()))
+    return drop_toxic(docs, fit_toxicity(
+        training_rows(docs, table(spark, root, "labels"), "toxic", folds=3, held_out=1)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
