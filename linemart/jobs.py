@@ -234,8 +234,8 @@ def line_sequence_rank(spark, root, cfg=DEFAULT_CONFIG):
 
 def line_unit_asof_all(spark, root, cfg=DEFAULT_CONFIG):
     """Latest priceable unit within the tolerance for every base line, all dates."""
-    _, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg, "latest_unit")
-    return t["latest_unit"]
+    src, t = _window(spark, root, ALL_LOWER, ALL_UPPER, cfg, "base_lines")
+    return stages.latest_unit_asof(t["base_lines"], src, cfg)
 
 
 def product_key_corrections(spark, root, cfg=DEFAULT_CONFIG):

@@ -3,6 +3,7 @@
 from linemart.operators.aggregates import conflicting_groups, count_distinct_by
 from linemart.operators.filters import exclude_keep_null, live_rows, valid_lines
 from linemart.operators.joins import (
+    asof_join,
     casefold_class_join,
     code_text,
     lookup_frame,
@@ -11,6 +12,7 @@ from linemart.operators.joins import (
 from linemart.operators.windows import latest_by_max, top_per_group
 
 __all__ = [
+    "asof_join",
     "casefold_class_join",
     "code_text",
     "conflicting_groups",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemart.operators.filters import live_rows
@@ -53,24 +53,67 @@ def spread_left_join(df: DataFrame, right: DataFrame, key: str, right_key: str,
     are counted in ``counted`` (by default ``df``), which should be cheap to read; with ``frequent=0`` only
     NULL keys are spread.
     """
-    part = F.pmod(F.xxhash64(row_id), F.lit(slices))
     if not frequent:
+        part = F.pmod(F.xxhash64(row_id), F.lit(slices))
         left = df.withColumn("_part", F.when(F.col(key).isNull(), part).otherwise(0))
         # Always 0, but not written as a constant: with one, Spark would deal the rows by their key alone.
         only = F.pmod(F.xxhash64(right_key), F.lit(1))
         return left.join(right.withColumn("_right_part", only), (F.col(key) == F.col(right_key)) & (
             F.col("_part") == F.col("_right_part")), "left").drop("_part", "_right_part")
-    source = df if counted is None else counted
+    left, copies = deal_common_keys(df, right, key, right_key, row_id, df if counted is None else counted, frequent, slices)
+    return left.join(copies, (F.col(key) == F.col(right_key)) & (F.col("_part") == F.col("_right_part")), "left").drop(
+        "_part", "_right_part")
+
+
+def asof_join(left: DataFrame, right: DataFrame, key: str, right_key: str, at: str, right_at: str,
+              newest: Sequence[str], row_id: str, counted: DataFrame | None = None, frequent: int = 100,
+              slices: int = 32) -> DataFrame:
+    """Each row of ``left`` with the last row of ``right`` of the same key up to its time, inclusive.
+
+    Both tables are merged in time order per key and the last right row is carried forward, so the work
+    grows with their rows, not with the pairs that a join by key would make. Right rows of the same
+    time are ordered by the columns ``newest``, greatest last. Rows of ``left`` without a match, and rows of
+    either table with a NULL key or time, are left out. Returns the columns of both tables.
+
+    Left rows of the ``frequent`` most common keys of ``counted`` are dealt by ``row_id`` into ``slices``
+    parts, each with its own copy of the key's right rows.
+    """
+    left = left.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    right = right.where(F.col(right_key).isNotNull() & F.col(right_at).isNotNull())
+    rows, copies = deal_common_keys(
+        left, right, key, right_key, row_id, left if counted is None else counted, frequent, slices)
+    order = [right_at, *newest]
+    packed = F.struct(*order, *[c for c in right.columns if c not in order])
+    merged = rows.select(
+        F.col(key).alias("_key"), "_part", F.col(at).alias("_at"), F.struct(*left.columns).alias("_left"),
+    ).unionByName(copies.select(
+        F.col(right_key).alias("_key"), F.col("_right_part").alias("_part"), F.col(right_at).alias("_at"),
+        packed.alias("_right")), allowMissingColumns=True)
+    # The frame ends with the last row of the same time, so right rows of that time count.
+    so_far = Window.partitionBy("_key", "_part").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return merged.withColumn("_right", F.max("_right").over(so_far)).where(
+        F.col("_left").isNotNull() & F.col("_right").isNotNull()).select(
+        *[F.col(f"_left.{c}") for c in left.columns], *[F.col(f"_right.{c}") for c in right.columns])
+
+
+def deal_common_keys(left: DataFrame, right: DataFrame, key: str, right_key: str, row_id: str, counted: DataFrame,
+                     frequent: int, slices: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a part number (``_part``, ``_right_part``) by which they meet besides their key.
+
+    Left rows with a NULL key or one of the ``frequent`` most common keys of ``counted`` are dealt by
+    ``row_id`` into ``slices`` parts; right rows of those common keys are copied to every part. All others
+    are in part 0.
+    """
+    part = F.pmod(F.xxhash64(row_id), F.lit(slices))
     common = F.broadcast(  # at most `frequent` rows
-        source.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_common")).count()
+        counted.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_common")).count()
         .orderBy(F.desc("count"), "_common").limit(frequent).select("_common"))
-    left = df.join(common, F.col(key) == F.col("_common"), "left").withColumn(
+    dealt = left.join(common, F.col(key) == F.col("_common"), "left").withColumn(
         "_part", F.when(F.col(key).isNull() | F.col("_common").isNotNull(), part).otherwise(0)).drop("_common")
     parts = F.when(F.col("_common").isNotNull(), F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long")))
     copies = right.join(common, F.col(right_key) == F.col("_common"), "left").withColumn(
         "_right_part", F.explode(F.coalesce(parts, F.array(F.lit(0).cast("long"))))).drop("_common")
-    return left.join(copies, (F.col(key) == F.col(right_key)) & (F.col("_part") == F.col("_right_part")), "left").drop(
-        "_part", "_right_part")
+    return dealt, copies
 
 
 def resolve_account_key(df: DataFrame, services: DataFrame, service_col: str,

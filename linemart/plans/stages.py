@@ -30,7 +30,14 @@ from linemart.functions.columns import (
 )
 from linemart.operators.aggregates import conflicting_groups
 from linemart.operators.filters import exclude_keep_null, line_rules, live_rows
-from linemart.operators.joins import casefold_class_join, code_text, lookup_frame, resolve_account_key, spread_left_join
+from linemart.operators.joins import (
+    asof_join,
+    casefold_class_join,
+    code_text,
+    lookup_frame,
+    resolve_account_key,
+    spread_left_join,
+)
 from linemart.operators.windows import latest_by_max
 from linemart.plans.accounts import portfolio_latest_account, portfolio_repair_account
 from linemart.schemas import (
@@ -187,6 +194,27 @@ def latest_unit(candidates: DataFrame, run_col: str | None = None) -> DataFrame:
     return best.select(*LATEST_UNIT_COLUMNS, *runs)
 
 
+def latest_unit_asof(base: DataFrame, src: Inputs, cfg: MartConfig) -> DataFrame:
+    """The rows of ``latest_unit`` without its candidates: lines and units are merged in time order.
+
+    This suits long spans of lines, whose products have many units each. One window's few lines are
+    better served by ``unit_candidates``, which reads only the units of their products.
+    """
+    lines = base.select(
+        "order_line_id", "portfolio_product_id",
+        (F.col("olp_created_dt") + seconds(cfg.unit_tolerance_seconds)).alias("until")).distinct()
+    units = src["priceable_unit"].select("id", "created", "priceableunitreferenceid").join(
+        src["unit_bridge"], F.col("id") == F.col("priceableunitid")
+    ).select(
+        F.col("portfolioproductid").alias("unit_product"), "created", "id",
+        catalogue_id(F.col("priceableunitreferenceid"), cfg.catalogue_prefix_length, cfg.unknown_value)
+        .alias("cat_prod_id"))
+    matches = asof_join(lines, units, "portfolio_product_id", "unit_product", "until", "created",
+                        ["id", "cat_prod_id"], "order_line_id", counted=base)
+    # Versions of a line can differ in product or time.
+    return latest_by_max(matches, ["order_line_id"], ["created", "id"], ["cat_prod_id"]).select(*LATEST_UNIT_COLUMNS)
+
+
 def enriched_lines(base: DataFrame, latest: DataFrame, src: Inputs, cfg: MartConfig,
                    run_col: str | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Stage 4: subscription, retailer and telephony attributes, the subscription-added flag and

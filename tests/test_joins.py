@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import bag
-from linemart.operators.joins import spread_left_join
+from linemart import jobs
+from linemart.config import DEFAULT_CONFIG
+from linemart.operators.joins import asof_join, spread_left_join
+from linemart.plans import stages
 
 
 @pytest.fixture()
@@ -31,3 +36,30 @@ def test_spread_join_equals_a_left_join_and_fills_all_tasks(spark, fixed_plans,
     assert joined.columns == plain.columns and bag(joined.collect()) == bag(plain.collect())
     largest = lambda df: max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
     assert largest(joined) < 0.45 * joined.count() < 0.7 * joined.count() < largest(plain)
+
+
+@pytest.mark.parametrize("frequent", [1, 100])
+def test_asof_join_equals_the_greatest_of_all_pairs(spark, fixed_plans, frequent):
+    rng = random.Random(2)
+    key = lambda: rng.choice(["hot", "hot", "hot", "a", "b", "c", None])
+    lines = [(k, key(), rng.choice([None, *range(60)])) for k in range(3000)]
+    units = [(key(), rng.choice([None, *range(5, 60)]), rng.randrange(4), rng.choice(["x", "y", None])) for _ in range(120)]
+    left = spark.createDataFrame(lines, "line int, key string, at int")
+    right = spark.createDataFrame(units, "right_key string, since int, id int, value string")
+    joined = asof_join(left, right, "key", "right_key", "at", "since", ["id", "value"], "line", frequent=frequent)
+    assert joined.columns == [*left.columns, *right.columns]
+    expected = []
+    for line in lines:
+        earlier = [u for u in units if None not in (line[1], line[2], u[1]) and u[0] == line[1] and u[1] <= line[2]]
+        if earlier:
+            expected.append((*line, *max(earlier, key=lambda u: (u[1], u[2], u[3] or ""))))
+    assert bag(joined.collect()) == bag(expected)
+    largest = max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert largest < 0.45 * len(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_units_found_in_time_order_equal_the_latest_candidates(spark, data_dir, folder):
+    src, written = jobs._window(spark, str(data_dir / folder), jobs.ALL_LOWER, jobs.ALL_UPPER, DEFAULT_CONFIG, "latest_unit")
+    merged = stages.latest_unit_asof(written["base_lines"], src, DEFAULT_CONFIG)
+    assert bag(merged.collect()) == bag(written["latest_unit"].collect()) and merged.count()
