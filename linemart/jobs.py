@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from linemart.config import DEFAULT_CONFIG
 from linemart.functions.columns import parse_bounds
 from linemart import streaming
-from linemart.plans import accounts, catalog, estimates, lines, mart, month_reports, propensity, restatement, sales_mart, services
-from linemart.plans import stage_reports, stages
+from linemart.plans import accounts, catalog, erasure, estimates, lines, mart, month_reports, propensity, restatement
+from linemart.plans import sales_history, sales_mart, sales_summaries, services, stage_reports, stages
 from linemart.sources.sinks import overwrite_table, read_stage, table_exists
-from linemart.sources.tables import input_load_check, load_inputs
+from linemart.sources.tables import input_load_check, load_inputs, table_path
 
 DAY_LOWER = "07-Sep-2026 00:00:00"
 DAY_UPPER = "07-Sep-2026 23:59:59.999999"
@@ -540,6 +540,36 @@ def sales_mart_orders(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None, out_dir=No
     return read_stage(spark, path)
 
 
+def sales_mart_history(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
+    """Write every state that the month's sales mart went through as lines arrived, and return them."""
+    out = out_dir or fresh_dir(spark, "sales_history")
+    path = f"{out}/sales_mart_history"
+    overwrite_table(sales_history.sales_mart_history(spark, load_inputs(spark, root), f"{out}/_work", month_days(), cfg), path)
+    return read_stage(spark, path)
+
+
+def sales_cube(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
+    """Distinct lines, orders, agents and cancelled lines of the month at every level of its dimensions."""
+    outcomes = spark.read.parquet(table_path(root, "line_outcome"))
+    cancelled = sales_summaries.cancelled_line_ids(load_inputs(spark, root, ["order_line"])["order_line"], outcomes, cfg)
+    return sales_summaries.sales_cube(_month_mart(spark, root, cfg, mart_dir), cancelled)
+
+
+def products_sold_together(spark, root, cfg=DEFAULT_CONFIG, mart_dir=None):
+    """Pairs of products that the month's orders hold together, against chance."""
+    return sales_summaries.products_sold_together(_month_mart(spark, root, cfg, mart_dir))
+
+
+def erase_portfolios(spark, root, portfolios=None, out_dir=None, cfg=DEFAULT_CONFIG):
+    """Write all inputs without the given portfolios' data to ``out_dir`` and list what was erased.
+
+    ``portfolios`` has the ids in its first column; by default, those whose accounts are all deleted.
+    """
+    src = {name: spark.read.parquet(table_path(root, name)) for name in erasure.ERASED_TABLES}
+    chosen = erasure.closed_portfolios(src["billing_account"]) if portfolios is None else portfolios
+    return erasure.erase_portfolios(spark, src, chosen, out_dir or fresh_dir(spark, "erasure"), cfg)
+
+
 def portfolio_overview(spark, root):
     """Current account, live products, technologies and orders of every portfolio."""
     return sales_mart.portfolio_overview(
@@ -586,3 +616,8 @@ def stream_account_conflict_alerts(spark, root, cfg=DEFAULT_CONFIG, out_dir=None
 def stream_late_line_capture(spark, root, delay_hours=24, out_dir=None):
     """Stream the extract, diverting lines behind the creation-time watermark to a late table."""
     return streaming.late_line_capture(spark, root, out_dir or fresh_dir(spark, "stream_late"), delay_hours)
+
+
+def stream_sales_lines(spark, root, cfg=DEFAULT_CONFIG, out_dir=None):
+    """Stream order lines, bridge rows and units, keeping the month's sales lines current."""
+    return streaming.sales_lines(spark, root, load_inputs(spark, root), out_dir or fresh_dir(spark, "stream_sales"), month_days(), cfg)

@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the line rules, de-duplication, counts and matching."""
+"""Structured Streaming versions of the line rules, de-duplication, counts, matching and sales lines."""
 
 from linemart.streaming.jobs import (
     account_conflict_alerts,
@@ -10,6 +10,7 @@ from linemart.streaming.jobs import (
     unit_asof_match,
     valid_lines,
 )
+from linemart.streaming.sales_lines import sales_lines
 
 __all__ = [
     "account_conflict_alerts",
@@ -18,6 +19,7 @@ __all__ = [
     "late_line_capture",
     "order_line_stream",
     "redelivery_dedup",
+    "sales_lines",
     "unit_asof_match",
     "valid_lines",
 ]
