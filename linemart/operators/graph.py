@@ -35,7 +35,8 @@ def climb_to_root(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
     node (whatever that node's other attributes). Pointer jumping doubles the distance covered
     each iteration: a pending node looks up the state of the node it points at and either
     finishes (that node knows its root) or adopts that node's pointer. Nodes whose chain never
-    reaches a root (a cycle, or a chain into one) end with NULL root and depth.
+    reaches a root (a cycle, or a chain into one) end with NULL root and depth, as does a node without
+    id or parent.
 
     Returns ``node, root_id, depth``.
     """
@@ -54,15 +55,16 @@ def climb_to_root(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
         F.when(has_parent, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         F.when(has_parent, F.lit(None).cast("string")).otherwise(F.col("node")).alias("root"),
     ).checkpoint(eager=True)
-    pending = state.where(F.col("root").isNull()).count()
+    climbing = F.col("root").isNull() & F.col("ptr").isNotNull()
+    pending = state.where(climbing).count()
     while pending:
         target = state.select(
             F.col("node").alias("_t_node"), F.col("ptr").alias("_t_ptr"),
             F.col("dist").alias("_t_dist"), F.col("root").alias("_t_root"),
         )
-        done = state.where(F.col("root").isNotNull())
+        done = state.where(~climbing)
         stepped = (
-            state.where(F.col("root").isNull())
+            state.where(climbing)
             .join(target, F.col("ptr") == F.col("_t_node"), "inner")
             .select(
                 "node",
@@ -72,7 +74,7 @@ def climb_to_root(nodes: DataFrame, id_col: str = "id", parent_col: str = "paren
             )
         )
         state = done.unionByName(stepped).checkpoint(eager=True)
-        still = state.where(F.col("root").isNull()).count()
+        still = state.where(climbing).count()
         if still == pending:
             break
         pending = still

@@ -83,3 +83,9 @@ def test_long_path_needs_few_rounds(spark, monkeypatch):
     v = spark.createDataFrame([(i,) for i in ids], "node long")
     assert {r.label for r in connected_components(e, v).collect()} == {0}
     assert len(rounds) <= 25
+
+
+def test_nodes_without_id_stay(spark):
+    nodes = spark.createDataFrame([("a", None), (None, None), (None, "a"), ("b", "a")], "id string, parent string")
+    got = [tuple(r) for r in climb_to_root(nodes).collect()]
+    assert sorted(got, key=str) == sorted([("a", "a", 0), (None, None, None), (None, "a", 1), ("b", "a", 1)], key=str)
