@@ -17,6 +17,8 @@ from linemart.functions.columns import upper_is
 
 CUBE_DIMENSIONS = ["run_date", "cat_prod_type_desc", "bol_action_sale_type", "technology_code", "rpop_retailer_id"]
 _COUNTS = {"lines": "order_line_id", "orders": "order_id", "agents": "agent_id", "cancelled_lines": "cancelled_id"}
+#: Lines of a mart per part in which ids are told apart; it bounds the memory of a task.
+LINES_PER_PART = 25_000
 
 
 def cancelled_line_ids(order_line: DataFrame, line_outcome: DataFrame, cfg: MartConfig) -> DataFrame:
@@ -43,7 +45,7 @@ def sales_cube(final_lines: DataFrame, cancelled: DataFrame) -> DataFrame:
     ``level`` names the subset; it tells a NULL value inside the subset from a dimension outside it.
     Nearly every line, and most orders, lie in one cell of the finest level. Those are counted there
     and only the counts are added up; the few that lie in several cells, and agents, are told apart
-    at each level.
+    at each level. All rows of one of these lie in one part, so only counts leave it.
     """
     rows = final_lines.select(*CUBE_DIMENSIONS, "order_line_id", "order_id", "agent_id").distinct()
     rows = rows.join(cancelled, F.col("order_line_id") == F.col("cancelled_id"), "left")
@@ -57,7 +59,8 @@ def sales_cube(final_lines: DataFrame, cancelled: DataFrame) -> DataFrame:
     in_several = items.join(spans.where("least != most"), ["kind", "id"], "left_semi").unionByName(items.where("kind = 'agents'"))
 
     level = ["level", *CUBE_DIMENSIONS]
-    told_apart = _at_every_level(in_several).distinct().groupBy(*level, "kind").agg(F.count(F.lit(1)).alias("n"))
+    parts = 1 + final_lines.count() // LINES_PER_PART
+    told_apart = _at_every_level(in_several.repartition(parts, "kind", "id")).distinct().groupBy(*level, "kind").agg(F.count(F.lit(1)).alias("n"))
     total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).alias(kind)
     return _at_every_level(in_one).unionByName(told_apart).groupBy(*level).agg(*map(total, _COUNTS))
 

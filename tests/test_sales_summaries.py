@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
 import pytest
 
 from linemart.config import DEFAULT_CONFIG
+from linemart.plans import sales_summaries
 from linemart.plans.sales_summaries import CUBE_DIMENSIONS, cancelled_line_ids, products_sold_together, sales_cube
 
 from builders import line, table
@@ -46,6 +48,15 @@ def test_cube_counts_distinct_ids_at_every_level(spark, mart_rows):
     assert {tuple(r)[:6]: tuple(r)[6:] for r in got} == {k: tuple(map(len, v)) for k, v in expected.items()}
 
 
+def test_cube_moves_ids_once_and_not_at_every_level(spark, mart_rows, monkeypatch):
+    """Each id goes to one of as many parts as the mart's size asks for; only counts are moved by level."""
+    monkeypatch.setattr(sales_summaries, "LINES_PER_PART", 20)
+    cube = sales_cube(spark.createDataFrame(mart_rows, SCHEMA), spark.createDataFrame([], "cancelled_id string"))
+    dealt = re.findall(r"hashpartitioning\((.*?), (\d+)\)", re.sub(r"#\d+L?", "", cube._jdf.queryExecution().executedPlan().toString()))
+    assert ("kind, id", str(1 + len(mart_rows) // 20)) in dealt
+    assert not [keys for keys, _ in dealt if {"level", "id"} <= set(keys.split(", "))]
+
+
 def test_cube_of_an_empty_mart_is_empty(spark):
     assert sales_cube(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "cancelled_id string")).count() == 0
 
