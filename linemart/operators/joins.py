@@ -122,14 +122,15 @@ def resolve_account_key(df: DataFrame, services: DataFrame, service_col: str,
 
     Two left self-joins of the live hierarchy: ``si`` is the live node of ``service_col`` and
     ``psi`` the live node its parent pointer names. The text ``'NULL'`` is an ordinary value
-    here, so a root whose pointer holds it resolves to ``'NULL'``.
+    here, so a root whose pointer holds it resolves to ``'NULL'``. Roots without a pointer are many; they are
+    spread over tasks by ``service_col``.
     """
     live = live_rows(services).select("id", "parentserviceinstanceid")
     si = live.select(F.col("id").alias("_si_id"), F.col("parentserviceinstanceid").alias("_si_parent"))
     psi = live.select(F.col("id").alias("_psi_id"), F.col("parentserviceinstanceid").alias("_psi_parent"))
+    parents = df.join(si, F.col(service_col) == F.col("_si_id"), "left")
     return (
-        df.join(si, F.col(service_col) == F.col("_si_id"), "left")
-        .join(psi, F.col("_si_parent") == F.col("_psi_id"), "left")
+        spread_left_join(parents, psi, "_si_parent", "_psi_id", service_col, frequent=0)
         .withColumn(out_col, F.coalesce("_psi_parent", "_si_parent", service_col))
         .drop("_si_id", "_si_parent", "_psi_id", "_psi_parent")
     )

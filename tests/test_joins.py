@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import bag
 from linemart import jobs
 from linemart.config import DEFAULT_CONFIG
-from linemart.operators.joins import asof_join, spread_left_join
+from linemart.operators.joins import asof_join, resolve_account_key, spread_left_join
 from linemart.plans import stages
 
 
@@ -63,3 +63,13 @@ def test_units_found_in_time_order_equal_the_latest_candidates(spark, data_dir,
     src, written = jobs._window(spark, str(data_dir / folder), jobs.ALL_LOWER, jobs.ALL_UPPER, DEFAULT_CONFIG, "latest_unit")
     merged = stages.latest_unit_asof(written["base_lines"], src, DEFAULT_CONFIG)
     assert bag(merged.collect()) == bag(written["latest_unit"].collect()) and merged.count()
+
+
+def test_services_without_a_parent_fill_all_tasks(spark, fixed_plans):
+    """Most services are roots; looking for their parents must not gather them in one task."""
+    parent = F.when(F.col("id") % 10 == 0, F.lit("1"))
+    services = spark.range(20_000).select(
+        F.col("id").cast("string").alias("id"), parent.alias("parentserviceinstanceid"), F.lit(0).alias("logically_deleted"))
+    keyed = resolve_account_key(services.select(F.col("id").alias("service")), services, "service")
+    assert bag(keyed.collect()) == bag((str(k), "1" if k % 10 == 0 else str(k)) for k in range(20_000))
+    assert max(r["count"] for r in keyed.groupBy(F.spark_partition_id()).count().collect()) < 0.45 * 20_000
