@@ -65,6 +65,17 @@ def spread_left_join(df: DataFrame, right: DataFrame, key: str, right_key: str,
         "_part", "_right_part")
 
 
+def attach(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each row of ``df`` what ``found`` holds for its ``keys``, where a NULL equals a NULL.
+
+    ``found`` is made from the distinct keys of ``df``, so every row has a match. Looking keys up one after the
+    other in such narrow rows moves the wide rows of ``df`` only once, for this join.
+    """
+    renamed = found.withColumnsRenamed({k: f"_found_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_found_{k}")) for k in keys])
+    return df.join(renamed, same).drop(*[f"_found_{k}" for k in keys])
+
+
 def asof_join(left: DataFrame, right: DataFrame, key: str, right_key: str, at: str, right_at: str,
               newest: Sequence[str], row_id: str, counted: DataFrame | None = None, frequent: int = 100,
               slices: int = 32) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,3 +75,13 @@ def test_services_without_a_parent_fill_all_tasks(spark, fixed_plans):
     keyed = resolve_account_key(services.select(F.col("id").alias("service")), services, "service")
     assert bag(keyed.collect()) == bag((str(k), "1" if k % 10 == 0 else str(k)) for k in range(20_000))
     assert max(r["count"] for r in keyed.groupBy(F.spark_partition_id()).count().collect()) < 0.45 * 20_000
+
+
+def test_lines_are_moved_once_for_all_lookups(spark, fixed_plans):
+    """Lookups of one stage carry keys only; columns that no lookup needs are dealt out once."""
+    src, written = jobs._window(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001", jobs.DAY_LOWER, jobs.DAY_UPPER, DEFAULT_CONFIG, "latest_unit")
+    enriched = stages.enriched_lines(written["base_lines"], written["latest_unit"], src, DEFAULT_CONFIG)
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    for stage in (enriched, stages.account_lines(enriched.localCheckpoint(), src, DEFAULT_CONFIG)):
+        plan = stage._jdf.queryExecution().explainString(formatted)
+        assert len(re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: .*\bagent_id#", plan, re.M)) == 1
