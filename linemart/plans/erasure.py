@@ -64,7 +64,8 @@ def erase_portfolios(spark: SparkSession, src: Inputs, portfolios: DataFrame, ta
 
     def split(name: str, column: str, keys: DataFrame) -> None:
         rows, matches = src[name], F.col(column) == F.col("_key")
-        erased[name] = rows.join(keys, matches, "left_semi")
+        # Few rows, read by several later tables; kept, so that this table isn't searched again for each of them.
+        erased[name] = rows.join(keys, matches, "left_semi").persist()
         rows.join(keys, matches, "left_anti").write.parquet(f"{version}/{name}.parquet")
         remaining[name] = spark.read.parquet(f"{version}/{name}.parquet")
 
@@ -90,4 +91,7 @@ def erase_portfolios(spark: SparkSession, src: Inputs, portfolios: DataFrame, ta
     except Exception:
         remove_own(spark, version)
         raise
+    finally:
+        for rows in erased.values():
+            rows.unpersist()
     return read_stage(spark, f"{version}/erased_rows.parquet")

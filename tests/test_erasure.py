@@ -67,6 +67,20 @@ def test_erases_what_only_the_portfolios_used(spark, src, scratch):
     assert again.count() == 0
 
 
+def test_a_table_is_searched_once_for_erased_rows(spark, src, scratch):
+    """Lines are read to find the erased ones and to write the others, not again for every table they refer to."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    lines = src["order_line"].where(counted.asNondeterministic()("id"))
+    listed = erase_portfolios(spark, {**src, "order_line": lines}, closed_portfolios(src["billing_account"]), scratch)
+    assert {tuple(r) for r in listed.collect()} == ERASED and read.value == 2 * src["order_line"].count()
+
+
 def test_a_failure_leaves_the_version_before(spark, src, scratch):
     nobody = spark.createDataFrame([("P9",), (None,)], "portfolio string")
     assert erase_portfolios(spark, src, nobody, scratch).count() == 0
