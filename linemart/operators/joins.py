@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from linemart.operators.filters import live_rows
 
+#: Size of the bit map of keys, as a power of two.
+MARK_BITS = 26
+
 
 def lookup_frame(spark: SparkSession, pairs: Sequence[tuple[str, str]],
                  names: tuple[str, str]) -> DataFrame:
@@ -76,6 +79,47 @@ def attach(df: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(renamed, same).drop(*[f"_found_{k}" for k in keys])
 
 
+def key_marks(keys: DataFrame) -> DataFrame:
+    """Hashes of the values in the only column of ``keys`` as a bit map of at most 8 MB, however many they are."""
+    place = _mark_place(F.col(keys.columns[0]))
+    return keys.where(F.col(keys.columns[0]).isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("_page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+
+
+def _mark_place(key: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - MARK_BITS) + 1
+
+
+def _marked(key: Column) -> Column:
+    """Whether the bit of ``key`` is set in ``_bits``, the page of the bit map that it belongs to."""
+    bit = F.bitmap_bit_position(_mark_place(key))
+    byte = F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+
+
+def probably_in(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in the only column of ``keys``, and a few others.
+
+    An inner or left join that looks up ``keys`` finds the same in these rows as in all of ``df``, but only
+    these have to be moved for it. Many keys crowd the bit map, which then lets more of the others through.
+    """
+    same_page = F.bitmap_bucket_number(_mark_place(F.col(key))) == F.col("_page")
+    return df.join(F.broadcast(key_marks(keys)), same_page & _marked(F.col(key)), "left_semi")
+
+
+def rare_left_join(df: DataFrame, right: DataFrame, on: Column, key: str, right_key: str) -> DataFrame:
+    """Left join ``on`` a condition that includes ``key = right_key``, where few rows of ``df`` have a match.
+
+    Only rows that may have one are moved. ``df`` is read twice, so it should be a written table.
+    """
+    same_page = F.bitmap_bucket_number(_mark_place(F.col(key))) == F.col("_page")
+    marks = F.broadcast(key_marks(right.select(right_key)))
+    tested = df.join(marks, same_page, "left").withColumn("_may_match", F.coalesce(_marked(F.col(key)), F.lit(False)))
+    tested = tested.drop("_page", "_bits")
+    alone = tested.where(~F.col("_may_match"))
+    return tested.where("_may_match").join(right, on, "left").unionByName(alone, allowMissingColumns=True).drop("_may_match")
+
+
 def asof_join(left: DataFrame, right: DataFrame, key: str, right_key: str, at: str, right_at: str,
               newest: Sequence[str], row_id: str, counted: DataFrame | None = None, frequent: int = 100,
               slices: int = 32) -> DataFrame:

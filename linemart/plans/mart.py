@@ -51,7 +51,8 @@ def stage_paths(out_dir: str) -> dict[str, str]:
 
 def build_stages(spark: SparkSession, src: Inputs, out_dir: str | None, lower, upper,
                  cfg: MartConfig, run_col: str | None = None,
-                 write_final=None, last: str = "final_lines", store=None) -> dict[str, DataFrame]:
+                 write_final=None, last: str = "final_lines", store=None,
+                 spread_copies: bool = True) -> dict[str, DataFrame]:
     """Build and overwrite the stage tables up to ``last`` for parsed bounds; return them read back.
 
     They go to folders of ``out_dir``, unless ``store(name, plan)`` writes them elsewhere and returns
@@ -59,6 +60,8 @@ def build_stages(spark: SparkSession, src: Inputs, out_dir: str | None, lower, u
 
     ``write_final(final_plan, accounts_table)``, when given, writes the final stage somewhere
     else (a partitioned mart) and returns what to expose as ``final_lines``.
+
+    ``spread_copies`` is passed to ``stages.base_lines``.
     """
     out: dict[str, DataFrame] = {}
 
@@ -75,17 +78,23 @@ def build_stages(spark: SparkSession, src: Inputs, out_dir: str | None, lower, u
     # time; corrected times never exceed the upper bound) lets it prune the full-history scans
     # of bridges, units, subscriptions, services and accounts before they are shuffled.
     wanted = STAGE_TABLES[: STAGE_TABLES.index(last) + 1]
-    base = write("base_lines", stages.base_lines(src, lower, upper, cfg, run_col))
+    base = write("base_lines", stages.base_lines(src, lower, upper, cfg, run_col, spread_copies))
     base_in = base.where(F.col("ol_created").between(lower, upper))
     if "unit_candidates" in wanted:
-        cands = write("unit_candidates", stages.unit_candidates(base_in, src, cfg, run_col))
+        near = stages.inputs_of_lines(base_in, src, unit_bridge=("portfolioproductid", "portfolio_product_id"))
+        near = stages.inputs_of_lines(near["unit_bridge"], near, priceable_unit=("id", "priceableunitid"))
+        cands = write("unit_candidates", stages.unit_candidates(base_in, near, cfg, run_col))
     if "latest_unit" in wanted:
         latest = write("latest_unit", stages.latest_unit(cands, run_col))
     if "enriched_lines" in wanted:
-        enriched = write("enriched_lines", stages.enriched_lines(base_in, latest, src, cfg, run_col))
+        near = stages.inputs_of_lines(
+            base_in, src, subscription=("id", "subscription_id"), purchase_proof=("id", "retailproofofpurchaseid"),
+            telephony_requirement=("telephonyfulfilmentid", "fulfilmentitemid"))
+        enriched = write("enriched_lines", stages.enriched_lines(base_in, latest, near, cfg, run_col))
         enriched_in = enriched.where(F.col("olp_created_dt") <= upper)
     if "account_lines" in wanted:
-        accounts = write("account_lines", stages.account_lines(enriched_in, src, cfg, run_col))
+        near = {**src, "service_instance": stages.services_of_lines(enriched_in, src["service_instance"])}
+        accounts = write("account_lines", stages.account_lines(enriched_in, near, cfg, run_col))
     if "final_lines" in wanted:
         accounts_in = accounts.where(F.col("olp_created_dt") <= upper)
         final = stages.final_lines(accounts_in, enriched_in, src, cfg, run_col)
@@ -180,7 +189,10 @@ def build_days(spark: SparkSession, src: Inputs, work_dir: str, days: Sequence[d
     if len(days) != (days[-1] - days[0]).days + 1:
         src = dict(src)
         src["order_line"] = src["order_line"].where(F.col("created").cast("date").isin(wanted))
-    tables = build_stages(spark, src, work_dir, lo, hi, cfg, run_col=RUN_COL, write_final=write_final)
+    lines = src["order_line"].where(F.col("created").between(lo, hi))
+    src = stages.inputs_of_lines(lines, src, portfolio_product=("id", "portfolioproductid"))
+    tables = build_stages(spark, src, work_dir, lo, hi, cfg, run_col=RUN_COL, write_final=write_final,
+                          spread_copies=stages.many_copies(lines))
     return tables["final_lines"]
 
 

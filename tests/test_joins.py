@@ -9,10 +9,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from builders import T0, line, standard_inputs, table
 from conftest import bag
 from linemart import jobs
 from linemart.config import DEFAULT_CONFIG
-from linemart.operators.joins import asof_join, resolve_account_key, spread_left_join
+from linemart.operators.joins import asof_join, probably_in, rare_left_join, resolve_account_key, spread_left_join
 from linemart.plans import stages
 
 
@@ -85,3 +86,44 @@ def test_lines_are_moved_once_for_all_lookups(spark, fixed_plans):
     for stage in (enriched, stages.account_lines(enriched.localCheckpoint(), src, DEFAULT_CONFIG)):
         plan = stage._jdf.queryExecution().explainString(formatted)
         assert len(re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: .*\bagent_id#", plan, re.M)) == 1
+
+
+def test_only_rows_that_are_looked_up_are_kept(spark, fixed_plans):
+    text = F.when(F.col("id") % 7 > 0, F.col("id").cast("string")).alias("key")
+    history = spark.range(50_000).select(text)
+    keys = spark.range(0, 60_000, 50).select(text).union(spark.createDataFrame([("absent",), (None,)], "key string"))
+    kept = probably_in(history, "key", keys)
+    assert bag(kept.join(keys, "key").collect()) == bag(history.join(keys, "key").collect())
+    assert kept.count() < 1_200
+    assert probably_in(history, "key", keys.limit(0)).count() == 0
+
+
+def test_join_with_rare_matches_equals_a_left_join_and_leaves_the_rest_in_place(spark, fixed_plans):
+    lines = spark.range(20_000, numPartitions=4).select(
+        F.when(F.col("id") % 10 > 0, F.col("id") % 3_000).cast("string").alias("order"), (F.col("id") % 2).alias("day"))
+    pairs = spark.createDataFrame([("1", 1, "a"), ("1", 1, "b"), ("2", 1, "c"), ("none", 0, "d"), (None, 0, "e")],
+                                  "_order string, _day long, number string")
+    on = (F.col("order") == F.col("_order")) & (F.col("day") == F.col("_day"))
+    joined, plain = rare_left_join(lines, pairs, on, "order", "_order"), lines.join(pairs, on, "left")
+    assert joined.columns == plain.columns and bag(joined.collect()) == bag(plain.collect())
+    # The parts that hold the lines without a match are those that they were read in.
+    parts = sorted(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(parts[-4:]) > 0.99 * joined.count()
+
+
+def _moves(df) -> int:
+    """How often the lines of a plan are dealt anew."""
+    plan = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: .*\bcreatedby#", plan, re.M))
+
+
+def test_lines_with_few_copies_are_not_moved_to_spread_them(spark, fixed_plans, monkeypatch):
+    src = standard_inputs(spark, [line("1"), line("2"), line("3", orderid="O2")])
+    src["order_line"] = src["order_line"].union(table(spark, "order_line", [line("1")] * 4))
+    window = F.lit(T0), F.lit(T0)
+    spread, inplace = (stages.base_lines(src, *window, DEFAULT_CONFIG, spread_copies=s) for s in (True, False))
+    assert bag(spread.collect()) == bag(inplace.collect()) and inplace.count() == 7
+    assert _moves(inplace) == _moves(spread) - 1
+    assert not stages.many_copies(src["order_line"])
+    monkeypatch.setattr(stages, "COPY_CHUNK", 4)
+    assert stages.many_copies(src["order_line"])
