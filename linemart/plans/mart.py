@@ -97,7 +97,7 @@ def build_stages(spark: SparkSession, src: Inputs, out_dir: str | None, lower, u
         accounts = write("account_lines", stages.account_lines(enriched_in, near, cfg, run_col))
     if "final_lines" in wanted:
         accounts_in = accounts.where(F.col("olp_created_dt") <= upper)
-        final = stages.final_lines(accounts_in, enriched_in, src, cfg, run_col)
+        final = stages.final_lines(accounts_in, enriched_in, src, cfg, run_col, written=True)
         if write_final is None:
             write("final_lines", final)
         else:
