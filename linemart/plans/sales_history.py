@@ -27,8 +27,10 @@ def build_per_arrival(order_line: DataFrame, cfg: MartConfig) -> DataFrame:
     others = [c for c in order_line.columns if c != "lastupdate"]
     lines = order_line.where(line_rules(cfg)).groupBy(*others).agg(F.min("lastupdate").alias("lastupdate"))
     lines = lines.withColumn("_day", F.col("created").cast("date")).withColumn("_arrived", F.col("lastupdate").cast("date"))
-    arrivals = lines.select("_day", "orderid", F.col("_arrived").alias("_as_of")).distinct()
-    return lines.join(arrivals, ["_day", "orderid"]).where(F.col("_arrived") <= F.col("_as_of")).select(
+    # An order has at most as many arrival days as the calendar; its lines are moved once to find them.
+    arrivals = F.collect_set("_arrived").over(Window.partitionBy("_day", "orderid"))
+    lines = lines.withColumn("_as_of", arrivals).withColumn("_as_of", F.explode("_as_of"))
+    return lines.where(F.col("_arrived") <= F.col("_as_of")).select(
         *order_line.columns, F.concat_ws(" ", F.col("_day").cast("string"), F.col("_as_of").cast("string")).alias(_BUILD))
 
 
@@ -54,7 +56,7 @@ def sales_mart_history(spark: SparkSession, src: Mapping[str, DataFrame], work_d
     """
     lo, hi = (bound_literal(text, cfg.bound_format) for text in (day_bounds(min(days))[0], day_bounds(max(days))[1]))
     lines = {**src, "order_line": build_per_arrival(src["order_line"].where(F.col("created").between(lo, hi)), cfg)}
-    final = build_stages(spark, lines, work_dir, lo, hi, cfg, run_col=_BUILD)["final_lines"]
+    final = build_stages(spark, lines, work_dir, lo, hi, cfg, run_col=_BUILD, spread_copies=False)["final_lines"]
     builds = sales_mart_orders(final.withColumnRenamed(_BUILD, RUN_COL))
     part = lambda k: F.split_part(RUN_COL, F.lit(" "), F.lit(k)).cast("date")
     return states(builds.withColumn("valid_from", part(2)).withColumn(RUN_COL, part(1)))

@@ -15,6 +15,7 @@ from linemart import jobs
 from linemart.config import DEFAULT_CONFIG
 from linemart.operators.joins import asof_join, probably_in, rare_left_join, resolve_account_key, spread_left_join
 from linemart.plans import stages
+from linemart.plans.sales_history import build_per_arrival
 
 
 @pytest.fixture()
@@ -127,3 +128,8 @@ def test_lines_with_few_copies_are_not_moved_to_spread_them(spark, fixed_plans,
     assert not stages.many_copies(src["order_line"])
     monkeypatch.setattr(stages, "COPY_CHUNK", 4)
     assert stages.many_copies(src["order_line"])
+
+
+def test_lines_are_moved_once_to_find_when_their_order_grew(spark, fixed_plans):
+    builds = build_per_arrival(standard_inputs(spark, [line("1"), line("2")])["order_line"], DEFAULT_CONFIG)
+    assert builds.count() == 2 and _moves(builds) == 2  # one move collapses repeated deliveries
