@@ -78,7 +78,7 @@ def sales_lines(spark: SparkSession, root: str, static: Mapping[str, DataFrame],
             touched, (F.col("created").cast("date") == F.col("_day")) & (F.col("orderid") == F.col("_order")), "left_semi")
         # Repeated deliveries of a line add nothing to a result of one row per line.
         src = {**static, **landed, "order_line": lines.dropDuplicates(["id"])}
-        final = build_stages(spark, src, f"{out}/_work", lower, upper, cfg, run_col=RUN_COL)["final_lines"]
+        final = build_stages(spark, src, f"{out}/_work", lower, upper, cfg, run_col=RUN_COL, spread_copies=False)["final_lines"]
         overwrite_folder(one_row_per_line(final), f"{out}/data/batch_id={batch_id}")
 
     query = (
