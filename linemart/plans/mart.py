@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linemart.config import DEFAULT_CONFIG, MartConfig
 from linemart.functions.columns import bound_literal, parse_bounds
+from linemart.operators.filters import line_rules
 from linemart.plans import stages
 from linemart.schemas import FINAL_LINES_COLUMNS, STAGE_TABLES
 from linemart.sources.sinks import (
@@ -190,7 +191,8 @@ def build_days(spark: SparkSession, src: Inputs, work_dir: str, days: Sequence[d
         src = dict(src)
         src["order_line"] = src["order_line"].where(F.col("created").cast("date").isin(wanted))
     lines = src["order_line"].where(F.col("created").between(lo, hi))
-    src = stages.inputs_of_lines(lines, src, portfolio_product=("id", "portfolioproductid"))
+    sold = stages.lines_of_classes(lines.where(line_rules(cfg)), src, cfg)
+    src = stages.inputs_of_lines(sold, src, portfolio_product=("id", "portfolioproductid"))
     tables = build_stages(spark, src, work_dir, lo, hi, cfg, run_col=RUN_COL, write_final=write_final,
                           spread_copies=stages.many_copies(lines))
     return tables["final_lines"]

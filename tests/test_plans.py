@@ -47,6 +47,14 @@ def test_rankings_share_one_shuffle_on_order(window):
     assert "partial_count" in plan
 
 
+def test_lines_without_a_class_are_dropped_before_they_are_moved(window):
+    import re
+
+    plan = re.sub(r"#\d+", "", window["base_lines"]._jdf.queryExecution().optimizedPlan().toString())
+    # The plan's last steps are printed first.
+    assert plan.index("portfolioproductid = pp_id") < plan.index("das_action = action")
+
+
 def test_unit_scan_reads_only_needed_columns(window):
     plan = _plan(window["unit_candidates"])
     assert "ReadSchema: struct<id:string,created:timestamp_ntz,priceableunitreferenceid:string>" in plan
