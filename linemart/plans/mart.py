@@ -313,17 +313,24 @@ def upsert_by_key(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return current.join(keys, F.col(key).eqNullSafe(F.col("_batch_key")), "left_anti").unionByName(batch)
 
 
-def latest_batch_wins(batches: DataFrame, key: str, batch_col: str) -> DataFrame:
+def latest_batch_wins(batches: DataFrame, key: str, batch_col: str, held: DataFrame | None = None) -> DataFrame:
     """The table left by merging batches in ``batch_col`` order with ``upsert_by_key``.
 
     Each key keeps the rows of the last batch that held it, computed in one pass instead of one
     rewrite per batch. The last batch per key is a partial-then-final max, joined back on the
     key, so a key with very many rows is never gathered into one window partition.
+
+    Only rows of keys that several batches hold can be replaced. If there are no such keys, which is looked up at
+    once, no rows are moved. ``held`` is a cheaper table with the same keys and batches (default ``batches``).
     """
-    last = batches.groupBy(F.col(key).alias("_last_key")).agg(F.max(batch_col).alias("_last"))
-    return (
-        batches.join(last, F.col(key).eqNullSafe(F.col("_last_key")) & (F.col(batch_col) == F.col("_last")), "left_semi")
-    )
+    held = batches if held is None else held
+    last = held.groupBy(F.col(key).alias("_last_key")).agg(F.min(batch_col).alias("_first"), F.max(batch_col).alias("_last"))
+    replaced = last.where(F.col("_first") < F.col("_last"))
+    batches = batches.where(F.col(batch_col).isNotNull())
+    if not replaced.head(1):
+        return batches
+    return batches.join(
+        replaced, F.col(key).eqNullSafe(F.col("_last_key")) & (F.col(batch_col) < F.col("_last")), "left_anti")
 
 
 def current_state(extract: DataFrame, key: str, version: str) -> DataFrame:
