@@ -18,8 +18,9 @@ def sales_mart_orders(final_lines: DataFrame) -> DataFrame:
     """
     once = F.collect_set(F.when(F.col("rownum") == 1, F.col("bol_action_sale_type")))
     added = F.max(F.when(F.col("bol_add_sub_flag") == 1, 1).otherwise(0)).cast("long")
-    # Lines come first, so an order is summed over its distinct lines without counting distinct ids.
-    by_line = final_lines.groupBy("run_date", "order_id", "order_line_id").agg(
+    # Lines come first, so an order is summed over its distinct lines without counting distinct ids. All lines of an
+    # order are brought together once, for both steps.
+    by_line = final_lines.repartition("run_date", "order_id").groupBy("run_date", "order_id", "order_line_id").agg(
         F.min("olp_created_dt").alias("first"), added.alias("added"), once.alias("types"),
         F.collect_set("account_number").alias("numbers"))
     merged = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_list(column))))

@@ -50,6 +50,10 @@ def test_month_report(month, report, expected):
     assert rows(report(month)) == sorted(expected, key=str)
 
 
+def test_sales_mart_moves_lines_once(month):
+    assert sales_mart_orders(month)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_portfolio_overview(spark):
     src = standard_inputs(
         spark, [line("1"), line("1"), line("2", orderid="O2", created=T0 + dt.timedelta(hours=1))],
